@@ -74,8 +74,12 @@ def annotate(logs: DataFrame, path: str | Column = DEFAULT_PATH,
             .withColumn("key_value", F.when(F.col("is_hit"), key_value)))
 
 
-def to_hits(annotated: DataFrame, window_ms: int | Column = MINUTE_MS) -> DataFrame:
-    """Project annotated hit rows to the hit schema with their window."""
+def to_hits(annotated: DataFrame, window_ms: int | Column = MINUTE_MS,
+            extra=()) -> DataFrame:
+    """Project annotated hit rows to the hit schema with their window.
+
+    ``extra`` names further columns to carry (such as the group's source).
+    """
     request_ms = request_millis(F.col("request_time"))
     event_ms = event_millis(request_ms, F.col("source_ts_ms"))
     start = window_start_ms(event_ms, window_ms)
@@ -88,19 +92,30 @@ def to_hits(annotated: DataFrame, window_ms: int | Column = MINUTE_MS) -> DataFr
         event_ms.alias("event_ms"),
         start.alias("window_start"),
         plus_ms(start, window_ms).alias("window_end"),
+        *extra,
     )
 
 
+def raw_hits(batches: DataFrame, path: str = DEFAULT_PATH, key: str = DEFAULT_KEY,
+             window_ms: int = MINUTE_MS, group_columns=()) -> DataFrame:
+    """Hits of every fetched row, copies from redelivered batches included.
+
+    Fully narrow: use it where copies cannot change the answer (distinct
+    counts, maxima), and :func:`path_hits` elsewhere.
+    """
+    logs = explode_logs(batches, ("uri", "request_time"), with_batch_min=True,
+                        group_columns=group_columns, with_log_time=False)
+    return to_hits(annotate(logs, path, key), window_ms, extra=list(group_columns))
+
+
 def path_hits(batches: DataFrame, path: str = DEFAULT_PATH, key: str = DEFAULT_KEY,
-              window_ms: int = MINUTE_MS) -> DataFrame:
+              window_ms: int = MINUTE_MS, group_columns=()) -> DataFrame:
     """One row per distinct hit, with key, request/batch/event times and window.
 
     Everything up to the hit projection is narrow (per fetched row); the only
-    shuffle removes copies from redelivered batches, on eleven small columns.
+    shuffle removes copies from redelivered batches, on a dozen small columns.
     """
-    logs = explode_logs(batches, ("uri", "request_time"), with_batch_min=True,
-                        group_columns=(), with_log_time=False)
-    return distinct_logs(to_hits(annotate(logs, path, key), window_ms))
+    return distinct_logs(raw_hits(batches, path, key, window_ms, group_columns))
 
 
 def malformed_logs(batches: DataFrame, path: str = DEFAULT_PATH,
@@ -121,13 +136,15 @@ def first_reject(batches: DataFrame, path: str = DEFAULT_PATH,
     """
     logs = explode_logs(batches, ("uri", "request_time"), with_batch_min=True,
                         group_columns=(), with_log_time=False)
-    checked = annotate(logs, path, key).withColumn(
-        "reject_reason",
-        F.when(F.col("reject_reason").isNotNull(), F.raise_error(F.concat(
-            F.lit("malformed log at shard "), F.col("shard_id").cast("string"),
-            F.lit(" cursor "), F.col("cursor").cast("string"),
-            F.lit(": "), F.col("reject_reason")))),
-    )
+    annotated = annotate(logs, path, key)
+    failure = F.raise_error(F.concat(
+        F.lit("malformed log at shard "), F.col("shard_id").cast("string"),
+        F.lit(" cursor "), F.col("cursor").cast("string"),
+        F.lit(" group "), F.col("group_idx").cast("string"),
+        F.lit(" log "), F.col("log_idx").cast("string"),
+        F.lit(": "), F.col("reject_reason")))
+    checked = annotated.where(
+        F.when(F.col("reject_reason").isNotNull(), failure).isNull())
     return distinct_logs(to_hits(checked))
 
 

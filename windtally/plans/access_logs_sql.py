@@ -87,7 +87,8 @@ annotated AS (
 ),
 hits AS (
   SELECT shard_id, cursor, group_idx, log_idx, decoded_path AS path,
-         key_value_raw AS key_value, request_ms, batch_min_ms, event_ms,
+         key_value_raw AS key_value, request_ms, batch_min_ms, event_ms, source,
+         http_user_agent,
          epoch_ms(event_ms - ((event_ms % {window_ms}) + {window_ms}) % {window_ms}) AS window_start,
          epoch_ms(event_ms - ((event_ms % {window_ms}) + {window_ms}) % {window_ms} + {window_ms})
            AS window_end
@@ -110,7 +111,11 @@ def annotated_logs(path: str = "/analysis/path", key: str = "id",
 
 PREFIX = annotated_logs()
 
-PATH_HITS = PREFIX + "SELECT * FROM hits"
+PATH_HITS = PREFIX + """
+SELECT shard_id, cursor, group_idx, log_idx, path, key_value, request_ms, batch_min_ms,
+  event_ms, window_start, window_end
+FROM hits
+"""
 
 HIT_COUNTS_PER_MINUTE = PREFIX + """
 SELECT window_start, window_end, path, key_value, count(*) AS hits
