@@ -1,0 +1,28 @@
+"""Join helpers: broadcast a side only when its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a dimension side (shards, rules, positions) is broadcast.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (reads at most one more)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(side: DataFrame, bound_by: DataFrame | None = None,
+                       max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint ``side`` for broadcast when it is provably small.
+
+    ``bound_by`` is a cheaper table whose row count bounds ``side`` (for
+    example the shard catalog bounds a one-row-per-shard aggregate); without
+    it ``side`` itself is counted. Beyond the bound the side is returned
+    unhinted, and Spark plans a shuffle join (or, with adaptive execution, a
+    broadcast if the runtime size turns out small).
+    """
+    probe = bound_by if bound_by is not None else side
+    return F.broadcast(side) if row_count_at_most(probe, max_rows) else side

@@ -16,7 +16,7 @@ from __future__ import annotations
 ANNOTATED_LOGS = r"""
 WITH batches AS (
   SELECT DISTINCT ON (shard_id, cursor) shard_id, cursor, source_ts_ms, groups
-  FROM log_batches
+  FROM {source}
 ),
 with_min AS (
   SELECT *,
@@ -103,10 +103,14 @@ hits AS (
 
 
 def annotated_logs(path: str = "/analysis/path", key: str = "id",
-                   window_ms: int = 60000) -> str:
-    """The shared prefix with its parameters filled in."""
+                   window_ms: int = 60000, source: str = "log_batches") -> str:
+    """The shared prefix with its parameters filled in.
+
+    ``source`` is the relation the batches are read from (a table name or a
+    parenthesised subquery).
+    """
     return (ANNOTATED_LOGS.replace("{path}", path).replace("{key}", key)
-            .replace("{window_ms}", str(window_ms)))
+            .replace("{window_ms}", str(window_ms)).replace("{source}", source))
 
 
 PREFIX = annotated_logs()
@@ -122,10 +126,15 @@ SELECT window_start, window_end, path, key_value, count(*) AS hits
 FROM hits GROUP BY ALL
 """
 
-ACCESS_LOG_HITS = PREFIX + r"""
+# Window counts with first-hit fields, search document and document id; the
+# id hashes the JSON {"w":window start ms,"p":path,"k":key} (paths that match
+# the watched path are plain ASCII, so no JSON escaping is needed).
+DOCUMENTS = r"""
 SELECT window_start, window_end, path, key_value, hits, first_request_ms, first_batch_min_ms,
   '{"path":"' || path || '","key":"' || key_value || '","count":"' || hits ||
-  '","timestamp":"' || coalesce(first_batch_min_ms, 9223372036854775807) || '"}' AS document
+  '","timestamp":"' || coalesce(first_batch_min_ms, 9223372036854775807) || '"}' AS document,
+  sha256('{"w":' || epoch_ms(window_start) || ',"p":"' || path || '","k":' || key_value || '}')
+    AS doc_id
 FROM (
   SELECT window_start, window_end, path, key_value, count(*) AS hits,
     arg_min(request_ms, (cursor, shard_id, group_idx, log_idx)) AS first_request_ms,
@@ -134,6 +143,8 @@ FROM (
 )
 """
 
+ACCESS_LOG_HITS = PREFIX + DOCUMENTS
+
 MALFORMED_LOGS = PREFIX + """
 SELECT shard_id, cursor, group_idx, log_idx, uri, request_time, reject_reason
 FROM annotated WHERE reject_reason IS NOT NULL
