@@ -84,6 +84,11 @@ def _name(name: str | Column) -> Column:
     return F.lit(name) if isinstance(name, str) else name
 
 
+def matching_pieces(uri: Column, name: str | Column) -> Column:
+    """Undecoded query pieces whose decoded name is exactly ``name``, in order."""
+    return F.filter(query_pieces(uri), lambda p: piece_name(p) == _name(name))
+
+
 def first_param_value(uri: Column, name: str | Column) -> Column:
     """Decoded first value of parameter ``name`` (case-sensitive), else null.
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windtally.functions.text import is_decimal_integer, parse_int64, seconds_to_millis
+from windtally.sources.tables import spread
 
 BATCH_KEY = ["shard_id", "cursor"]
 LOG_KEY = ["shard_id", "cursor", "group_idx", "log_idx"]
@@ -78,28 +79,52 @@ def explode_logs(batches: DataFrame, fields: Iterable[str] = FLAT_FIELDS,
     chosen group columns, ``log_time``, one column per named contents field
     (null when the key is absent) and optionally ``batch_min_ms``.
     Batches without groups and groups without logs yield nothing.
+
+    Only the nested fields asked for are selected before anything else, so
+    the Parquet scan reads just those; a scan with fewer splits than the
+    cluster has cores is then spread by batch key before the unnesting.
     """
-    batch_cols = [F.col("shard_id"), F.col("cursor"), F.col("source_ts_ms")]
+    fields = list(fields)
+    group_columns = list(group_columns)
+    groups = F.col("groups")
+    cols = [F.col("shard_id"), F.col("cursor"), F.col("source_ts_ms"),
+            F.transform(groups["logs"], lambda ls: ls["contents"]).alias("_contents")]
     if with_batch_min:
-        batch_cols.append(batch_min_ms(F.col("groups")).alias("batch_min_ms"))
-    groups = batches.select(*batch_cols, F.posexplode("groups").alias("group_idx", "grp"))
-    carried = [c for c in groups.columns if c != "grp"]
-    logs = groups.select(
+        cols.append(batch_min_ms(groups).alias("batch_min_ms"))
+    if with_log_time:
+        cols.append(F.transform(groups["logs"], lambda ls: ls["time"]).alias("_times"))
+    cols += [groups[c].alias(f"_g_{c}") for c in group_columns]
+    narrow = spread(batches.select(*cols), keys=tuple(BATCH_KEY))
+    carried = ["shard_id", "cursor", "source_ts_ms"] + (["batch_min_ms"] if with_batch_min else [])
+    per_group = narrow.select(
         *carried,
-        *[F.col("grp")[c].alias(c) for c in group_columns],
-        F.posexplode(F.col("grp")["logs"]).alias("log_idx", "log"),
+        F.posexplode("_contents").alias("group_idx", "_group"),
+        *([F.col("_times")] if with_log_time else []),
+        *[F.col(f"_g_{c}") for c in group_columns],
+    )
+    per_group = per_group.select(
+        *carried, "group_idx",
+        *[F.col(f"_g_{c}")[F.col("group_idx")].alias(c) for c in group_columns],
+        *([F.col("_times")[F.col("group_idx")].alias("_times")] if with_log_time else []),
+        F.posexplode("_group").alias("log_idx", "_m"),
     )
-    out = [c for c in logs.columns if c not in ("log",)]
-    extra = [F.col("log")["time"].alias("log_time")] if with_log_time else []
-    return logs.select(
-        *out, *extra,
-        *[F.col("log")["contents"][f].alias(f) for f in fields],
+    extra = ([F.col("_times")[F.col("log_idx")].alias("log_time")] if with_log_time else [])
+    return per_group.select(
+        *carried, "group_idx", "log_idx", *group_columns, *extra,
+        *[F.col("_m")[f].alias(f) for f in fields],
     )
 
 
 def distinct_logs(logs: DataFrame) -> DataFrame:
-    """Drop the copies that redelivered batches produce."""
-    return logs.dropDuplicates(LOG_KEY)
+    """Drop the copies that redelivered batches produce.
+
+    Copies of a batch are identical, and every column here is a function of
+    the batch row, so the copies of a log are identical rows: a plain
+    ``distinct`` removes them. Unlike a first-row-per-key deduplication it
+    runs as a hash aggregation (string columns are grouping keys, not
+    buffers), with a map-side combine before the shuffle.
+    """
+    return logs.distinct()
 
 
 def flatten_logs(batches: DataFrame, fields: Iterable[str] = FLAT_FIELDS) -> DataFrame:

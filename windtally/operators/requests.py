@@ -50,28 +50,43 @@ def event_millis(request_ms: Column, source_ts_ms: Column) -> Column:
 
 def annotate(logs: DataFrame, path: str | Column = DEFAULT_PATH,
              key: str | Column = DEFAULT_KEY) -> DataFrame:
-    """Add ``path`` (decoded), ``key_value``, ``reject_reason`` and ``is_hit``.
+    """Add ``decoded_path``, ``key_value``, ``reject_reason`` and ``is_hit``.
 
     Expects ``uri``, ``request_time`` and ``log_idx`` columns. ``path`` and
-    ``key`` may be literals or columns (one rule per row).
+    ``key`` may be literals or columns (one rule per row). The query string
+    is split and its names decoded only for logs on the watched path, once.
     """
     uri = F.col("uri")
     request_time = F.col("request_time")
-    decoded = U.decode_path(uri)
-    candidate = (F.lower(decoded) == F.lower(_lit(path))) & U.has_param(uri, key)
-    key_value = parse_int32(U.first_param_value(uri, key))
+    staged = (logs
+              .withColumn("bad_escape", U.has_bad_escape(uri))
+              .withColumn("decoded_path", U.decode_path(uri))
+              .withColumn("path_ok", F.coalesce(
+                  F.lower(F.col("decoded_path")) == F.lower(_lit(path)), F.lit(False)))
+              .withColumn("key_pieces", F.when(F.col("path_ok"), U.matching_pieces(uri, key))))
+    candidate = F.coalesce(F.size("key_pieces") > 0, F.lit(False))
+    key_value = parse_int32(U.piece_value(F.get(F.col("key_pieces"), 0)))
     time_bad = request_time.isNotNull() & parse_int64(request_time).isNull()
+    staged = (staged.withColumn("candidate", candidate)
+              .withColumn("key_parsed", F.when(F.col("candidate"), key_value)))
     reason = (
         F.when(uri.isNull(), F.lit("null_uri"))
-        .when(U.has_bad_escape(uri), F.lit("bad_escape"))
-        .when(candidate & key_value.isNull(), F.lit("bad_key"))
-        .when(time_bad & (candidate | (F.col("log_idx") == 0)), F.lit("bad_time"))
+        .when(F.col("bad_escape"), F.lit("bad_escape"))
+        .when(F.col("candidate") & F.col("key_parsed").isNull(), F.lit("bad_key"))
+        .when(time_bad & (F.col("candidate") | (F.col("log_idx") == 0)), F.lit("bad_time"))
     )
-    return (logs
-            .withColumn("decoded_path", decoded)
-            .withColumn("reject_reason", reason)
-            .withColumn("is_hit", F.coalesce(candidate, F.lit(False)) & reason.isNull())
-            .withColumn("key_value", F.when(F.col("is_hit"), key_value)))
+    staged = staged.withColumn("reject_reason", reason)
+    result = F.struct(
+        F.col("decoded_path").alias("decoded_path"),
+        F.col("reject_reason").alias("reject_reason"),
+        (F.col("candidate") & F.col("reject_reason").isNull()).alias("is_hit"),
+        F.when(F.col("candidate") & F.col("reject_reason").isNull(),
+               F.col("key_parsed")).alias("key_value"),
+    )
+    # The annotation leaves through a generator: a later filter on ``is_hit``
+    # cannot be pushed below it, so the URI is parsed once per log instead of
+    # once in the filter and again in the projection.
+    return staged.select(*logs.columns, F.inline(F.array(result)))
 
 
 def to_hits(annotated: DataFrame, window_ms: int | Column = MINUTE_MS,

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 import warnings
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC so that windows are epoch-aligned, AQE so
 # that shuffle partitions shrink or split at run time, and RocksDB for
@@ -68,3 +68,16 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    Used where one intermediate result feeds several branches of a plan: it
+    is computed once, later stages read it with column pruning and
+    statistics, and a lost executor costs a re-read instead of recomputing
+    the lineage.
+    """
+    target = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(target)
+    return df.sparkSession.read.parquet(target)
