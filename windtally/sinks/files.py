@@ -79,3 +79,15 @@ def post_bulk(docs: DataFrame, send: Callable[[str], None], index: str = DEFAULT
             send("\n".join(body) + "\n")
 
     lines.foreachPartition(send_partition)
+
+
+def publish_to_topic(df: DataFrame, brokers: str, topic: str, column: str = "value") -> None:
+    """Publish one unkeyed string message per row to a Kafka topic.
+
+    Needs Spark's Kafka connector on the classpath; delivery is at least once.
+    """
+    (df.select(F.col(column).cast("string").alias("value"))
+       .write.format("kafka")
+       .option("kafka.bootstrap.servers", brokers)
+       .option("topic", topic)
+       .save())
