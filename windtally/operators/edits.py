@@ -20,11 +20,18 @@ EDIT_WINDOW_MS = 5_000
 
 
 def distinct_edits(edits: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """One row per ``edit_id``, keeping only ``columns`` (all by default)."""
+    """One row per ``edit_id``, keeping only ``columns`` (all by default).
+
+    Copies of an edit are identical rows, so a ``distinct`` over the
+    projected columns keeps one of each. It runs as a hash aggregation with a
+    map-side combine (a first-row-per-key deduplication with string columns
+    would sort instead). Row filters may run before it, since a filter treats
+    all copies alike.
+    """
     cols = list(columns) if columns is not None else edits.columns
     if "edit_id" not in cols:
         cols = ["edit_id", *cols]
-    return edits.select(*cols).dropDuplicates(["edit_id"])
+    return edits.select(*cols).distinct()
 
 
 def byte_totals(edits: DataFrame, time_column: str = "arrival_time",
@@ -86,8 +93,8 @@ def top_editors_per_hour(edits: DataFrame, k: int = 10) -> DataFrame:
     ``row_number`` lets Spark keep only ``k`` rows per hour in every map task
     before the window's shuffle.
     """
-    d = distinct_edits(edits, ["event_time", "user", "byte_diff"]).where(
-        F.col("user").isNotNull())
+    d = distinct_edits(edits.where(F.col("user").isNotNull()),
+                       ["event_time", "user", "byte_diff"])
     per_user = d.groupBy(ts_floor(F.col("event_time"), HOUR_MS).alias("hour_start"), "user").agg(
         F.count(F.lit(1)).alias("edits"),
         F.sum(F.col("byte_diff").cast("bigint")).alias("net_bytes"),
@@ -124,11 +131,11 @@ def bot_share_per_channel_hour(edits: DataFrame) -> DataFrame:
 
 def late_arrivals(edits: DataFrame, threshold_seconds: int = 30) -> DataFrame:
     """Edits whose arrival trails their edit time by more than the threshold."""
-    d = distinct_edits(edits, ["channel", "user", "event_time", "arrival_time"])
     delay = F.unix_millis("arrival_time") - F.unix_millis("event_time")
+    late = edits.where(delay > F.lit(threshold_seconds * 1000))
+    d = distinct_edits(late, ["channel", "user", "event_time", "arrival_time"])
     return d.select("edit_id", "channel", "user", "event_time", "arrival_time",
-                    delay.alias("delay_ms")).where(
-        F.col("delay_ms") > F.lit(threshold_seconds * 1000))
+                    delay.alias("delay_ms"))
 
 
 def new_pages_per_channel_hour(edits: DataFrame) -> DataFrame:
@@ -170,7 +177,7 @@ def edit_size_quantiles(edits: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def user_case_collisions(edits: DataFrame) -> DataFrame:
     """User names equal but for letter case, with each spelling's edits."""
-    d = distinct_edits(edits, ["user"]).where(F.col("user").isNotNull())
+    d = distinct_edits(edits.where(F.col("user").isNotNull()), ["user"])
     per_name = d.groupBy(F.lower("user").alias("user_lower"), "user").agg(
         F.count(F.lit(1)).alias("edits"))
     spellings = F.count(F.lit(1)).over(Window.partitionBy("user_lower"))
