@@ -118,3 +118,16 @@ def test_edit_messages(spark):
     totals = edits.byte_totals(FX.edits_df(spark))
     got = {(int(r["window_start"].timestamp()) - FX.T0, r["value"]) for r in totals.collect()}
     assert got == FX.EXPECTED_MESSAGES
+
+
+def test_previous_value_across_blocks(spark):
+    from windtally.operators.scans import previous_value
+    # Made-up commits: two keys, ties on time broken by id, blocks of one row.
+    rows = [("g", 1, t, i, c) for i, (t, c) in enumerate(
+        [(10, 5), (10, 3), (20, 9), (35, 1), (35, 2), (90, 7)])]
+    rows += [("h", 1, 5, 100, 4), ("h", 1, 6, 101, 2)]
+    df = spark.createDataFrame(rows, "grp string, shard bigint, t bigint, id bigint, c bigint")
+    for block_rows in (1, 2, 100):
+        got = {r["id"]: r["prev"] for r in previous_value(
+            df, ["grp", "shard"], "t", "id", "c", "prev", block_rows).collect()}
+        assert got == {0: None, 1: 5, 2: 3, 3: 9, 4: 1, 5: 2, 100: None, 101: 4}, block_rows
