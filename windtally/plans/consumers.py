@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from windtally.functions.formats import DEFAULT_INDEX
 from windtally.functions import uri as U
 from windtally.operators import counting, logs, requests
-from windtally.operators.joins import broadcast_if_small
+from windtally.operators.joins import (
+    DEFAULT_BROADCAST_ROWS,
+    broadcast_if_small,
+    row_count_at_most,
+)
 from windtally.operators.requests import DEFAULT_KEY, DEFAULT_PATH
 from windtally.session import ensure_utc
 from windtally.sinks.files import bulk_lines
@@ -61,7 +65,12 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
         "consumer_group", "shard_id", F.col("cursor").alias("saved"))
     stats = logs.batch_log_stats(batches).select("shard_id", "cursor", "source_ts_ms",
                                                  "log_count")
-    behind = (stats.join(broadcast_if_small(pos), "shard_id")
+    small = row_count_at_most(pos, DEFAULT_BROADCAST_ROWS)
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    behind = (stats.join(side(pos), "shard_id")
               .where(F.col("cursor") >= F.col("saved"))
               .groupBy("consumer_group", "shard_id").agg(
                   F.count(F.lit(1)).alias("batches_behind"),
@@ -69,8 +78,11 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     newest = stats.groupBy("shard_id").agg(
         F.max("cursor").alias("newest_cursor"),
         F.max_by("source_ts_ms", "cursor").alias("newest_ts"))
-    at_saved = stats.select("shard_id", F.col("cursor").alias("saved"),
-                            F.col("source_ts_ms").alias("saved_ts"))
+    # Only the batches sitting exactly at a saved position are kept (a semi
+    # join against the broadcast positions) before the small tables are joined.
+    saved_keys = side(pos.select("shard_id", F.col("saved").alias("cursor")).distinct())
+    at_saved = stats.join(saved_keys, ["shard_id", "cursor"], "left_semi").select(
+        "shard_id", F.col("cursor").alias("saved"), F.col("source_ts_ms").alias("saved_ts"))
     zero = F.lit(0).cast("bigint")
     return (pos.join(behind, ["consumer_group", "shard_id"], "left")
             .join(newest, "shard_id", "left")
@@ -143,8 +155,7 @@ def tracked_path_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     paired = flat.join(broadcast_if_small(rules), "path_lower")
     annotated = requests.annotate(paired, F.col("rule_path"), F.col("param_name"))
     window_ms = F.col("window_seconds").cast("bigint") * F.lit(1000)
-    hits = requests.to_hits(annotated, window_ms, extra=["rule_id"]).dropDuplicates(
-        ["rule_id", *logs.LOG_KEY])
+    hits = requests.to_hits(annotated, window_ms, extra=["rule_id"]).distinct()
     return hits.groupBy("rule_id", "window_start", "window_end", "path", "key_value").agg(
         F.count(F.lit(1)).alias("hits"))
 
