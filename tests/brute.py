@@ -6,7 +6,7 @@ import re
 
 import pyarrow.parquet as pq
 
-import reference_decoder as R
+import rules_decoder as R
 
 INT_TEXT = re.compile(r"[+-]?[0-9]+")
 

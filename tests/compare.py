@@ -1,4 +1,4 @@
-"""Row-set comparison of Spark results with DuckDB reference SQL."""
+"""Row-set comparison of Spark results with DuckDB expected-result SQL."""
 
 from __future__ import annotations
 

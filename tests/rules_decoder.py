@@ -1,4 +1,4 @@
-"""A plain-Python statement of the URI rules, used as a brute-force reference."""
+"""A plain-Python statement of the URI rules, used as a brute-force check."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 import brute as B
-import reference_decoder as R
+import rules_decoder as R
 from windtally.plans import access_logs, edits, traffic
 
 

@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-import reference_decoder as R
+import rules_decoder as R
 from windtally.functions import uri as U
 
 TOKENS = ["a", "Z", "/", "?", "#", "&", ";", "=", "+", " ", "%", "%2", "%41", "%2B", "%zz",

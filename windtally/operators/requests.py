@@ -2,8 +2,8 @@
 
 A *hit* is a request for the watched path (compared ignoring case, spelling
 kept) carrying the watched parameter (case-sensitive), whose first value is
-the key. Logs the original job would have failed on are quarantined with the
-first reason that applies, in this order:
+the key. Logs that a strict parser fails on are quarantined with the first
+reason that applies, in this order:
 
 ``null_uri``   the log has no uri
 ``bad_escape`` a ``%`` not followed by two hex digits in path or query
@@ -135,7 +135,7 @@ def path_hits(batches: DataFrame, path: str = DEFAULT_PATH, key: str = DEFAULT_K
 
 def malformed_logs(batches: DataFrame, path: str = DEFAULT_PATH,
                    key: str = DEFAULT_KEY) -> DataFrame:
-    """Logs the original job would fail on, with the first reason that applies."""
+    """Logs a strict parser fails on, with the first reason that applies."""
     logs = explode_logs(batches, ("uri", "request_time"), group_columns=(),
                         with_log_time=False)
     rejects = annotate(logs, path, key).where(F.col("reject_reason").isNotNull())
@@ -144,7 +144,7 @@ def malformed_logs(batches: DataFrame, path: str = DEFAULT_PATH,
 
 def first_reject(batches: DataFrame, path: str = DEFAULT_PATH,
                  key: str = DEFAULT_KEY) -> DataFrame:
-    """Fail mode: raise on the first rejected log, as the original job does.
+    """Fail mode: raise on the first rejected log, as a strict job does.
 
     Returns the hit rows unchanged when nothing is rejected; the error names
     the position and reason of a rejected log.

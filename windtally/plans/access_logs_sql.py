@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the access-log queries.
+"""Expected-result SQL (DuckDB dialect) for the access-log queries.
 
 These statements restate, in plain SQL over the landed tables, what the Spark
 jobs in :mod:`windtally.plans.access_logs` compute. Tests run them in DuckDB

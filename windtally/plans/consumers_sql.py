@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for :mod:`windtally.plans.consumers`.
+"""Expected-result SQL (DuckDB dialect) for :mod:`windtally.plans.consumers`.
 
 Rewinds use the default instant: the middle of the batches' receipt times.
 """

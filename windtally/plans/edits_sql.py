@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the edit-feed queries in :mod:`windtally.plans.edits`."""
+"""Expected-result SQL (DuckDB dialect) for the edit-feed queries in :mod:`windtally.plans.edits`."""
 
 from __future__ import annotations
 

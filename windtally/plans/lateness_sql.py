@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for :mod:`windtally.plans.lateness`.
+"""Expected-result SQL (DuckDB dialect) for :mod:`windtally.plans.lateness`.
 
 Unlike the Spark jobs, these statements compute each hit's watermark with
 one plain window per shard over all hits, which is simple and exact on a

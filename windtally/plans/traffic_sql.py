@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for :mod:`windtally.plans.traffic`.
+"""Expected-result SQL (DuckDB dialect) for :mod:`windtally.plans.traffic`.
 
 Only reports whose output does not contain decoded text are stated here:
 DuckDB's URL decoder cannot turn invalid UTF-8 into replacement characters
