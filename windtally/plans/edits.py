@@ -8,7 +8,9 @@ messages. The other functions are the reports a team runs on the same feed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from windtally.functions.timing import HOUR_MS, ts_floor
 from windtally.operators import edits as E
 from windtally.session import ensure_utc
 from windtally.sources.tables import edit_events
@@ -83,3 +85,21 @@ def edit_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edit_user_case_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User names that differ only by letter case."""
     return E.user_case_collisions(_edits(spark, tables_dir))
+
+
+def redelivered_edits_per_channel_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the feed delivered an edit more than once, per channel and hour.
+
+    Hour of the edit time. ``edits`` counts distinct edits, ``deliveries``
+    every received row, ``redelivered`` the edits received more than once.
+    """
+    # Copies are identical rows, so grouping on the copied columns too keeps
+    # one group per edit and a hash aggregation.
+    per_edit = _edits(spark, tables_dir).groupBy("edit_id", "channel", "event_time").agg(
+        F.count(F.lit(1)).alias("copies"))
+    return per_edit.groupBy(ts_floor(F.col("event_time"), HOUR_MS).alias("hour_start"),
+                            "channel").agg(
+        F.count(F.lit(1)).alias("edits"),
+        F.sum("copies").cast("bigint").alias("deliveries"),
+        F.count(F.when(F.col("copies") > 1, F.lit(1))).alias("redelivered"),
+    )

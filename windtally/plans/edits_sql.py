@@ -95,3 +95,11 @@ SELECT user_lower, "user", edits FROM (
     FROM e WHERE "user" IS NOT NULL GROUP BY ALL))
 WHERE spellings >= 2
 """
+
+REDELIVERED_EDITS_PER_CHANNEL_HOUR = f"""
+SELECT {_floor("event_time", 3600000)} AS hour_start, channel, count(*) AS edits,
+  CAST(sum(copies) AS BIGINT) AS deliveries, count(*) FILTER (WHERE copies > 1) AS redelivered
+FROM (SELECT edit_id, count(*) AS copies, min(channel) AS channel, min(event_time) AS event_time
+      FROM edit_events GROUP BY edit_id)
+GROUP BY ALL
+"""

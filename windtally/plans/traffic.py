@@ -264,3 +264,22 @@ def heavy_hitter_keys_approx(spark: SparkSession, tables_dir: str, path: str = D
     return (per_key.join(per_hour, "hour_start")
             .where(F.col("hits_estimate") >= F.col("n") * F.lit(share))
             .select("hour_start", "key_value", "hits_estimate"))
+
+
+def redelivered_batches_per_shard_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the log service redelivered batches, per shard and hour of receipt.
+
+    ``batches`` counts distinct batches, ``deliveries`` every fetched row, and
+    ``redelivered`` the batches fetched more than once; ``extra_copies`` is
+    what deduplication removes. Counting copies per batch is an aggregation
+    with a map-side combine, so even a batch fetched very many times costs one
+    row per map task.
+    """
+    per_batch = _batches(spark, tables_dir).groupBy("shard_id", "cursor", "source_ts_ms").agg(
+        F.count(F.lit(1)).alias("copies"))
+    return per_batch.groupBy("shard_id", _hour(F.col("source_ts_ms")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("batches"),
+        F.sum("copies").cast("bigint").alias("deliveries"),
+        F.count(F.when(F.col("copies") > 1, F.lit(1))).alias("redelivered"),
+        F.sum(F.col("copies") - 1).cast("bigint").alias("extra_copies"),
+    )

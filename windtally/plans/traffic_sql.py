@@ -90,3 +90,13 @@ SELECT hour_start, key_value, hits_estimate FROM (
                count(*) AS hits_estimate FROM hits GROUP BY ALL))
 WHERE hits_estimate >= n * 0.005
 """
+
+REDELIVERED_BATCHES_PER_SHARD_HOUR = """
+SELECT shard_id, epoch_ms(ts - ((ts % 3600000) + 3600000) % 3600000) AS hour_start,
+  count(*) AS batches, CAST(sum(copies) AS BIGINT) AS deliveries,
+  count(*) FILTER (WHERE copies > 1) AS redelivered,
+  CAST(sum(copies - 1) AS BIGINT) AS extra_copies
+FROM (SELECT shard_id, cursor, count(*) AS copies, min(source_ts_ms) AS ts
+      FROM log_batches GROUP BY shard_id, cursor)
+GROUP BY ALL
+"""
