@@ -140,3 +140,30 @@ def test_post_bulk_sends_every_document(spark, small, scratch):
         with open(path) as fh:
             n += len(fh.read().splitlines()) // 2
     assert n == docs.count()
+
+
+def test_fail_fast_mode(spark, small):
+    import pytest
+    from pyspark.errors import PySparkException
+    from windtally.plans import access_logs as A
+
+    # The landed tables hold malformed logs, so strict mode must stop.
+    with pytest.raises(PySparkException, match="malformed log"):
+        A.hits_fail_fast(spark, small).count()
+    clean = requests.first_reject(FX.sequence_df(spark, FX.SEQUENCE[:3]))
+    assert clean.count() == requests.path_hits(FX.sequence_df(spark, FX.SEQUENCE[:3])).count()
+
+
+def test_audit_lines_and_console(spark, small, scratch, capfd):
+    from windtally.plans import lateness
+
+    audit = lateness.hit_window_audit(spark, small)
+    files.write_audit_lines(audit, f"{scratch}/audit")
+    lines = [line for path in glob.glob(f"{scratch}/audit/part-*")
+             for line in open(path).read().splitlines()]
+    assert len(lines) == audit.count()
+    assert all(line.startswith("path:") and " ctx.timestamp:" in line for line in lines)
+    _land(FX.sequence_df(spark), f"{scratch}/landing", "a")
+    stream = spark.readStream.schema(FX.LOG_BATCHES).parquet(f"{scratch}/landing/*")
+    jobs.print_stream(stream.select("shard_id", "cursor"))
+    assert "cursor" in capfd.readouterr().out

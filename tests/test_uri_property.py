@@ -25,6 +25,7 @@ def test_decoding_matches_rules(spark, batch):
         U.decode_params(F.col("uri")).alias("params"),
         U.has_bad_escape(F.col("uri")).alias("bad"),
         U.first_param_value(F.col("uri"), "id").alias("first_id"),
+        U.has_param(F.col("uri"), "id").alias("has_id"),
     ).collect()
     for row in got:
         path, params, bad = R.decode(row["uri"])
@@ -38,6 +39,8 @@ def test_decoding_matches_rules(spark, batch):
             matches = [v for n, v in params if n == "id"]
             want_first = matches[0] if matches else None
         assert row["first_id"] == want_first, row["uri"]
+        if bad is False:
+            assert row["has_id"] == any(n == "id" for n, _ in params), row["uri"]
 
 
 def test_null_uri(spark):

@@ -29,11 +29,6 @@ def parse_int64(text: Column) -> Column:
     return F.when(is_decimal_integer(text), text.try_cast("bigint"))
 
 
-def is_valid_time(text: Column) -> Column:
-    """An epoch-seconds field that parses as a 64-bit integer."""
-    return parse_int64(text).isNotNull()
-
-
 def seconds_to_millis(seconds: Column) -> Column:
     """Epoch seconds to epoch milliseconds, null on overflow."""
     return F.try_multiply(seconds, F.lit(1000).cast("bigint"))

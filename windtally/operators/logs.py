@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windtally.functions.text import is_decimal_integer, parse_int64, seconds_to_millis
+from windtally.functions.text import parse_int64, seconds_to_millis
 from windtally.sources.tables import spread
 
 BATCH_KEY = ["shard_id", "cursor"]
@@ -182,8 +182,3 @@ def out_of_order_groups(batches: DataFrame) -> DataFrame:
             .select("shard_id", "cursor", "group_idx", "head_time",
                     F.array_min("times").alias("min_time"))
             .dropDuplicates(["shard_id", "cursor", "group_idx"]))
-
-
-def is_usable_time(text: Column) -> Column:
-    """Request time present and decimal integer text that fits 64 bits."""
-    return is_decimal_integer(text) & parse_int64(text).isNotNull()

@@ -36,7 +36,7 @@ def build_session(app_name: str = "windtally", master: str | None = None,
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Windows and hour buckets are defined in UTC; refuse to run otherwise."""
+    """Windows and hour buckets are defined in UTC: switch the session to UTC."""
     tz = spark.conf.get("spark.sql.session.timeZone")
     if tz not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
