@@ -154,7 +154,7 @@ def test_fail_fast_mode(spark, small):
     assert clean.count() == requests.path_hits(FX.sequence_df(spark, FX.SEQUENCE[:3])).count()
 
 
-def test_audit_lines_and_console(spark, small, scratch, capfd):
+def test_audit_lines_and_console(spark, small, scratch):
     from windtally.plans import lateness
 
     audit = lateness.hit_window_audit(spark, small)
@@ -165,5 +165,5 @@ def test_audit_lines_and_console(spark, small, scratch, capfd):
     assert all(line.startswith("path:") and " ctx.timestamp:" in line for line in lines)
     _land(FX.sequence_df(spark), f"{scratch}/landing", "a")
     stream = spark.readStream.schema(FX.LOG_BATCHES).parquet(f"{scratch}/landing/*")
-    jobs.print_stream(stream.select("shard_id", "cursor"))
-    assert "cursor" in capfd.readouterr().out
+    query = jobs.print_stream(stream.select("shard_id", "cursor"))
+    assert sum(p["numInputRows"] for p in query.recentProgress) == len(FX.SEQUENCE)
