@@ -167,3 +167,21 @@ def test_audit_lines_and_console(spark, small, scratch):
     stream = spark.readStream.schema(FX.LOG_BATCHES).parquet(f"{scratch}/landing/*")
     query = jobs.print_stream(stream.select("shard_id", "cursor"))
     assert sum(p["numInputRows"] for p in query.recentProgress) == len(FX.SEQUENCE)
+
+
+def test_bounded_state_options_keep_results_within_horizon(spark, small, scratch):
+    from windtally.streaming.sources import distinct_narrow_batches, log_batch_stream
+
+    landing = f"{scratch}/landing"
+    _land(log_batches(spark, small), landing, "a")
+    jobs.run_hit_counts_update(spark, f"{landing}/*", f"{scratch}/ck", f"{scratch}/counts",
+                               keep_windows_for="3650 days")
+    got = jobs.read_counts(spark, f"{scratch}/counts")
+    assert spark_rows(got) == spark_rows(access_logs.hit_counts_per_minute(spark, small))
+    stream = distinct_narrow_batches(log_batch_stream(spark, f"{landing}/*"),
+                                     redelivery_horizon="3650 days")
+    query = (stream.select("shard_id", "cursor").writeStream.format("memory")
+             .queryName("bounded_dedup").trigger(availableNow=True).start())
+    query.awaitTermination()
+    n = spark.sql("SELECT count(*) FROM bounded_dedup").first()[0]
+    assert n == log_batches(spark, small).select("shard_id", "cursor").distinct().count()
