@@ -185,3 +185,20 @@ def test_bounded_state_options_keep_results_within_horizon(spark, small, scratch
     query.awaitTermination()
     n = spark.sql("SELECT count(*) FROM bounded_dedup").first()[0]
     assert n == log_batches(spark, small).select("shard_id", "cursor").distinct().count()
+
+
+def test_stream_replay_from_rewound_positions(spark, small, scratch):
+    from windtally.plans import consumers
+    from windtally.sources import positions
+    from windtally.sources.tables import shards
+
+    batches = log_batches(spark, small)
+    t = batches.select(F.percentile_approx("source_ts_ms", 0.5)).first()[0]
+    starts = positions.shard_rewind_offsets(batches, shards(spark, small), t)
+    landing = f"{scratch}/landing"
+    _land(batches, landing, "a")
+    jobs.run_access_log_hits_upsert(spark, f"{landing}/*", f"{scratch}/ck", f"{scratch}/index",
+                                    starts=starts)
+    got = jobs.read_index(spark, f"{scratch}/index")
+    want = consumers.log_replay_from_time(spark, small, t)
+    assert spark_rows(got) == spark_rows(want)
