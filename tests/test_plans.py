@@ -53,3 +53,29 @@ def test_top_k_limits_before_shuffle(spark, small):
     for query in (edits.top_editors_per_hour, traffic.top_keys_per_hour):
         plan = _plan(query(spark, small))
         assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_dedup_combines_map_side_at_volume(spark):
+    import fixtures as FX
+    from windtally.operators import requests
+
+    # Enough input partitions that the scan is not spread, as at volume.
+    batches = FX.sequence_df(spark).repartition(8)
+    plan = _plan(requests.path_hits(batches))
+    ops = [line.split("(")[0].strip(" +-:") for line in plan.splitlines()
+           if line.startswith(("+-", ":", " ")) and "(" in line]
+    assert "SortAggregate" not in plan
+    hashes = [i for i, op in enumerate(ops) if op == "HashAggregate"]
+    exchanges = [i for i, op in enumerate(ops) if op == "Exchange"]
+    assert len(hashes) >= 2 and any(hashes[0] < e < hashes[-1] for e in exchanges), ops
+
+
+def test_hot_copies_count_once(spark):
+    import fixtures as FX
+    from windtally.operators import counting, requests
+
+    # One batch delivered 500 times must still count once.
+    rows = FX.SEQUENCE + [FX.SEQUENCE[1]] * 500
+    once = counting.count_hits(requests.path_hits(FX.sequence_df(spark)))
+    many = counting.count_hits(requests.path_hits(FX.sequence_df(spark, rows).repartition(8)))
+    assert sorted(once.collect()) == sorted(many.collect())
