@@ -202,3 +202,18 @@ def test_stream_replay_from_rewound_positions(spark, small, scratch):
     got = jobs.read_index(spark, f"{scratch}/index")
     want = consumers.log_replay_from_time(spark, small, t)
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_changelog_compaction(spark, scratch):
+    from windtally.sinks import changelog
+
+    # Made-up upserts: key 1 changes twice, key 2 once, key 3 is a null key.
+    rows = [(0, 1, "a"), (0, 2, "b"), (1, 1, "c"), (2, None, "d"), (3, 1, "e")]
+    for epoch in sorted({r[0] for r in rows}):
+        batch = spark.createDataFrame([r[1:] for r in rows if r[0] == epoch], "k int, v string")
+        changelog.write_changes(batch, f"{scratch}/log", epoch)
+    latest = {r["k"]: r["v"] for r in changelog.read_latest(spark, f"{scratch}/log", ["k"]).collect()}
+    assert latest == {1: "e", 2: "b", None: "d"}
+    changelog.compact(spark, f"{scratch}/log", ["k"], f"{scratch}/base")
+    base = {r["k"]: r["v"] for r in changelog.read_latest(spark, f"{scratch}/base", ["k"]).collect()}
+    assert base == latest
