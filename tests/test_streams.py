@@ -217,3 +217,22 @@ def test_changelog_compaction(spark, scratch):
     changelog.compact(spark, f"{scratch}/log", ["k"], f"{scratch}/base")
     base = {r["k"]: r["v"] for r in changelog.read_latest(spark, f"{scratch}/base", ["k"]).collect()}
     assert base == latest
+
+
+def test_per_shard_lateness_stream_matches_table_rule(spark, small, scratch):
+    from windtally.plans import lateness
+    from windtally.streaming import lateness as SL
+
+    batches = log_batches(spark, small)
+    first, second = _halves(batches, "cursor")
+    want = spark_rows(lateness.access_log_hits_drop_late(spark, small))
+    one = f"{scratch}/one"
+    _land(batches, f"{one}/landing", "a")
+    SL.run_drop_late_stream(spark, f"{one}/landing/*", f"{one}/ck", f"{one}/state")
+    assert spark_rows(SL.read_drop_late_documents(spark, f"{one}/state")) == want
+    two = f"{scratch}/two"
+    _land(first, f"{two}/landing", "a")
+    _land(second.unionByName(first.limit(3)), f"{two}/landing", "b")
+    SL.run_drop_late_stream(spark, f"{two}/landing/*", f"{two}/ck", f"{two}/state",
+                            max_files_per_trigger=1)
+    assert spark_rows(SL.read_drop_late_documents(spark, f"{two}/state")) == want
