@@ -9,12 +9,15 @@ from the previous micro-batches, and hits behind it whose window has fired
 are dropped. Counts of the remaining hits (with first-hit fields) are
 merged into an upserted table.
 
-Each micro-batch runs as batch operators inside ``foreachBatch``: the
-per-shard scan is the blocked scan (no task holds a whole shard), and all
-carried state lives in change logs under ``state_dir`` (watermarks: one row
-per shard and micro-batch; counted batch keys; changed counts). A
-micro-batch reads only the state written before its own epoch and
-overwrites its own output, so a retried micro-batch gives the same result.
+Redelivered batches are dropped before each micro-batch by Spark's streaming
+deduplication (RocksDB state keyed by batch). Each micro-batch then runs as
+batch operators inside ``foreachBatch``: the per-shard scan is the blocked
+scan (no task holds a whole shard), and the carried state lives in change
+logs under ``state_dir`` (watermarks: one row per shard and micro-batch;
+changed counts, read back only for windows at or after the micro-batch's
+earliest one, which Parquet statistics prune). A micro-batch reads only the
+state written before its own epoch and overwrites its own output, so a
+retried micro-batch gives the same result.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ from windtally.operators.logs import BATCH_KEY
 from windtally.operators.requests import DEFAULT_KEY, DEFAULT_PATH
 from windtally.session import ensure_utc, fresh_dir
 from windtally.sinks import changelog
-from windtally.streaming.sources import log_batch_stream, table_glob
+from windtally.streaming.sources import distinct_narrow_batches, log_batch_stream, table_glob
 
 FIRST = "struct<cursor:bigint,shard_id:bigint,group_idx:int,log_idx:int,request_ms:bigint," \
         "batch_min_ms:bigint>"
@@ -56,10 +59,7 @@ def process_micro_batch(micro: DataFrame, epoch: int, state_dir: str,
                         path: str = DEFAULT_PATH, key: str = DEFAULT_KEY) -> None:
     """Apply one micro-batch of log batches to the per-shard lateness state."""
     spark = micro.sparkSession
-    seen = _log_before(spark, f"{state_dir}/seen", "shard_id bigint, cursor bigint, epoch bigint",
-                       epoch).select(*BATCH_KEY)
-    fresh = _stage(micro.join(seen, BATCH_KEY, "left_anti"),
-                   f"{state_dir}/fresh/{changelog.EPOCH}={epoch}")
+    fresh = _stage(micro, f"{state_dir}/fresh/{changelog.EPOCH}={epoch}")
     hits = _stage(requests.path_hits(fresh, path, key),
                   f"{state_dir}/hits/{changelog.EPOCH}={epoch}")
 
@@ -79,7 +79,11 @@ def process_micro_batch(micro: DataFrame, epoch: int, state_dir: str,
     delta = (marked.where(~F.col("is_late"))
              .groupBy(*counting.COUNT_KEY, "window_end")
              .agg(F.count(F.lit(1)).alias("new_hits"), first.alias("new_first")))
-    stored = _log_before(spark, f"{state_dir}/counts", COUNTS_SCHEMA, epoch)
+    earliest = delta.select(F.min("window_start")).first()[0]
+    if earliest is None:
+        earliest = F.lit(None).cast("timestamp")
+    stored = _log_before(spark, f"{state_dir}/counts", COUNTS_SCHEMA, epoch).where(
+        F.col("window_start") >= earliest)
     stored = stored.groupBy(*counting.COUNT_KEY).agg(
         F.max_by(F.struct("hits", "first"), changelog.EPOCH).alias("s")).select(
         *counting.COUNT_KEY, F.col("s.hits").alias("hits"), F.col("s.first").alias("first"))
@@ -92,7 +96,6 @@ def process_micro_batch(micro: DataFrame, epoch: int, state_dir: str,
     after = scanned.groupBy("shard_id").agg(F.max("watermark_ms").alias("watermark_ms"))
     changelog.write_changes(after.where(F.col("watermark_ms").isNotNull()),
                             f"{state_dir}/watermarks", epoch)
-    changelog.write_changes(fresh.select(*BATCH_KEY).distinct(), f"{state_dir}/seen", epoch)
 
 
 def run_drop_late_stream(spark: SparkSession, source: str, checkpoint: str, state_dir: str,
@@ -101,7 +104,7 @@ def run_drop_late_stream(spark: SparkSession, source: str, checkpoint: str, stat
                          trigger: str | None = None) -> StreamingQuery:
     """Start the per-shard lateness stream (see the module docstring)."""
     ensure_utc(spark)
-    batches = log_batch_stream(spark, source, max_files_per_trigger)
+    batches = distinct_narrow_batches(log_batch_stream(spark, source, max_files_per_trigger))
     writer = (batches.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda micro, epoch: process_micro_batch(
                   micro, epoch, state_dir, path, key)))
