@@ -46,10 +46,14 @@ def has_bad_escape(uri: Column) -> Column:
     return F.regexp_extract(uri, BEFORE_FRAGMENT, 0).rlike(BAD_ESCAPE)
 
 
+def percent_decode_path(uri: Column) -> Column:
+    """Decoded path with ``+`` kept, without the bad-escape check."""
+    return F.try_url_decode(F.replace(raw_path(uri), F.lit("+"), F.lit("%2B")))
+
+
 def decode_path(uri: Column) -> Column:
     """Decoded path, ``+`` kept; null for a null URI or a bad escape."""
-    decoded = F.try_url_decode(F.replace(raw_path(uri), F.lit("+"), F.lit("%2B")))
-    return F.when(~has_bad_escape(uri), decoded)
+    return F.when(~has_bad_escape(uri), percent_decode_path(uri))
 
 
 def query_pieces(uri: Column) -> Column:

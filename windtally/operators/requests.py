@@ -60,7 +60,8 @@ def annotate(logs: DataFrame, path: str | Column = DEFAULT_PATH,
     request_time = F.col("request_time")
     staged = (logs
               .withColumn("bad_escape", U.has_bad_escape(uri))
-              .withColumn("decoded_path", U.decode_path(uri))
+              .withColumn("decoded_path",
+                          F.when(~F.col("bad_escape"), U.percent_decode_path(uri)))
               .withColumn("path_ok", F.coalesce(
                   F.lower(F.col("decoded_path")) == F.lower(_lit(path)), F.lit(False)))
               .withColumn("key_pieces", F.when(F.col("path_ok"), U.matching_pieces(uri, key))))
