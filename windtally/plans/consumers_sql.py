@@ -28,7 +28,7 @@ SHARD_REWIND_OFFSETS = REWIND + "SELECT shard_id, start_cursor FROM off"
 POSITIONS = """
 WITH pos AS (
   SELECT consumer_group, shard_id, arg_max(cursor, (committed_at, commit_id)) AS cursor,
-         max(committed_at) AS committed_at
+         make_timestamp(epoch_us(max(committed_at))) AS committed_at
   FROM checkpoint_commits GROUP BY ALL
 )
 """
@@ -36,7 +36,8 @@ WITH pos AS (
 CONSUMER_START_POSITIONS = POSITIONS + "SELECT * FROM pos"
 
 CHECKPOINT_REWINDS = """
-SELECT commit_id, consumer_group, shard_id, cursor, previous_cursor, committed_at FROM (
+SELECT commit_id, consumer_group, shard_id, cursor, previous_cursor,
+  make_timestamp(epoch_us(committed_at)) AS committed_at FROM (
   SELECT *, lag(cursor) OVER (PARTITION BY consumer_group, shard_id
                               ORDER BY committed_at, commit_id) AS previous_cursor
   FROM (SELECT DISTINCT ON (commit_id) * FROM checkpoint_commits))

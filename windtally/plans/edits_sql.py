@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-# Each edit once; copies are identical rows.
+# Each edit once (copies are identical rows), with its timestamps as plain
+# UTC timestamps.
 DISTINCT_EDITS = """
-WITH e AS (SELECT DISTINCT ON (edit_id) * FROM edit_events)
+WITH e AS (
+  SELECT edit_id, make_timestamp(epoch_us(arrival_time)) AS arrival_time,
+         make_timestamp(epoch_us(event_time)) AS event_time, channel, title, "user",
+         byte_diff, summary, diff_url, is_minor, is_new, is_unpatrolled, is_bot, is_talk
+  FROM (SELECT DISTINCT ON (edit_id) * FROM edit_events)
+)
 """
 
 
 def _floor(col: str, width_ms: int) -> str:
-    ms = f"epoch_ms({col})"
+    ms = f"epoch_ms({col})"  # works for plain and zone-aware timestamps
     return f"epoch_ms({ms} - ((({ms}) % {width_ms}) + {width_ms}) % {width_ms})"
 
 
