@@ -27,12 +27,14 @@ with_min AS (
   FROM batches
 ),
 grp AS (
-  SELECT shard_id, cursor, source_ts_ms, batch_min_ms, gi - 1 AS group_idx, groups[gi] AS g
+  SELECT shard_id, cursor, source_ts_ms, batch_min_ms, CAST(gi - 1 AS INTEGER) AS group_idx,
+         groups[gi] AS g
   FROM (SELECT *, generate_subscripts(groups, 1) AS gi FROM with_min)
 ),
 lg AS (
   SELECT shard_id, cursor, source_ts_ms, batch_min_ms, group_idx,
-         g.topic AS topic, g.source AS source, li - 1 AS log_idx, g.logs[li] AS l
+         g.topic AS topic, g.source AS source, CAST(li - 1 AS INTEGER) AS log_idx,
+         g.logs[li] AS l
   FROM (SELECT *, generate_subscripts(g.logs, 1) AS li FROM grp)
 ),
 logs AS (
@@ -158,8 +160,8 @@ FROM with_min
 """
 
 FLATTEN_LOGS = PREFIX + """
-SELECT shard_id, cursor, source_ts_ms, CAST(group_idx AS INTEGER) AS group_idx,
-  CAST(log_idx AS INTEGER) AS log_idx, topic, source, log_time, request_time, uri, request_id
+SELECT shard_id, cursor, source_ts_ms, group_idx, log_idx, topic, source, log_time,
+  request_time, uri, request_id
 FROM logs
 """
 
