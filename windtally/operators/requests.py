@@ -94,7 +94,8 @@ def to_hits(annotated: DataFrame, window_ms: int | Column = MINUTE_MS,
             extra=()) -> DataFrame:
     """Project annotated hit rows to the hit schema with their window.
 
-    ``extra`` names further columns to carry (such as the group's source).
+    ``extra`` names further columns to carry (such as the group's source or
+    the batch's receipt time).
     """
     request_ms = request_millis(F.col("request_time"))
     event_ms = event_millis(request_ms, F.col("source_ts_ms"))
@@ -113,7 +114,7 @@ def to_hits(annotated: DataFrame, window_ms: int | Column = MINUTE_MS,
 
 
 def raw_hits(batches: DataFrame, path: str = DEFAULT_PATH, key: str = DEFAULT_KEY,
-             window_ms: int = MINUTE_MS, group_columns=()) -> DataFrame:
+             window_ms: int = MINUTE_MS, group_columns=(), carry=()) -> DataFrame:
     """Hits of every fetched row, copies from redelivered batches included.
 
     Fully narrow: use it where copies cannot change the answer (distinct
@@ -121,17 +122,18 @@ def raw_hits(batches: DataFrame, path: str = DEFAULT_PATH, key: str = DEFAULT_KE
     """
     logs = explode_logs(batches, ("uri", "request_time"), with_batch_min=True,
                         group_columns=group_columns, with_log_time=False)
-    return to_hits(annotate(logs, path, key), window_ms, extra=list(group_columns))
+    return to_hits(annotate(logs, path, key), window_ms,
+                   extra=[*group_columns, *carry])
 
 
 def path_hits(batches: DataFrame, path: str = DEFAULT_PATH, key: str = DEFAULT_KEY,
-              window_ms: int = MINUTE_MS, group_columns=()) -> DataFrame:
+              window_ms: int = MINUTE_MS, group_columns=(), carry=()) -> DataFrame:
     """One row per distinct hit, with key, request/batch/event times and window.
 
     Everything up to the hit projection is narrow (per fetched row); the only
     shuffle removes copies from redelivered batches, on a dozen small columns.
     """
-    return distinct_logs(raw_hits(batches, path, key, window_ms, group_columns))
+    return distinct_logs(raw_hits(batches, path, key, window_ms, group_columns, carry))
 
 
 def malformed_logs(batches: DataFrame, path: str = DEFAULT_PATH,

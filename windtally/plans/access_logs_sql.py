@@ -90,7 +90,7 @@ annotated AS (
 hits AS (
   SELECT shard_id, cursor, group_idx, log_idx, decoded_path AS path,
          key_value_raw AS key_value, request_ms, batch_min_ms, event_ms, source,
-         http_user_agent,
+         http_user_agent, source_ts_ms,
          epoch_ms(event_ms - ((event_ms % {window_ms}) + {window_ms}) % {window_ms}) AS window_start,
          epoch_ms(event_ms - ((event_ms % {window_ms}) + {window_ms}) % {window_ms} + {window_ms})
            AS window_end

@@ -283,3 +283,21 @@ def redelivered_batches_per_shard_hour(spark: SparkSession, tables_dir: str) ->
         F.count(F.when(F.col("copies") > 1, F.lit(1))).alias("redelivered"),
         F.sum(F.col("copies") - 1).cast("bigint").alias("extra_copies"),
     )
+
+
+def window_arrival_lag(spark: SparkSession, tables_dir: str, path: str = DEFAULT_PATH,
+                       key: str = DEFAULT_KEY) -> DataFrame:
+    """Per minute window, how long after its end its hits were still received.
+
+    ``last_receipt_after_end_ms`` is the latest receipt time of the window's
+    hits minus the window end; ``hits_after_end`` counts hits received after
+    the end. This shows how long a window must stay open to be complete,
+    which is what a watermark delay trades against latency.
+    """
+    hits = requests.path_hits(_batches(spark, tables_dir), path, key, carry=("source_ts_ms",))
+    end_ms = F.unix_millis("window_end")
+    return hits.groupBy("window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("hits"),
+        (F.max("source_ts_ms") - F.max(end_ms)).alias("last_receipt_after_end_ms"),
+        F.count(F.when(F.col("source_ts_ms") > end_ms, F.lit(1))).alias("hits_after_end"),
+    )

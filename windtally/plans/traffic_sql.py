@@ -100,3 +100,10 @@ FROM (SELECT shard_id, cursor, count(*) AS copies, min(source_ts_ms) AS ts
       FROM log_batches GROUP BY shard_id, cursor)
 GROUP BY ALL
 """
+
+WINDOW_ARRIVAL_LAG = PREFIX + """
+SELECT window_start, window_end, count(*) AS hits,
+  max(source_ts_ms) - epoch_ms(window_end) AS last_receipt_after_end_ms,
+  count(*) FILTER (WHERE source_ts_ms > epoch_ms(window_end)) AS hits_after_end
+FROM hits GROUP BY window_start, window_end
+"""
