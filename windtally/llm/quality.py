@@ -128,7 +128,8 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int,
                 .select("_low", bind(statistics(F.col("_text")), lambda s: F.when(
                     ~base_failed(s), F.struct(*[f(s).alias(k) for k, f in FEATURES.items()])
                 )).alias("_f"), F.xxhash64("_key").alias("_order")))
-    rows = measured.where("_f is not null").collect()
+    # Filtered here: a filter on the statistics would move below the join.
+    rows = [r for r in measured.collect() if r["_f"]]
     rows.sort(key=lambda r: (r["_order"], r["_low"]))
     return [(r["_f"].asDict(), r["_low"]) for r in rows]
 
