@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windtally.operators.scans import running_max
+from windtally.session import stage
 
 # Header fields of a 304 that describe the connection or the missing content
 # and so do not replace the stored ones.
@@ -80,6 +81,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     full = F.col("status") == 200
     narrow = records.where((full | (F.col("status") == 304)) & F.col("place").isNotNull() & F.col("at").isNotNull())
     narrow = narrow.select("place", "at", "record_id", F.when(full, F.struct("at", "record_id")).alias("held")).distinct()
+    narrow = stage(narrow, "captures")
     latest = (running_max(narrow, ["place"], "at", "held", "earlier", "upto").where("held is null")
               .select("record_id", F.col("earlier.record_id").alias("original_id")).distinct())
 
