@@ -12,21 +12,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windtally.functions.formats import hit_doc_id, hit_document
-from windtally.functions.timing import HOUR_MS, floor_ms
+from windtally.functions.timing import HOUR_MS, MINUTE_MS, floor_ms, plus_ms
 
 COUNT_KEY = ["window_start", "path", "key_value"]
+
+# What each count needs from a hit besides its position.
+COUNT_COLUMNS = COUNT_KEY
+DOCUMENT_HIT_COLUMNS = [*COUNT_KEY, "request_ms", "batch_min_ms"]
 DOCUMENT_COLUMNS = ["window_start", "window_end", "path", "key_value", "hits",
                     "first_request_ms", "first_batch_min_ms", "document", "doc_id"]
 
 
-def count_hits(hits: DataFrame) -> DataFrame:
+def count_hits(hits: DataFrame, window_ms: int = MINUTE_MS) -> DataFrame:
     """Hits per window, path spelling and key."""
-    return (hits.groupBy("window_start", "window_end", "path", "key_value")
-            .agg(F.count(F.lit(1)).alias("hits"))
-            .select("window_start", "window_end", "path", "key_value", "hits"))
+    return hits.groupBy(*COUNT_KEY).agg(F.count(F.lit(1)).alias("hits")).select(
+        "window_start", plus_ms(F.col("window_start"), window_ms).alias("window_end"),
+        "path", "key_value", "hits")
 
 
-def count_hits_with_first(hits: DataFrame) -> DataFrame:
+def count_hits_with_first(hits: DataFrame, window_ms: int = MINUTE_MS) -> DataFrame:
     """Hits per window with the request and batch times of the first hit.
 
     "First" is the smallest ``(cursor, shard_id, group_idx, log_idx)``, the
@@ -35,10 +39,10 @@ def count_hits_with_first(hits: DataFrame) -> DataFrame:
     """
     first = F.min(F.struct("cursor", "shard_id", "group_idx", "log_idx",
                            "request_ms", "batch_min_ms"))
-    agg = (hits.groupBy("window_start", "window_end", "path", "key_value")
-           .agg(F.count(F.lit(1)).alias("hits"), first.alias("first")))
+    agg = hits.groupBy(*COUNT_KEY).agg(F.count(F.lit(1)).alias("hits"), first.alias("first"))
     return agg.select(
-        "window_start", "window_end", "path", "key_value", "hits",
+        "window_start", plus_ms(F.col("window_start"), window_ms).alias("window_end"),
+        "path", "key_value", "hits",
         F.col("first")["request_ms"].alias("first_request_ms"),
         F.col("first")["batch_min_ms"].alias("first_batch_min_ms"),
     )

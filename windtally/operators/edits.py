@@ -132,7 +132,8 @@ def bot_share_per_channel_hour(edits: DataFrame) -> DataFrame:
 def late_arrivals(edits: DataFrame, threshold_seconds: int = 30) -> DataFrame:
     """Edits whose arrival trails their edit time by more than the threshold."""
     delay = F.unix_millis("arrival_time") - F.unix_millis("event_time")
-    late = edits.where(delay > F.lit(threshold_seconds * 1000))
+    exact = F.unix_micros("arrival_time") - F.unix_micros("event_time")
+    late = edits.where(exact > F.lit(threshold_seconds * 1_000_000))
     d = distinct_edits(late, ["channel", "user", "event_time", "arrival_time"])
     return d.select("edit_id", "channel", "user", "event_time", "arrival_time",
                     delay.alias("delay_ms"))

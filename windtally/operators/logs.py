@@ -16,8 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windtally.functions.text import parse_int64, seconds_to_millis
-from windtally.sources.tables import spread
+from windtally.functions.text import parse_epoch_seconds, seconds_to_millis
 
 BATCH_KEY = ["shard_id", "cursor"]
 LOG_KEY = ["shard_id", "cursor", "group_idx", "log_idx"]
@@ -32,9 +31,9 @@ def dedup_batches(batches: DataFrame) -> DataFrame:
 
 
 def group_head_seconds(group: Column) -> Column:
-    """Request time of a group's first log, when it is 64-bit integer text."""
+    """Request time of a group's first log, when that is valid."""
     head_time = F.get(group["logs"], 0)["contents"]["request_time"]
-    return parse_int64(head_time)
+    return parse_epoch_seconds(head_time)
 
 
 def batch_min_ms(groups: Column) -> Column:
@@ -81,8 +80,7 @@ def explode_logs(batches: DataFrame, fields: Iterable[str] = FLAT_FIELDS,
     Batches without groups and groups without logs yield nothing.
 
     Only the nested fields asked for are selected before anything else, so
-    the Parquet scan reads just those; a scan with fewer splits than the
-    cluster has cores is then spread by batch key before the unnesting.
+    the Parquet scan reads just those.
     """
     fields = list(fields)
     group_columns = list(group_columns)
@@ -94,7 +92,7 @@ def explode_logs(batches: DataFrame, fields: Iterable[str] = FLAT_FIELDS,
     if with_log_time:
         cols.append(F.transform(groups["logs"], lambda ls: ls["time"]).alias("_times"))
     cols += [groups[c].alias(f"_g_{c}") for c in group_columns]
-    narrow = spread(batches.select(*cols), keys=tuple(BATCH_KEY))
+    narrow = batches.select(*cols)
     carried = ["shard_id", "cursor", "source_ts_ms"] + (["batch_min_ms"] if with_batch_min else [])
     per_group = narrow.select(
         *carried,
@@ -143,7 +141,7 @@ def batch_time_spread(batches: DataFrame) -> DataFrame:
     """
     times = F.flatten(F.transform(
         F.col("groups"),
-        lambda g: F.transform(g["logs"], lambda lg: parse_int64(lg["contents"]["request_time"])),
+        lambda g: F.transform(g["logs"], lambda lg: parse_epoch_seconds(lg["contents"]["request_time"])),
     ))
     per_row = batches.select(
         "shard_id", "cursor",
@@ -160,12 +158,12 @@ def out_of_order_groups(batches: DataFrame) -> DataFrame:
     groups = batches.select(
         "shard_id", "cursor", F.posexplode("groups").alias("group_idx", "grp"))
     valid = F.filter(
-        F.transform(F.col("grp")["logs"], lambda lg: parse_int64(lg["contents"]["request_time"])),
+        F.transform(F.col("grp")["logs"], lambda lg: parse_epoch_seconds(lg["contents"]["request_time"])),
         lambda t: t.isNotNull(),
     )
     with_times = groups.select(
         "shard_id", "cursor", "group_idx",
-        parse_int64(F.get(F.col("grp")["logs"], 0)["contents"]["request_time"]).alias("head_time"),
+        parse_epoch_seconds(F.get(F.col("grp")["logs"], 0)["contents"]["request_time"]).alias("head_time"),
         valid.alias("times"),
     )
     # A drop exists when some value is below the running maximum before it.

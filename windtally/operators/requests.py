@@ -9,8 +9,9 @@ reason that applies, in this order:
 ``bad_escape`` a ``%`` not followed by two hex digits in path or query
 ``bad_key``    watched path and parameter, but the first value is not a
                signed 32-bit decimal integer
-``bad_time``   request_time present but not 64-bit integer text, on a log
-               that passes path and key or on the first log of any group
+``bad_time``   request_time present but not integer text for a time in the
+               years 1 to 9999, on a log that passes path and key or on the
+               first log of any group
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windtally.functions import uri as U
-from windtally.functions.text import parse_int32, parse_int64, seconds_to_millis
+from windtally.functions.text import parse_epoch_seconds, parse_int32, seconds_to_millis
 from windtally.functions.timing import MINUTE_MS, plus_ms, window_start_ms
 from windtally.operators.logs import LOG_KEY, distinct_logs, explode_logs
 
@@ -40,7 +41,7 @@ def _lit(value: str | Column) -> Column:
 def request_millis(request_time: Column) -> Column:
     """0 when request_time is absent, else its integer value times 1000."""
     return F.when(request_time.isNull(), F.lit(0).cast("bigint")).otherwise(
-        seconds_to_millis(parse_int64(request_time)))
+        seconds_to_millis(parse_epoch_seconds(request_time)))
 
 
 def event_millis(request_ms: Column, source_ts_ms: Column) -> Column:
@@ -67,7 +68,7 @@ def annotate(logs: DataFrame, path: str | Column = DEFAULT_PATH,
               .withColumn("key_pieces", F.when(F.col("path_ok"), U.matching_pieces(uri, key))))
     candidate = F.coalesce(F.size("key_pieces") > 0, F.lit(False))
     key_value = parse_int32(U.piece_value(F.get(F.col("key_pieces"), 0)))
-    time_bad = request_time.isNotNull() & parse_int64(request_time).isNull()
+    time_bad = request_time.isNotNull() & parse_epoch_seconds(request_time).isNull()
     staged = (staged.withColumn("candidate", candidate)
               .withColumn("key_parsed", F.when(F.col("candidate"), key_value)))
     reason = (
@@ -127,13 +128,16 @@ def raw_hits(batches: DataFrame, path: str = DEFAULT_PATH, key: str = DEFAULT_KE
 
 
 def path_hits(batches: DataFrame, path: str = DEFAULT_PATH, key: str = DEFAULT_KEY,
-              window_ms: int = MINUTE_MS, group_columns=(), carry=()) -> DataFrame:
+              window_ms: int = MINUTE_MS, group_columns=(), carry=(),
+              columns=None) -> DataFrame:
     """One row per distinct hit, with key, request/batch/event times and window.
 
     Everything up to the hit projection is narrow (per fetched row); the only
-    shuffle removes copies from redelivered batches, on a dozen small columns.
+    shuffle removes copies from redelivered batches. ``columns`` names what a
+    caller needs: only those and the log's position are then shuffled.
     """
-    return distinct_logs(raw_hits(batches, path, key, window_ms, group_columns, carry))
+    hits = raw_hits(batches, path, key, window_ms, group_columns, carry)
+    return distinct_logs(hits if columns is None else hits.select(*LOG_KEY, *columns))
 
 
 def malformed_logs(batches: DataFrame, path: str = DEFAULT_PATH,

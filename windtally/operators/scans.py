@@ -1,66 +1,86 @@
-"""Ordered scans (running maximum, previous row) without one task per key.
+"""Ordered scans (running totals, previous row) without one task per key.
 
 A window partitioned only by a key puts every row of that key in one task,
 and one key (a shard, a consumer group) may hold a large share of all rows.
-These scans cut each key's rows into contiguous blocks of an ordering
+These scans cut the rows of large keys into contiguous blocks of an ordering
 column, summarise every block with an aggregation, carry the summaries
 across blocks with a small window over one row per block, and finish inside
-each block. No task holds more than one block of rows, and the per-key
-window only sees one row per block.
+each block. Blocks are cut at quantiles, so gaps and bursts in the ordering
+column do not matter. No task holds more than one block of rows, and the
+per-key window only sees one row per block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BLOCK = 1 << 16
+BLOCKS = 1024  # of a key with more rows than that
+
+
+def count_at_most(borders: Column, value: Column, most: int) -> Column:
+    """How many of the sorted ``borders``, ``most`` at the most, are at most ``value``."""
+    jumps = F.lit([1 << k for k in range(most.bit_length())][::-1])
+    return F.aggregate(jumps, F.lit(0), lambda at, jump: F.when(
+        F.get(borders, at + jump - 1) <= value, at + jump).otherwise(at))
 
 
 def with_blocks(df: DataFrame, keys: Sequence[str], order: str,
                 rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Add ``_block``: the contiguous range of ``order`` a row falls in, per key.
 
-    Each key's value range is cut into about ``count / rows_per_block``
-    equal-width ranges (at least one); blocks never interleave in ``order``.
-    The arithmetic is in decimals, so any 64-bit range is safe.
+    Keys of up to ``rows_per_block`` rows are one block. Rows with equal
+    ``order`` share a block.
     """
-    span = df.groupBy(*keys).agg(
-        F.min(order).cast("decimal(20,0)").alias("_lo"),
-        F.max(order).cast("decimal(20,0)").alias("_hi"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_block)))
-    width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / blocks))
-    span = span.select(*keys, "_lo", width.alias("_width"))
-    block = F.floor((F.col(order).cast("decimal(20,0)") - F.col("_lo")) / F.col("_width"))
-    return (df.join(span, list(keys))
-            .withColumn("_block", block.cast("bigint"))
-            .drop("_lo", "_width"))
+    large = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(
+        F.col("_n") > rows_per_block).drop("_n")
+    shares = [k / BLOCKS for k in range(1, BLOCKS)]
+    borders = df.select(*keys, order).join(large, list(keys)).groupBy(*keys).agg(
+        F.percentile_approx(order, shares, 2 * BLOCKS).alias("_borders"))
+    block = F.coalesce(count_at_most(F.col("_borders"), F.col(order), BLOCKS - 1), F.lit(0))
+    return df.join(borders, list(keys), "left").withColumn("_block", block).drop("_borders")
 
 
-def running_max(df: DataFrame, keys: Sequence[str], order: str, value: str,
-                before: str, after: str,
-                rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """Add the maximum of ``value`` over earlier rows (``before``) and up to
-    and including the row (``after``), per key in ``order``; nulls are skipped.
+def totals_before(df: DataFrame, keys: Sequence[str], order: str,
+                  sums: Mapping[str, str] | None = None, maxima: Mapping[str, str] | None = None,
+                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Add sums and maxima over all rows of a key with a smaller ``order``.
 
-    ``order`` must be unique within a key.
+    ``sums`` and ``maxima`` map new columns to the columns they summarise;
+    they are null where no earlier row has a value. ``order`` is an integer
+    column. ``df`` is read several times: stage it if it is costly.
     """
+    totals = {**{name: (F.sum, c) for name, c in (sums or {}).items()},
+              **{name: (F.max, c) for name, c in (maxima or {}).items()}}
     blocked = with_blocks(df, keys, order, rows_per_block)
-    block_max = blocked.groupBy(*keys, "_block").agg(F.max(value).alias("_bmax"))
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
-    prior = block_max.select(*keys, "_block",
-                             F.max("_bmax").over(earlier_blocks).alias("_prior"))
-    earlier_rows = Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(
+    earlier_rows = Window.partitionBy(*keys, "_block").orderBy(order).rangeBetween(
         Window.unboundedPreceding, -1)
-    scanned = blocked.join(prior, [*keys, "_block"]).withColumn(
-        before, F.greatest(F.col("_prior"), F.max(value).over(earlier_rows)))
-    return (scanned.withColumn(after, F.greatest(F.col(before), F.col(value)))
-            .drop("_prior", "_block"))
+    blocks = blocked.groupBy(*keys, "_block").agg(*[
+        total(c).alias(f"_in_{name}") for name, (total, c) in totals.items()])
+    carried = blocks.select(*keys, "_block", *[
+        total(f"_in_{name}").over(earlier_blocks).alias(f"_pre_{name}")
+        for name, (total, _) in totals.items()])
+    scanned = blocked.join(carried, [*keys, "_block"])
+    for name, (total, c) in totals.items():
+        before, own = F.col(f"_pre_{name}"), total(c).over(earlier_rows)
+        both = F.coalesce(before + own, before, own) if total is F.sum else F.greatest(before, own)
+        scanned = scanned.withColumn(name, both)
+    return scanned.drop("_block", *[f"_pre_{name}" for name in totals])
+
+
+def running_max(df: DataFrame, keys: Sequence[str], order: str, value: str,
+                before: str, after: str,
+                rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Add the maximum of ``value`` over rows with a smaller ``order``
+    (``before``), and with the row itself (``after``), per key; nulls are skipped."""
+    scanned = totals_before(df, keys, order, maxima={before: value},
+                            rows_per_block=rows_per_block)
+    return scanned.withColumn(after, F.greatest(F.col(before), F.col(value)))
 
 
 def previous_value(df: DataFrame, keys: Sequence[str], order: str, tiebreak: str,

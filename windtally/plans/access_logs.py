@@ -32,7 +32,8 @@ def path_hits(spark: SparkSession, tables_dir: str, path: str = DEFAULT_PATH,
 def hit_counts_per_minute(spark: SparkSession, tables_dir: str, path: str = DEFAULT_PATH,
                           key: str = DEFAULT_KEY) -> DataFrame:
     """How many times per minute each key was requested on the watched path."""
-    return counting.count_hits(requests.path_hits(_batches(spark, tables_dir), path, key))
+    return counting.count_hits(requests.path_hits(
+        _batches(spark, tables_dir), path, key, columns=counting.COUNT_COLUMNS))
 
 
 def access_log_hits(spark: SparkSession, tables_dir: str, path: str = DEFAULT_PATH,
@@ -43,7 +44,8 @@ def access_log_hits(spark: SparkSession, tables_dir: str, path: str = DEFAULT_PA
     ``first_batch_min_ms`` come from the window's first hit in consumer order;
     the document's timestamp is that batch minimum.
     """
-    hits = requests.path_hits(_batches(spark, tables_dir), path, key)
+    hits = requests.path_hits(_batches(spark, tables_dir), path, key,
+                              columns=counting.DOCUMENT_HIT_COLUMNS)
     return counting.with_documents(counting.count_hits_with_first(hits))
 
 
@@ -107,7 +109,8 @@ def hits_fail_fast(spark: SparkSession, tables_dir: str, path: str = DEFAULT_PAT
 def key_activity_summary(spark: SparkSession, tables_dir: str, path: str = DEFAULT_PATH,
                          key: str = DEFAULT_KEY) -> DataFrame:
     """Per key: hits, first and last minute, active minutes and spellings."""
-    hits = requests.path_hits(_batches(spark, tables_dir), path, key)
+    hits = requests.path_hits(_batches(spark, tables_dir), path, key,
+                              columns=counting.COUNT_COLUMNS)
     return hits.groupBy("key_value").agg(
         F.count(F.lit(1)).alias("hits"),
         F.min("window_start").alias("first_window"),

@@ -15,13 +15,9 @@ from pyspark.sql import functions as F
 from windtally.functions.formats import DEFAULT_INDEX
 from windtally.functions import uri as U
 from windtally.operators import counting, logs, requests
-from windtally.operators.joins import (
-    DEFAULT_BROADCAST_ROWS,
-    broadcast_if_small,
-    row_count_at_most,
-)
 from windtally.operators.requests import DEFAULT_KEY, DEFAULT_PATH
-from windtally.session import ensure_utc
+from windtally.operators.scans import totals_before
+from windtally.session import ensure_utc, stage
 from windtally.sinks.files import bulk_lines
 from windtally.sources import positions as P
 from windtally.sources.tables import checkpoint_commits, log_batches, shards, tracked_paths
@@ -56,41 +52,32 @@ def checkpoint_rewinds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group and shard: batches and logs at or after the saved position.
 
-    The positions (one per group and shard) are broadcast when their count is
-    checked small, and every batch meets only its own shard's positions, so
-    the range condition costs one pass over the batch statistics.
+    Saved positions and batches stand in one ordered set per shard. Running
+    totals give what lies before each position; the shard's totals minus that
+    are still to be read. A batch is therefore touched once, however many
+    groups read its shard.
     """
     batches, _, commits = _tables(spark, tables_dir)
-    pos = P.consumer_start_positions(commits).select(
-        "consumer_group", "shard_id", F.col("cursor").alias("saved"))
-    stats = logs.batch_log_stats(batches).select("shard_id", "cursor", "source_ts_ms",
-                                                 "log_count")
-    small = row_count_at_most(pos, DEFAULT_BROADCAST_ROWS)
-
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
-    behind = (stats.join(side(pos), "shard_id")
-              .where(F.col("cursor") >= F.col("saved"))
-              .groupBy("consumer_group", "shard_id").agg(
-                  F.count(F.lit(1)).alias("batches_behind"),
-                  F.sum("log_count").cast("bigint").alias("logs_behind")))
-    newest = stats.groupBy("shard_id").agg(
+    pos = P.consumer_start_positions(commits).select("consumer_group", "shard_id", "cursor")
+    stats = logs.batch_log_stats(batches).select("shard_id", "cursor", "source_ts_ms", "log_count")
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    steps = stats.select("shard_id", "cursor", one.alias("batches"), F.col("log_count").alias("logs"),
+                         F.lit(None).cast("string").alias("consumer_group"), F.lit(False).alias("saved"))
+    steps = steps.union(pos.select("shard_id", "cursor", none, none, "consumer_group", F.lit(True)))
+    before = totals_before(stage(steps, "positions"), ["shard_id"], "cursor", {
+        "batches_before": "batches", "logs_before": "logs"}).where("saved")
+    shard = stats.groupBy("shard_id").agg(
+        F.count(F.lit(1)).alias("batches"), F.sum("log_count").alias("logs"),
         F.max("cursor").alias("newest_cursor"),
         F.max_by("source_ts_ms", "cursor").alias("newest_ts"))
-    # Only the batches sitting exactly at a saved position are kept (a semi
-    # join against the broadcast positions) before the small tables are joined.
-    saved_keys = side(pos.select("shard_id", F.col("saved").alias("cursor")).distinct())
-    at_saved = stats.join(saved_keys, ["shard_id", "cursor"], "left_semi").select(
-        "shard_id", F.col("cursor").alias("saved"), F.col("source_ts_ms").alias("saved_ts"))
-    zero = F.lit(0).cast("bigint")
-    return (pos.join(behind, ["consumer_group", "shard_id"], "left")
-            .join(newest, "shard_id", "left")
-            .join(at_saved, ["shard_id", "saved"], "left")
-            .select("consumer_group", "shard_id",
-                    F.coalesce("batches_behind", zero).alias("batches_behind"),
-                    F.coalesce("logs_behind", zero).alias("logs_behind"),
-                    "newest_cursor",
+    at_saved = stats.select("shard_id", "cursor", F.col("source_ts_ms").alias("saved_ts"))
+
+    def left(total: str) -> Column:
+        return F.coalesce(F.col(total) - F.coalesce(f"{total}_before", none), none).alias(f"{total}_behind")
+
+    return (before.drop("batches", "logs").join(shard, "shard_id", "left")
+            .join(at_saved, ["shard_id", "cursor"], "left")
+            .select("consumer_group", "shard_id", left("batches"), left("logs"), "newest_cursor",
                     (F.col("newest_ts") - F.col("saved_ts")).alias("lag_ms")))
 
 
@@ -127,14 +114,14 @@ def replay_batches(spark: SparkSession, tables_dir: str,
     batches, shard_catalog, _ = _tables(spark, tables_dir)
     at = P.midpoint_instant(batches) if t is None else t
     starts = P.shard_rewind_offsets(batches, shard_catalog, at)
-    return P.batches_from(batches, starts, bound_by=shard_catalog)
+    return P.batches_from(batches, starts)
 
 
 def log_replay_from_time(spark: SparkSession, tables_dir: str, t: int | Column | None = None,
                          path: str = DEFAULT_PATH, key: str = DEFAULT_KEY) -> DataFrame:
     """The flagship job recomputed over the batches from the rewound positions."""
     kept = replay_batches(spark, tables_dir, t)
-    hits = requests.path_hits(kept, path, key)
+    hits = requests.path_hits(kept, path, key, columns=counting.DOCUMENT_HIT_COLUMNS)
     return counting.with_documents(counting.count_hits_with_first(hits))
 
 
@@ -142,8 +129,7 @@ def tracked_path_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hit counts for every enabled path rule, each with its parameter and window.
 
     Logs meet the rules through an equi-join on the lower-cased decoded path,
-    so each log is paired only with the rules for its own path; the rule
-    table is broadcast when its size is checked small.
+    so each log is paired only with the rules for its own path.
     """
     batches, _, _ = _tables(spark, tables_dir)
     rules = tracked_paths(spark, tables_dir).where(F.col("enabled")).select(
@@ -152,7 +138,7 @@ def tracked_path_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     flat = logs.explode_logs(batches, ("uri", "request_time"), with_batch_min=True,
                              group_columns=(), with_log_time=False)
     flat = flat.withColumn("path_lower", F.lower(U.decode_path(F.col("uri"))))
-    paired = flat.join(broadcast_if_small(rules), "path_lower")
+    paired = flat.join(rules, "path_lower")
     annotated = requests.annotate(paired, F.col("rule_path"), F.col("param_name"))
     window_ms = F.col("window_seconds").cast("bigint") * F.lit(1000)
     hits = requests.to_hits(annotated, window_ms, extra=["rule_id"]).distinct()
@@ -164,6 +150,7 @@ def search_bulk_file(spark: SparkSession, tables_dir: str, path: str = DEFAULT_P
                      key: str = DEFAULT_KEY, index: str = DEFAULT_INDEX) -> DataFrame:
     """The flagship's documents as bulk-index action and document lines."""
     ensure_utc(spark)
-    hits = requests.path_hits(log_batches(spark, tables_dir), path, key)
+    hits = requests.path_hits(log_batches(spark, tables_dir), path, key,
+                              columns=counting.DOCUMENT_HIT_COLUMNS)
     docs = counting.with_documents(counting.count_hits_with_first(hits))
     return bulk_lines(docs, index)

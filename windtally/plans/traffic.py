@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windtally.functions import uri as U
-from windtally.functions.text import is_server_error, parse_int64, seconds_to_millis
+from windtally.functions.text import is_server_error, parse_epoch_seconds, parse_int64, seconds_to_millis
 from windtally.functions.timing import HOUR_MS, MINUTE_MS, floor_ms, window_start_ms
 from windtally.operators import logs, requests
 from windtally.operators.requests import DEFAULT_KEY, DEFAULT_PATH
@@ -28,8 +28,8 @@ def _batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_event_ms() -> Column:
-    """Request time in ms when present, integer text and positive; else receipt time."""
-    ms = seconds_to_millis(parse_int64(F.col("request_time")))
+    """Request time in ms when present, valid and positive; else receipt time."""
+    ms = seconds_to_millis(parse_epoch_seconds(F.col("request_time")))
     return F.when(ms > 0, ms).otherwise(F.col("source_ts_ms"))
 
 
@@ -53,9 +53,10 @@ def path_traffic_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
         window_start_ms(F.col("event_ms"), MINUTE_MS).alias("window_start"), "path").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(is_server_error(F.col("status")), F.lit(1))).alias("server_errors"),
-        F.coalesce(F.sum(parse_int64(F.col("body_bytes_sent"))),
-                   F.lit(0).cast("bigint")).alias("bytes_sent"),
-    )
+        F.sum(parse_int64(F.col("body_bytes_sent")).cast("decimal(38,0)")).alias("bytes"),
+    ).select("window_start", "path", "requests", "server_errors",
+             # Null where the sum is too large for 64 bits.
+             F.coalesce("bytes", F.lit(0)).try_cast("bigint").alias("bytes_sent"))
 
 
 def status_counts_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:

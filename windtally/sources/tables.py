@@ -91,25 +91,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None,
-           keys: tuple[str, ...] = ()) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
-
-    Landed files can be few and large with a single row group each; the
-    per-row parsing after such a scan would then run in a handful of tasks.
-    A scan with enough splits (the normal case at volume) is left alone, so
-    this adds a shuffle only where the input is small. Hashing on ``keys``
-    keeps the shuffle deterministic without a pre-sort and lets a later
-    aggregation on those keys reuse the partitioning.
-    """
-    if df.isStreaming:
-        return df
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want, *keys) if keys else df.repartition(want)
-    return df
-
-
 def log_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetched log batches, one row per fetch (copies included)."""
     return read_table(spark, tables_dir, "log_batches")
