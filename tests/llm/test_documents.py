@@ -60,7 +60,7 @@ def test_pieces_decode_to_the_text_and_repeat(spark):
 def test_segmentations_are_drawn_by_weight(spark):
     """The word "ab" as one piece of weight 3 or as two with weights 1 and 2."""
     known = {" ": (0, 1.0), "a": (1, 1.0), "b": (2, 2.0), "ab": (3, 3.0)}
-    words = pieces.Vocabulary(known, tuple(range(4, 260)), (b" ", b"a", b"b", b"ab", *(bytes([b]) for b in range(256))))
+    words = pieces.Vocabulary(known, tuple(range(4, 260)), (b" ", b"a", b"b", b"ab", *(bytes([b]) for b in range(256))), "two ways")
     drawn = spark.range(20_000).select(pieces.encode(F.lit("ab"), F.col("id"), words).alias("p")).groupBy("p").count()
     counts = {tuple(r.p): r["count"] for r in drawn.collect()}
     assert set(counts) == {(0, 3), (0, 1, 2)}

@@ -24,6 +24,7 @@ from __future__ import annotations
 import re
 from array import array
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAX_NODES = 1 << 22     # positions of filtered words kept by a task
-DRAWN_WORDS = 1 << 19   # words drawn for at once
+DRAWN_WORDS = 1 << 18   # words drawn for at once
+TOGETHER = 40           # length of words that are filtered in groups
 TINY, RAISE = 1e-200, 1e200
+STEPS = 1 << 28
+SLOT_BITS = 20
+HASH_BASE = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
@@ -43,6 +48,7 @@ class Vocabulary:
     pieces: dict[str, tuple[int, float]]
     byte_ids: tuple[int, ...]
     spellings: tuple[bytes, ...]
+    name: str
 
 
 def load_vocabulary(path: str, sharpness: float = 1.0) -> Vocabulary:
@@ -67,7 +73,8 @@ def load_vocabulary(path: str, sharpness: float = 1.0) -> Vocabulary:
             spellings.append(piece.encode())
     if len(byte_ids) != 256:
         raise ValueError(f"{path} has no byte fallback")
-    return Vocabulary(pieces, tuple(byte_ids[b] for b in range(256)), tuple(spellings))
+    return Vocabulary(pieces, tuple(byte_ids[b] for b in range(256)), tuple(spellings),
+                      f"{path} {sharpness}")
 
 
 class Lattices(dict):
@@ -75,7 +82,8 @@ class Lattices(dict):
 
     A node is a position in a word. Its edges are the pieces that end there;
     ``share`` holds the node's number plus the running share of their weights,
-    so one sorted search over all nodes finds the edge for a random number.
+    so the edge for a random number is the first of the node with a larger share.
+    Shares are multiples of 1 / ``STEPS``, so node numbers do not round them.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -83,27 +91,97 @@ class Lattices(dict):
         self.vocabulary = vocabulary
         self.longest = max(map(len, vocabulary.pieces))
         self.least = min(w for _, w in vocabulary.pieces.values())
+        known = sorted((self._hash(p), i, w) for p, (i, w) in vocabulary.pieces.items())
+        hashes, ids, weights = zip(*known)
+        self.hashes = np.array([*hashes, 0], np.uint64)
+        self.ids, self.weights = np.array([*ids, 0], np.int32), np.array([*weights, 0.0])
+        # Pieces are sorted by slot; each slot knows its first one.
+        slots = self._slot(self.hashes[:-1])
+        order = np.argsort(slots, kind="stable")
+        self.hashes[:-1], self.ids[:-1], self.weights[:-1] = (
+            x[:-1][order] for x in (self.hashes, self.ids, self.weights))
+        slots = slots[order]
+        self.slots = np.full(1 << SLOT_BITS, len(slots), np.int32)
+        self.slots[slots[::-1]] = np.arange(len(slots), dtype=np.int32)[::-1]
+        self.most_in_slot = int(np.unique(slots, return_counts=True)[1].max())
         breaks = not any("\n" in p for p in vocabulary.pieces)
         self.words = re.compile(r"\n| *[^ \n]+| +" if breaks else r" *[^ ]+| +")
+        self.plain = re.compile("[" + re.escape("".join(p for p in vocabulary.pieces if len(p) == 1)) + "]+")
         self.forget()
 
+    @staticmethod
+    def _hash(piece: str) -> int:
+        value = 0
+        for c in piece:
+            value = (value * HASH_BASE + ord(c) + 1) % (1 << 64)
+        return value
+
+    @staticmethod
+    def _slot(hashes: np.ndarray) -> np.ndarray:
+        return (hashes * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - SLOT_BITS)
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """Positions of the pieces with these hashes; the last one, of weight 0, for none."""
+        at = self.slots[self._slot(hashes)]
+        for _ in range(self.most_in_slot - 1):
+            at += (self.hashes[at] != hashes) & (at < len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, at, len(self.hashes) - 1)
+
     def forget(self) -> None:
         self.clear()
         self.nodes = 0
+        self.first = array("i")
         self.share, self.piece, self.before = array("d"), array("i"), array("i")
 
+    def learn(self, words: set[str]) -> None:
+        """Filter words that are not known yet: those of one length together."""
+        by_length: dict[int, list[str]] = {}
+        for word in words:
+            if len(word) <= TOGETHER and self.plain.fullmatch(word):
+                by_length.setdefault(len(word), []).append(word)
+            else:
+                self[word] = self._filter(word)
+        for length, group in by_length.items():
+            self._filter_group(group, length)
+
+    def _filter_group(self, group: list[str], length: int) -> None:
+        """Forward filtering of words of one length, position by position."""
+        n, first = len(group), self.nodes
+        letters = np.array(group).view(np.uint32).reshape(n, length).astype(np.uint64) + np.uint64(1)
+        weight = np.ones((n, length + 1))
+        running = np.zeros((n, length), np.uint64)  # hash of what starts at each position so far
+        for end in range(1, length + 1):
+            low = max(0, end - self.longest)
+            running[:, low:end] = running[:, low:end] * np.uint64(HASH_BASE) + letters[:, end - 1:end]
+            at = self._find(running[:, low:end])
+            ways = self.weights[at] * weight[:, low:end]
+            total = np.cumsum(ways, axis=1)
+            weight[:, end] = total[:, -1]
+            word, start = np.nonzero(ways)
+            share = np.ceil(total[word, start] / total[word, -1] * STEPS) / STEPS
+            edges = np.bincount(word, minlength=n)
+            self.first.frombytes((len(self.share) + np.cumsum(edges) - edges).astype(np.int32).tobytes())
+            self.share.frombytes((first + (end - 1) * n + word + share).tobytes())
+            self.piece.frombytes(self.ids[at[word, start]].tobytes())
+            before = np.where(start + low > 0, first + (start + low - 1) * n + word, -1)
+            self.before.frombytes(before.astype(np.int32).tobytes())
+        self.nodes += n * length
+        self.update(zip(group, range(self.nodes - n, self.nodes)))
+
     def _node(self, edges: list[tuple[float, int, int]]) -> int:
         total, so_far = sum(e[0] for e in edges), 0.0
+        self.first.append(len(self.share))
         for weight, piece, before in edges:
             so_far += weight
-            self.share.append(self.nodes + min(1.0, so_far / total))
+            self.share.append(self.nodes + min(1.0, ceil(so_far / total * STEPS) / STEPS))
             self.piece.append(piece)
             self.before.append(before)
         self.share[-1] = self.nodes + 1.0
         self.nodes += 1
         return self.nodes - 1
 
-    def __missing__(self, word: str) -> int:
+    def _filter(self, word: str) -> int:
+        """Forward filtering of a long word, or one with characters that have no piece."""
         known = self.vocabulary.pieces.get
         weight, node = [1.0], [-1]
         for end in range(1, len(word) + 1):
@@ -122,26 +200,40 @@ class Lattices(dict):
             if weight[end] < TINY:
                 for i in range(max(0, end - self.longest), end + 1):
                     weight[i] *= RAISE
-        self[word] = node[-1]
         return node[-1]
 
 
+_kept: list[Lattices] = []
+
+
+def _lattices(vocabulary: Vocabulary) -> Lattices:
+    """The words filtered so far by this worker process, which runs many tasks."""
+    if not _kept or _kept[0].vocabulary.name != vocabulary.name:
+        _kept[:] = [Lattices(vocabulary)]
+    return _kept[0]
+
+
 def _random(keys: np.ndarray, step: int) -> np.ndarray:
     """Numbers in [0, 1) with 28 bits, a function of key and step."""
     x = keys + np.uint64(step * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return ((x ^ (x >> np.uint64(31))) >> np.uint64(36)) / float(1 << 28)
+    return ((x ^ (x >> np.uint64(31))) >> np.uint64(36)) / float(STEPS)
 
 
 def _draw(lattices: Lattices, last: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pieces of all words in a row, and how many each word has."""
-    share, piece, before = (np.frombuffer(a, a.typecode) for a in (
-        lattices.share, lattices.piece, lattices.before))
+    first, share, piece, before = (np.frombuffer(a, a.typecode) for a in (
+        lattices.first, lattices.share, lattices.piece, lattices.before))
     counts = np.zeros(len(last), dtype=np.int64)
     word, node, drawn = np.arange(len(last)), last, []
     while len(word):
-        edge = np.searchsorted(share, node + _random(keys[word], len(drawn) + 1), side="right")
+        point = node + _random(keys[word], len(drawn) + 1)
+        edge = first[node]
+        behind = np.flatnonzero(share[edge] <= point)
+        while len(behind):
+            edge[behind] += 1
+            behind = behind[share[edge[behind]] <= point[behind]]
         drawn.append((word, piece[edge]))
         counts[word] += 1
         node = before[edge]
@@ -155,36 +247,34 @@ def _draw(lattices: Lattices, last: np.ndarray, keys: np.ndarray) -> tuple[np.nd
 
 def encode(text: Column, key: Column, vocabulary: Vocabulary, seed: int = 0) -> Column:
     """One sampled segmentation of each text as piece ids; ``key`` seeds the row."""
-    kept: list[Lattices] = []
-
     def sample(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        if not kept:
-            kept.append(Lattices(vocabulary))
-        lattices = kept[0]
+        lattices = _lattices(vocabulary)
         pieces, lengths = [np.empty(0, np.int32)], np.zeros(len(texts), dtype=np.int64)
-        last: list[int] = []
+        words: list[str] = []
         rows: list[tuple[int, int]] = []
 
         def flush() -> None:
+            if lattices.nodes > MAX_NODES:
+                lattices.forget()
+            lattices.learn(set(words).difference(lattices))
+            last = np.fromiter(map(lattices.__getitem__, words), np.int64, len(words))
             row, n = np.array(rows, dtype=np.int64).reshape(-1, 2).T
             place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             seeds = keys.to_numpy()[row].view(np.uint64)
-            ids, counts = _draw(lattices, np.array(last, dtype=np.int64),
-                                np.repeat(seeds, n) + place.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
+            ids, counts = _draw(lattices, last, np.repeat(seeds, n)
+                                + place.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
             pieces.append(ids)
             ends = np.append(0, np.cumsum(counts))[np.cumsum(n)]
             lengths[row] = np.diff(ends, prepend=0)
-            last.clear()
+            words.clear()
             rows.clear()
-            if lattices.nodes > MAX_NODES:
-                lattices.forget()
 
         for row, text in enumerate(texts):
             if text.as_py():
-                words = lattices.words.findall(" " + text.as_py())
-                last.extend(map(lattices.__getitem__, words))
-                rows.append((row, len(words)))
-                if len(last) >= DRAWN_WORDS or lattices.nodes > MAX_NODES:
+                own = lattices.words.findall(" " + text.as_py())
+                words += own
+                rows.append((row, len(own)))
+                if len(words) >= DRAWN_WORDS:
                     flush()
         flush()
         offsets = pa.array(np.append(0, np.cumsum(lengths)), pa.int32(),

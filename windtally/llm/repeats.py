@@ -31,12 +31,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIN_BYTES = 100
 GRAM = 32
-PIECE = 1 << 18          # windows hashed at a time
+PIECE = 1 << 16          # windows hashed at a time
+POSITION = np.uint64(2 * PIECE - 1)
 BLOCK_BYTES = 3 << 19    # snippet text per Burrows-Wheeler transform
 SAMPLE_DOCS = 2_000      # documents that show which strings are common
 COMMON_SHARE = 0.01
@@ -57,47 +58,44 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def _smallest(values: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest of each ``reach`` neighbouring values, and whether it is there twice."""
-    block, twice = values, np.zeros(len(values), dtype=bool)
-    n, width, covered = len(values) - reach + 1, 1, 0
-    least, tied = None, None
-    while True:
-        if reach & width:
-            part, part_twice = block[covered:covered + n], twice[covered:covered + n]
-            if least is None:
-                least, tied = part, part_twice
-            else:
-                tied = np.where(least < part, tied, part_twice | (least == part))
-                least = np.minimum(least, part)
-            covered += width
-        if covered == reach:
-            return least, tied
-        left, right = block[:-width], block[width:]
-        twice = np.where(left < right, twice[:-width], twice[width:] | (left == right))
-        block = np.minimum(left, right)
-        width *= 2
-
-
-def window_runs(data: np.ndarray, common: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs (name, first window, windows, times the name occurs: 1, or 2 for more)
-    of a text, in pieces of bounded size."""
-    reach = MIN_BYTES - GRAM + 1
-    for at in range(0, len(data) - MIN_BYTES + 1, PIECE):
-        hashes = _grams(data[at:at + PIECE + MIN_BYTES - 1])
-        is_common = common[(hashes & np.uint64(COMMON_SLOTS - 1)).astype(np.int64)]
-        names, twice = _smallest((hashes >> np.uint64(2)) | (is_common.astype(np.uint64) << np.uint64(62)), reach)
-        starts = np.flatnonzero(np.diff(names, prepend=~names[:1]))
-        sizes = np.diff(starts, append=len(names))
-        several = np.logical_or.reduceat(twice, starts) | (sizes > reach)
-        yield names[starts].astype(np.int64), starts + at, sizes, 1 + several.astype(np.int64)
-
+def _utf8(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' bytes in a row, and where each text starts and ends; null is empty."""
+    _, offsets, data = text.buffers()
+    return (np.frombuffer(data or b"", np.uint8),
+            np.frombuffer(offsets, np.int32)[text.offset:text.offset + len(text) + 1].astype(np.int64))
 
-def _bytes(text: pa.Array) -> Iterator[np.ndarray]:
-    return (np.frombuffer((t.as_py() or "").encode(), np.uint8) for t in text)
 
-
-def _common_strings(docs: DataFrame) -> np.ndarray:
+def window_runs(data: np.ndarray, borders: np.ndarray, common: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of windows with one name: (name, text, start in it, windows, times the
+    name's string occurs in the run: 1, or 2 for more), in pieces of bounded size."""
+    ends = np.maximum(borders[1:] - MIN_BYTES + 1, borders[:-1])
+    edges = np.unique(np.concatenate([borders, ends]))
+    for at in range(int(borders[0]), int(borders[-1]) - MIN_BYTES + 1, PIECE):
+        hashes = _grams(data[at:min(at + PIECE + MIN_BYTES - 1, int(borders[-1]))])
+        is_common = common[(hashes & np.uint64(COMMON_SLOTS - 1)).astype(np.int64)]
+        # The lowest bits hold the position: of equal strings the first one counts,
+        # and it moves on between two equal windows.
+        smallest = (hashes >> np.uint64(1) | is_common.astype(np.uint64) << np.uint64(63)) & ~POSITION
+        smallest |= np.arange(len(hashes), dtype=np.uint64)
+        width, reach = 1, MIN_BYTES - GRAM + 1
+        while width < reach:
+            step = min(width, reach - width)
+            smallest = np.minimum(smallest[:-step], smallest[step:])
+            width += step
+        names = smallest | POSITION
+        inside = edges[np.searchsorted(edges, at):np.searchsorted(edges, at + len(names))] - at
+        starts = np.union1d(np.flatnonzero(names[1:] != names[:-1]) + 1, np.append(0, inside))
+        stops = np.append(starts[1:], len(names))
+        moves = np.append(0, np.cumsum(smallest[1:] != smallest[:-1]))
+        text = np.searchsorted(borders, starts + at, side="right") - 1
+        kept = starts + at < ends[text]
+        starts, stops, text = starts[kept], stops[kept], text[kept]
+        name = (hashes[(smallest[starts] & POSITION).astype(np.int64)] >> np.uint64(1)).astype(np.int64)
+        yield (name, text, starts + at - borders[text], stops - starts,
+               1 + (moves[stops - 1] > moves[starts]).astype(np.int64))
+
+
+def _common_strings(texts: DataFrame) -> np.ndarray:
     """Which hash slots hold strings found in many of ``SAMPLE_DOCS`` documents.
 
     Any sample gives right results; it only decides how work is spread. At
@@ -105,13 +103,14 @@ def _common_strings(docs: DataFrame) -> np.ndarray:
     """
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for data in _bytes(batch.column(0)):
-                if len(data) >= GRAM:
-                    own = np.unique(_grams(data) & np.uint64(COMMON_SLOTS - 1)).astype(np.int64)
+            data, borders = _utf8(batch.column(0))
+            for start, end in zip(borders[:-1], borders[1:]):
+                if end - start >= GRAM:
+                    own = np.unique(_grams(data[start:end]) & np.uint64(COMMON_SLOTS - 1)).astype(np.int64)
                     yield pa.RecordBatch.from_arrays([pa.array(own)], ["slot"])
 
     least = max(10, int(SAMPLE_DOCS * COMMON_SHARE))
-    found = (docs.select("_text").limit(SAMPLE_DOCS).mapInArrow(slots, "slot bigint")
+    found = (texts.limit(SAMPLE_DOCS).mapInArrow(slots, "slot bigint")
              .groupBy("slot").count().where(F.col("count") >= least).select("slot").toPandas())
     common = np.zeros(COMMON_SLOTS, dtype=bool)
     common[found["slot"].to_numpy(dtype=np.int64)] = True
@@ -119,22 +118,18 @@ def _common_strings(docs: DataFrame) -> np.ndarray:
 
 
 def _runs(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """Every run of windows of every text: name, document, place and number of windows."""
+    """Every run of windows of every (document, tag, text): name, document, place,
+    number of windows, and how often its name's string occurs."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = np.unpackbits(common).astype(bool)
         for batch in batches:
             keys, tags = (batch.column(i).to_numpy() for i in (0, 1))
-            found = []
-            for key, tag, data in zip(keys, tags, _bytes(batch.column(2))):
-                for name, start, n, times in window_runs(data, slots):
-                    found.append((name, np.full(len(name), key), start | (tag << START_BITS), n, times))
-            if found:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(c)) for c in zip(*found)],
-                    ["name", "_doc", "place", "n", "times"])
+            for name, text, start, n, times in window_runs(*_utf8(batch.column(2)), slots):
+                columns = name, keys[text], start | tags[text] << START_BITS, n, times
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns],
+                                                 ["name", "_doc", "place", "n", "times"])
 
-    return docs.select("_doc", "_tag", "_text").mapInArrow(
-        scan, "name bigint, _doc bigint, place bigint, n bigint, times bigint")
+    return docs.mapInArrow(scan, "name bigint, _doc bigint, place bigint, n bigint, times bigint")
 
 
 def _later_copies(keys: list[np.ndarray], doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,27 +151,26 @@ def _snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     on without text, spread by document.
     """
     for batch in batches:
-        rows, texts = [], []
-        for key, tag, text, runs in zip(*(c for c in batch.columns)):
-            if not runs.is_valid:
-                continue
-            data = text.as_py().encode()
-            tag = tag.as_py()
-            for run in runs.as_py():
-                start = run["place"] & ((1 << START_BITS) - 1)
-                if run["place"] >> START_BITS == tag:
-                    snippet = data[start:start + run["n"] + MIN_BYTES - 1]
-                    rows.append((run["name"], key.as_py(), run["place"], run["n"],
-                                 xxhash.xxh3_64_intdigest(snippet) >> 1))
-                    texts.append(snippet)
-        if rows:
-            name, doc, place, n, digest = np.array(rows, dtype=np.int64).T
-            _, later = _later_copies([digest, name], doc, place)
-            spread = np.where(later, ~np.abs(doc), name)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in (spread, doc, place, n, digest)]
-                + [pa.array(texts, pa.binary(), mask=later)],
-                ["name", "_doc", "place", "n", "digest", "snippet"])
+        data, borders = _utf8(batch.column(2))
+        runs = batch.column(3)
+        name, place, n = (c.to_numpy() for c in runs.flatten().flatten())
+        text = np.repeat(np.arange(batch.num_rows), np.diff(runs.offsets.to_numpy()))
+        mine = place >> START_BITS == batch.column(1).to_numpy()[text]
+        name, place, n, text = name[mine], place[mine], n[mine], text[mine]
+        if not len(name):
+            continue
+        starts = borders[text] + (place & ((1 << START_BITS) - 1))
+        stops = starts + n + MIN_BYTES - 1
+        view = memoryview(data)
+        texts = [view[a:b] for a, b in zip(starts.tolist(), stops.tolist())]
+        digest = np.fromiter((xxhash.xxh3_64_intdigest(t) >> 1 for t in texts), np.int64, len(texts))
+        doc = batch.column(0).to_numpy()[text]
+        _, later = _later_copies([digest, name], doc, place)
+        spread = np.where(later, ~np.abs(doc), name)
+        snippets = pa.array([None if x else t.tobytes() for t, x in zip(texts, later.tolist())], pa.binary())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c) for c in (spread, doc, place, n, digest)] + [snippets],
+            ["name", "_doc", "place", "n", "digest", "snippet"])
 
 
 def _sorted_positions(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -317,34 +311,42 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut(text: pa.Array, tag: pa.Array, spans: pa.Array) -> pa.Array:
     """Each text's bytes outside its repeated windows, with what was removed."""
+    data, borders = _utf8(text)
     out = []
-    for data, own, runs in zip(_bytes(text), tag, spans):
-        edges = np.zeros(len(data) + 1, dtype=np.int32)
+    for start, end, own, runs in zip(borders[:-1], borders[1:], tag, spans):
+        mine = data[start:end]
+        edges = np.zeros(len(mine) + 1, dtype=np.int32)
         if runs.is_valid:
-            place = runs.values.field("place").to_numpy()
-            mine = place >> START_BITS == own.as_py()
-            start = place[mine] & ((1 << START_BITS) - 1)
-            np.add.at(edges, start, 1)
-            np.add.at(edges, start + runs.values.field("n").to_numpy()[mine] + MIN_BYTES - 1, -1)
+            place, n = (runs.values.field(c).to_numpy() for c in ("place", "n"))
+            right = place >> START_BITS == own.as_py()
+            first = place[right] & ((1 << START_BITS) - 1)
+            np.add.at(edges, first, 1)
+            np.add.at(edges, first + n[right] + MIN_BYTES - 1, -1)
         removed = np.cumsum(edges)[:-1] > 0
-        out.append({"kept": data[~removed].tobytes(), "n_removed": int(removed.sum()),
+        out.append({"kept": mine[~removed].tobytes(), "n_removed": int(removed.sum()),
                     "n_spans": int(np.count_nonzero(np.diff(removed.astype(np.int8), prepend=0) == 1))})
     return pa.array(out, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
 
+def _readable(kept: pa.Array) -> pa.Array:
+    """Bytes as text, without characters that a cut has split."""
+    return pa.array([k.as_py() and k.as_py().decode(errors="ignore") for k in kept], pa.string())
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Add ``repeats``: ``kept`` (the remaining bytes), ``n_removed`` bytes and
     ``n_spans``, the number of maximal removed runs. ``key`` is an integer column."""
     keyed = docs.withColumns({
         "_doc": F.coalesce(F.col(key).cast("bigint"), F.lit(FIRST_KEY)),
-        "_text": F.coalesce(text, F.lit("")),
-    }).withColumn("_tag", F.xxhash64("_text").bitwiseAND(F.lit((1 << 23) - 1)))
-    common = _common_strings(keyed)
-    runs = _runs(keyed, common)
+        "_tag": F.xxhash64(F.coalesce(text, F.lit(""))).bitwiseAND(F.lit((1 << 23) - 1))})
+    runs = _runs(keyed.select("_doc", "_tag", text), _common_strings(docs.select(text)))
     several = runs.groupBy("name").agg(F.sum("times").alias("_all")).where("_all > 1").select("name")
     by_doc = (runs.join(several, "name").groupBy("_doc")
               .agg(F.collect_list(F.struct("name", "place", "n")).alias("_runs")))
-    snippets = (keyed.join(by_doc, "_doc", "left").select("_doc", "_tag", "_text", "_runs")
+    # All columns pass here, although four are used: both joins with the
+    # documents then share one shuffle of them.
+    others = [c for c in docs.columns if c != text]
+    snippets = (keyed.join(by_doc, "_doc", "left").select("_doc", "_tag", text, "_runs", *others)
                 .mapInArrow(_snippets, "name bigint, _doc bigint, place bigint, n bigint, "
                                        "digest bigint, snippet binary"))
     repeats = (snippets.repartition("name").sortWithinPartitions("name")
@@ -352,16 +354,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     spans = repeats.groupBy("_doc").agg(F.collect_list(F.struct("place", "n")).alias("_spans"))
     cut = F.arrow_udf(_cut, "kept binary, n_removed bigint, n_spans bigint")
     return (keyed.join(spans, "_doc", "left")
-            .withColumn("repeats", cut("_text", "_tag", "_spans"))
-            .drop("_doc", "_tag", "_text", "_spans"))
+            .withColumn("repeats", cut(text, "_tag", "_spans"))
+            .drop("_doc", "_tag", "_spans"))
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with repeated passages cut from their texts, all other columns
     unchanged. A character that a cut would split goes as a whole; a null text stays null."""
-    def whole(kept: Column) -> Column:
-        return F.decode(kept, F.lit("UTF-8"))
-
+    readable = F.arrow_udf(_readable, "string")
     cleaned = remove_repeats(docs, key, text)
     return cleaned.withColumn(text, F.when(F.col(text).isNotNull(), F.when(
-        F.col("repeats.n_removed") > 0, whole(F.col("repeats.kept"))).otherwise(F.col(text)))).drop("repeats")
+        F.col("repeats.n_removed") > 0, readable("repeats.kept")).otherwise(F.col(text)))).drop("repeats")

@@ -26,6 +26,7 @@ from windtally.session import stage
 RANGES_PER_SHARD = 16
 SAMPLES_PER_RANGE = 24
 OVERFULL = 3
+SPLIT_INTO = 6
 SPLIT_SHARE = 0.005
 
 Splitter = tuple[int, int]
@@ -43,16 +44,9 @@ def _range_number(splitters: list[Splitter]) -> Column:
         F.get(borders, at + jump - 1) <= place, at + jump).otherwise(at))
 
 
-def _sample(rows: DataFrame, size: int, seed: int) -> dict[int, list[Splitter]]:
-    """Key places of ``size`` records of every range, each drawn in proportion to its size."""
-    draw = -F.ln(1 - unit_interval(seed, F.col("_group"), F.col("_row"))) / F.greatest("_size", F.lit(1))
-    first = Window.partitionBy("_range").orderBy("_draw", "_row")
-    drawn = (rows.select("_range", "_group", "_row", draw.alias("_draw"))
-             .withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= size).collect())
-    places: dict[int, list[Splitter]] = {}
-    for r in sorted(drawn, key=lambda r: (r["_group"], r["_row"])):
-        places.setdefault(r["_range"], []).append((r["_group"], r["_row"]))
-    return places
+def _draw(seed: int) -> Column:
+    """The smallest of these numbers belong to records drawn in proportion to their size."""
+    return -F.ln(1 - unit_interval(seed, F.col("_group"), F.col("_row"))) / F.greatest("_size", F.lit(1))
 
 
 def _splitters(rows: DataFrame, ranges: int) -> list[Splitter]:
@@ -60,8 +54,8 @@ def _splitters(rows: DataFrame, ranges: int) -> list[Splitter]:
 
     A range is overfull by what it holds beside its largest record.
     """
-    drawn = _sample(rows.withColumn("_range", F.lit(0)), ranges * SAMPLES_PER_RANGE, seed=0).get(0, [])
-    chosen = drawn[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
+    drawn = rows.select("_group", "_row", _draw(0).alias("_draw")).orderBy("_draw").limit(ranges * SAMPLES_PER_RANGE)
+    chosen = sorted((r["_group"], r["_row"]) for r in drawn.collect())[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
     seed = 0
     while True:
         seed += 1
@@ -70,11 +64,11 @@ def _splitters(rows: DataFrame, ranges: int) -> list[Splitter]:
             F.sum("_size").alias("size"), (F.sum("_size") - F.max("_size")).alias("spare")).collect()
         total = sum(r["size"] for r in filled)
         over = [r["_range"] for r in filled if r["spare"] * ranges > OVERFULL * total]
-        parts = _sample(ranged.where(F.col("_range").isin(over)), SAMPLES_PER_RANGE, seed) if over else {}
-        more = {p[i] for p in parts.values() for i in range(0, len(p), 4)} - set(chosen)
-        if not more:
+        if not over:
             return chosen
-        chosen = sorted({*chosen, *more})
+        nth = F.row_number().over(Window.partitionBy("_range").orderBy(_draw(seed), "_row"))
+        more = ranged.where(F.col("_range").isin(over)).withColumn("_nth", nth).where(F.col("_nth") <= SPLIT_INTO)
+        chosen = sorted({*chosen, *((r["_group"], r["_row"]) for r in more.select("_group", "_row").collect())})
 
 
 def assign_shards(records: DataFrame, shards: int, size: Column, group: Column) -> DataFrame:
