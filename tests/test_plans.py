@@ -59,9 +59,7 @@ def test_dedup_combines_map_side_at_volume(spark):
     import fixtures as FX
     from windtally.operators import requests
 
-    # Enough input partitions that the scan is not spread, as at volume.
-    batches = FX.sequence_df(spark).repartition(8)
-    plan = _plan(requests.path_hits(batches))
+    plan = _plan(requests.path_hits(FX.sequence_df(spark)))
     ops = [line.split("(")[0].strip(" +-:") for line in plan.splitlines()
            if line.startswith(("+-", ":", " ")) and "(" in line]
     assert "SortAggregate" not in plan
@@ -70,6 +68,23 @@ def test_dedup_combines_map_side_at_volume(spark):
     assert len(hashes) >= 2 and any(hashes[0] < e < hashes[-1] for e in exchanges), ops
 
 
+def test_counts_shuffle_only_what_they_need(spark, small):
+    plan = _plan(access_logs.hit_counts_per_minute(spark, small))
+    keys = next(line for line in plan.splitlines() if line.startswith("Keys [7]"))
+    for column in ("shard_id", "cursor", "group_idx", "log_idx", "window_start", "path", "key_value"):
+        assert column in keys
+
+
+def test_building_a_query_runs_no_job(spark, small):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("building", "plans only")
+    for query in (access_logs.access_log_hits, consumers.log_replay_from_time,
+                  consumers.tracked_path_hits, traffic.path_traffic_per_minute):
+        query(spark, small)
+    assert not tracker.getJobIdsForGroup("building")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_hot_copies_count_once(spark):
     import fixtures as FX
     from windtally.operators import counting, requests

@@ -204,19 +204,67 @@ def test_stream_replay_from_rewound_positions(spark, small, scratch):
     assert spark_rows(got) == spark_rows(want)
 
 
-def test_changelog_compaction(spark, scratch):
+def _folders(target):
+    return [f for f in os.listdir(target) if f.startswith("epoch=")]
+
+
+def test_change_log_stays_small_and_replays_overwrite(spark, scratch, monkeypatch):
     from windtally.sinks import changelog
 
-    # Made-up upserts: key 1 changes twice, key 2 once, key 3 is a null key.
-    rows = [(0, 1, "a"), (0, 2, "b"), (1, 1, "c"), (2, None, "d"), (3, 1, "e")]
-    for epoch in sorted({r[0] for r in rows}):
-        batch = spark.createDataFrame([r[1:] for r in rows if r[0] == epoch], "k int, v string")
-        changelog.write_changes(batch, f"{scratch}/log", epoch)
-    latest = {r["k"]: r["v"] for r in changelog.read_latest(spark, f"{scratch}/log", ["k"]).collect()}
-    assert latest == {1: "e", 2: "b", None: "d"}
-    changelog.compact(spark, f"{scratch}/log", ["k"], f"{scratch}/base")
-    base = {r["k"]: r["v"] for r in changelog.read_latest(spark, f"{scratch}/base", ["k"]).collect()}
-    assert base == latest
+    monkeypatch.setattr(changelog, "FOLD_AFTER", 4)
+    # Made-up upserts: key 1 changes in every micro-batch, each also adds a key, one is null.
+    first = changelog.ChangeWriter(f"{scratch}/log", f"{scratch}/ck", ["k"])
+    for epoch in [*range(15), 14]:
+        rows = [(1, f"v{epoch}"), (100 + epoch if epoch else None, "once")]
+        first(spark.createDataFrame(rows, "k int, v string"), epoch)
+        assert len(_folders(f"{scratch}/log")) <= 5
+    expected = {1: "v14", None: "once", **{100 + e: "once" for e in range(1, 15)}}
+
+    def held():
+        return {r["k"]: r["v"] for r in changelog.read_latest(spark, f"{scratch}/log", ["k"]).collect()}
+
+    assert held() == expected
+    # A job with a new checkpoint starts again at micro-batch 0.
+    changelog.ChangeWriter(f"{scratch}/log", f"{scratch}/ck2", ["k"])(
+        spark.createDataFrame([(1, "replayed")], "k int, v string"), 0)
+    assert held() == {**expected, 1: "replayed"}
+    # A restarted job goes on with the run of its checkpoint.
+    changelog.ChangeWriter(f"{scratch}/log", f"{scratch}/ck2", ["k"])(
+        spark.createDataFrame([(1, "resumed")], "k int, v string"), 1)
+    assert held() == {**expected, 1: "resumed"}
+
+
+def test_unreadable_state_is_an_error(spark, scratch):
+    import pytest
+    from pyspark.errors import PySparkException
+    from windtally.session import read_or_empty
+
+    assert read_or_empty(spark, f"{scratch}/none", "a int").count() == 0
+    os.makedirs(f"{scratch}/bad")
+    with open(f"{scratch}/bad/part-0.parquet", "w") as fh:
+        fh.write("not a table")
+    with pytest.raises(PySparkException):
+        read_or_empty(spark, f"{scratch}/bad", "a int").count()
+
+
+def test_slow_shard_loses_no_hits(spark, scratch):
+    landing = f"{scratch}/landing"
+    ahead = [FX.batch(0, i, 60 * i, FX._group(FX._log(60 * i, FX.P + "?id=1"))) for i in range(10)]
+    behind = [FX.batch(1, i, 600, FX._group(FX._log(60 * i, FX.P + "?id=2"))) for i in range(4)]
+    policy = spark.conf.get("spark.sql.streaming.multipleWatermarkPolicy")
+    for i, rows in enumerate([ahead[:2] + behind[:1], ahead[2:], behind[1:]]):
+        _land(FX.sequence_df(spark, rows), landing, f"part-{i}")
+    sent = []
+    jobs.run_access_log_hits_stream(spark, f"{landing}/*", f"{scratch}/ck", f"{scratch}/index",
+                                    max_files_per_trigger=1,
+                                    deliver=lambda docs: sent.extend(r.doc_id for r in docs.collect()))
+    got = {(int(r["window_start"].timestamp()) - FX.T0, r["key_value"]): r["hits"]
+           for r in jobs.read_index(spark, f"{scratch}/index").collect()}
+    # The slow shard has reached 180 s, so windows up to there are complete.
+    assert got == {(60 * i, key): 1 for i in range(3) for key in (1, 2)}
+    assert len(sent) == len(got)
+    assert spark.conf.get("spark.sql.streaming.multipleWatermarkPolicy") == policy
+    assert not [f for f in os.listdir(f"{scratch}/ck/windows") if f.startswith("work-")]
 
 
 def test_per_shard_lateness_stream_matches_table_rule(spark, small, scratch):

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 import warnings
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC so that windows are epoch-aligned, AQE so
@@ -46,21 +47,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Streaming checkpoints, upserted targets and lineage cuts all live there.
-    When the setting is absent (a laptop or a unit test) a private folder is
-    created and registered as the checkpoint folder, with a warning: such a
-    folder is local to one machine and is not suitable for a cluster.
+    When the setting is absent on a single machine (a laptop or a unit test) a
+    private folder is created and registered as the checkpoint folder, with a
+    warning; on a cluster that is an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     local = tempfile.mkdtemp(prefix="windtally-")
-    warnings.warn(
-        "spark.checkpoint.dir is not set; using the machine-local folder "
-        f"{local}. Set spark.checkpoint.dir to a shared folder on a cluster.",
-        stacklevel=2,
-    )
+    warnings.warn(f"spark.checkpoint.dir is not set; using {local}", stacklevel=2)
     spark.sparkContext.setCheckpointDir(local)
     return local
 
@@ -81,3 +80,22 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     target = fresh_dir(df.sparkSession, purpose)
     df.write.parquet(target)
     return df.sparkSession.read.parquet(target)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table, or no rows if nothing has been written to ``path`` yet.
+
+    Any other failure to read it is an error: state must not be taken for empty.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written in this run and no longer needs."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

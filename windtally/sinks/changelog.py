@@ -1,22 +1,33 @@
 """A key-upserted table kept as one folder of changed rows per micro-batch.
 
-Without a transactional table format, an upsert target is stored as an
-append-only change log: micro-batch ``N`` writes the rows it changed to
-``<target>/epoch=N`` (overwriting that folder, so a retried batch replaces its
-own output and nothing is applied twice). Reading takes, per key, the row of
-the highest epoch. Each micro-batch writes only what changed, however large
-the table grows; :func:`compact` folds the log into a single base when the
-number of epochs grows.
+Without a transactional table format, an upsert target is stored as a change
+log: every micro-batch writes the rows it changed to ``<target>/epoch=N``
+(overwriting that folder, so a retried batch replaces its own output and
+nothing is applied twice). Reading takes, per key, the row of the highest
+epoch. Each micro-batch writes only what changed, however large the table
+grows.
+
+Spark numbers the micro-batches of every checkpoint from 0. A job with a new
+checkpoint, such as a replay, therefore gets a run number of its own, kept
+with the checkpoint, and its epochs come after those of all earlier runs: it
+overwrites the rows it recounts and leaves the others alone.
+
+:class:`ChangeWriter` also folds the epochs it has written into one now and
+then, so a long-running job keeps a bounded number of folders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windtally.session import discard, read_or_empty
+
 EPOCH = "epoch"
+RUN_STEP = 1 << 40  # epochs of one run; even numbers are micro-batches, odd ones folded
+FOLD_AFTER = 64
 
 
 def write_changes(changes: DataFrame, target: str, epoch_id: int) -> None:
@@ -24,32 +35,76 @@ def write_changes(changes: DataFrame, target: str, epoch_id: int) -> None:
     changes.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{EPOCH}={int(epoch_id)}")
 
 
-def upsert_writer(target: str, prepare=None):
-    """A ``foreachBatch`` function writing each micro-batch's rows as changes.
-
-    ``prepare`` optionally maps the micro-batch DataFrame first (for example
-    to render documents).
-    """
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        rows = prepare(batch) if prepare is not None else batch
-        write_changes(rows, target, epoch_id)
-    return write
-
-
-def read_latest(spark: SparkSession, target: str, key: Sequence[str],
+def readlatest(spark: SparkSession, target: str, key: Sequence[str],
                 schema: str | None = None) -> DataFrame:
     """The current table: per key, the row written by the latest epoch."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    log = reader.parquet(target)
+    return latest(reader.parquet(target), key)
+
+
+def latest(log: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key, the values of the latest epoch in a change log."""
     values = [c for c in log.columns if c not in (*key, EPOCH)]
     if not values:
         return log.select(*key).distinct()
-    latest = F.max_by(F.struct(*values), F.col(EPOCH)).alias("v")
-    return log.groupBy(*key).agg(latest).select(*key, *[F.col("v")[c].alias(c) for c in values])
+    newest = F.max_by(F.struct(*values), F.col(EPOCH)).alias("v")
+    return log.groupBy(*key).agg(newest).where("v is not null").select(*key, *[F.col("v")[c].alias(c) for c in values])
+
+
+def run_number(spark: SparkSession, target: str, checkpoint: str) -> int:
+    """The run of a job: that of its checkpoint, or one after all runs in ``target``."""
+    note = f"{checkpoint.rstrip('/')}/changelog-run"
+    known = read_or_empty(spark, note, "run bigint").first()
+    if known:
+        return known["run"]
+    last = read_or_empty(spark, target, f"{EPOCH} bigint").agg(F.max(EPOCH)).first()[0]
+    run = 0 if last is None else last // RUN_STEP + 1
+    spark.range(1).select(F.lit(run).cast("bigint").alias("run")).write.mode("overwrite").parquet(note)
+    return run
+
+
+class ChangeWriter:
+    """A ``foreachBatch`` function that writes each micro-batch's rows as changes.
+
+    ``prepare`` maps the micro-batch first (for example to render documents);
+    ``deliver`` receives the written rows, to send them on. A retried
+    micro-batch is delivered again, so the receiver should overwrite by key.
+    Without a ``checkpoint`` the target is state of one run.
+    """
+
+    def __init__(self, target: str, checkpoint: str | None, key: Sequence[str],
+                 prepare: Callable[[DataFrame], DataFrame] | None = None,
+                 deliver: Callable[[DataFrame], None] | None = None):
+        self.target, self.checkpoint, self.key = target.rstrip("/"), checkpoint, key
+        self.prepare, self.deliver = prepare, deliver
+        self.first = 0 if checkpoint is None else None
+        self.written: list[int] = []  # complete epochs of this process
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        if self.first is None:
+            self.first = RUN_STEP * run_number(spark, self.target, self.checkpoint)
+        epoch = self.first + 2 * epoch_id
+        if len(self.written) >= FOLD_AFTER:
+            self._fold(spark)
+        write_changes(self.prepare(batch) if self.prepare else batch, self.target, epoch)
+        if self.deliver is not None:
+            self.deliver(spark.read.parquet(f"{self.target}/{EPOCH}={epoch}"))
+        if epoch not in self.written:
+            self.written.append(epoch)
 
+    def _fold(self, spark: SparkSession) -> None:
+        """Replace the epochs written so far by one that holds their latest rows.
 
-def compact(spark: SparkSession, target: str, key: Sequence[str], out: str) -> None:
-    """Write the current table of ``target`` as a single base epoch at ``out``."""
-    write_changes(read_latest(spark, target, key), out, 0)
+        Spark has committed them once it starts the next micro-batch, so none
+        is written again. If the job stops in between, both are there and agree.
+        """
+        folders = [f"{self.target}/{EPOCH}={e}" for e in self.written]
+        log = spark.read.option("basePath", self.target).parquet(*folders)
+        folded = max(self.written) | 1
+        write_changes(latest(log, self.key), self.target, folded)
+        for folder in folders:
+            discard(spark, folder)
+        self.written = [folded]

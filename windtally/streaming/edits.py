@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windtally.functions.formats import edit_message
@@ -33,18 +33,26 @@ def edit_total_changes(edits: DataFrame, time_column: str = "arrival_time",
         "user", "byte_total", edit_message(F.col("user"), F.col("byte_total")).alias("value"))
 
 
+def clock_ticks(spark: SparkSession) -> DataFrame:
+    """One row a second without any edit, so that the clock goes on on a silent feed."""
+    return spark.readStream.format("rate").option("rowsPerSecond", 1).load().select(
+        F.lit(None).cast("string").alias("user"), F.lit(0).alias("byte_diff"), F.lit(0).alias("edits"))
+
+
 def live_edit_volume(edits: DataFrame, window: str = "5 seconds") -> DataFrame:
     """Net bytes per user per window of the clock at arrival (append mode).
 
-    Each edit is stamped with the processing time of its micro-batch; a
-    window is emitted once the stamp of a later micro-batch passes its end, so
-    on an idle stream the last window waits for the next edit.
+    Each distinct edit is stamped with the processing time of its micro-batch.
+    A window is emitted once a later micro-batch's clock passes its end; ticks
+    see to it that there is one even if no edit follows.
     """
-    stamped = edits.select("user", "byte_diff",
-                           F.current_timestamp().alias("arrival_clock")).withWatermark(
-        "arrival_clock", "0 seconds")
+    arrived = distinct_edit_stream(edits.select("edit_id", "user", "byte_diff")).select(
+        "user", "byte_diff", F.lit(1).alias("edits"))
+    stamped = arrived.union(clock_ticks(edits.sparkSession)).withColumn(
+        "arrival_clock", F.current_timestamp()).withWatermark("arrival_clock", "0 seconds")
     totals = stamped.groupBy(F.window("arrival_clock", window), "user").agg(
-        F.sum(F.col("byte_diff").cast("bigint")).alias("byte_total"))
+        F.sum(F.col("byte_diff").cast("bigint")).alias("byte_total"),
+        F.sum("edits").alias("edits")).where(F.col("edits") > 0)
     return totals.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        "user", "byte_total", edit_message(F.col("user"), F.col("byte_total")).alias("value"))
+        "user", "byte_total", edit_message(F.col("user"), F.col("byte_total")).alias("value"), "edits")
