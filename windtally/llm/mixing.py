@@ -23,7 +23,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windtally.llm.text import unit_interval, utf8_bytes
+from windtally.llm.text import bind, unit_interval, utf8_bytes
 from windtally.session import stage
 
 SWEEPS_PER_ROUND = 4
@@ -31,20 +31,24 @@ MAX_ROUNDS = 10
 BYTES_PER_TOKEN = 4
 SCALES = 64
 
-# Topics by words that give them away, tried in this order; case is ignored.
+# Topics by strings that give them away, in lower case and tried in this order.
 TOPIC_WORDS = {
-    "legal": r"licen[cs]e|copyright|warrant(y|ies)|all rights reserved",
-    "contact": r"[\w.+-]+@[\w-]+\.\w+|\+?\d[\d ()-]{7,}\d",
-    "technical": r"https?://|[{};]\s*\n|</\w+>|\w+_\w+\s*=",
+    "legal": ("license", "licence", "copyright", "all rights reserved", "warranty"),
+    "web": ("http://", "https://", "www."),
+    "contact": ("@", "phone", "telephone"),
 }
 
 
-def topic(text: Column, topic_words: Mapping[str, str] = TOPIC_WORDS) -> Column:
-    """The first topic whose words occur in the text, else ``general``."""
-    found = F.when(text.isNull(), F.lit("general"))
-    for name, pattern in topic_words.items():
-        found = found.when(text.rlike(f"(?i){pattern}"), F.lit(name))
-    return found.otherwise(F.lit("general"))
+def topic(text: Column, topic_words: Mapping[str, Sequence[str]] = TOPIC_WORDS) -> Column:
+    """The first topic one of whose strings occurs in the text, else ``general``."""
+    def first(lowered: Column) -> Column:
+        found = F.when(lowered.isNull(), F.lit("general"))
+        for name, strings in topic_words.items():
+            for string in strings:
+                found = found.when(lowered.contains(string), F.lit(name))
+        return found.otherwise(F.lit("general"))
+
+    return bind(F.lower(text), first)
 
 
 def corpus_dimensions() -> dict[str, Column]:
