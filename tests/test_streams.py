@@ -236,14 +236,13 @@ def test_change_log_stays_small_and_replays_overwrite(spark, scratch, monkeypatc
 
 def test_unreadable_state_is_an_error(spark, scratch):
     import pytest
-    from pyspark.errors import PySparkException
     from windtally.session import read_or_empty
 
     assert read_or_empty(spark, f"{scratch}/none", "a int").count() == 0
     os.makedirs(f"{scratch}/bad")
     with open(f"{scratch}/bad/part-0.parquet", "w") as fh:
         fh.write("not a table")
-    with pytest.raises(PySparkException):
+    with pytest.raises(Exception, match="is not a Parquet file"):
         read_or_empty(spark, f"{scratch}/bad", "a int").count()
 
 

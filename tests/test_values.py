@@ -70,3 +70,26 @@ def test_running_totals_over_blocks(spark):
     for r in found:
         earlier = [v for k, at, v in rows if k == r.k and at < r.at and v is not None]
         assert (r.total, r.top) == ((sum(earlier), max(earlier)) if earlier else (None, None))
+
+
+def test_visits_end_after_idle_time(spark, monkeypatch):
+    """Two clients; one request comes exactly the gap later, one a second more."""
+    made = [("a", 0, "/in"), ("a", 10, "/x"), ("a", 10, "/y"), ("b", 5, "/b"), ("a", 40, "/out"), ("a", 71, "/again")]
+    sent = [FX._log(at, path) for _, at, path in made]
+    for log, (client, _, _) in zip(sent, made):
+        log["contents"]["remote_addr"] = client
+    monkeypatch.setattr(traffic, "log_batches", lambda *_: FX.sequence_df(spark, [FX.batch(0, 0, 1, FX._group(*sent))]))
+    found = traffic.client_sessions(spark, "", gap=30).collect()
+    start = {(r.remote_addr, int(r.session_start.timestamp()) - FX.T0, int(r.session_end.timestamp()) - FX.T0,
+              r.requests, r.entry_path, r.exit_path) for r in found}
+    assert start == {("a", 0, 40, 4, "/in", "/out"), ("a", 71, 71, 1, "/again", "/again"), ("b", 5, 5, 1, "/b", "/b")}
+
+
+def test_corrections_complete_the_index(spark, small):
+    from windtally.plans import access_logs, lateness
+
+    fixes = lateness.late_hit_corrections(spark, small).collect()
+    live = {r.doc_id: r.hits for r in lateness.access_log_hits_drop_late(spark, small).collect()}
+    assert sum(r.hits - (r.live_hits or 0) for r in fixes) == lateness.late_hits(spark, small).count()
+    assert {**live, **{r.doc_id: r.hits for r in fixes}} == {
+        r.doc_id: r.hits for r in access_logs.access_log_hits(spark, small).collect()}

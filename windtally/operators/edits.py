@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from windtally.functions.formats import edit_message
 from windtally.functions.timing import HOUR_MS, plus_ms, ts_floor
+from windtally.operators.scans import previous_value
 
 EDIT_WINDOW_MS = 5_000
 
@@ -184,3 +185,17 @@ def user_case_collisions(edits: DataFrame) -> DataFrame:
     spellings = F.count(F.lit(1)).over(Window.partitionBy("user_lower"))
     return (per_name.withColumn("spellings", spellings).where(F.col("spellings") >= 2)
             .select("user_lower", "user", "edits"))
+
+
+def page_reverts(edits: DataFrame) -> DataFrame:
+    """Edits by which one user exactly cancels another's edit just before on a page.
+
+    ``edits`` is read several times: pass staged rows.
+    """
+    timed = edits.withColumns({
+        "_at": F.unix_micros("event_time"), "_own": F.struct("edit_id", "user", "byte_diff")})
+    before = previous_value(timed, ["channel", "title"], "_at", "edit_id", "_own", "before")
+    cancels = F.col("byte_diff").cast("bigint") + F.col("before.byte_diff") == 0
+    return (before.where((F.col("byte_diff") != 0) & cancels & ~F.col("user").eqNullSafe(F.col("before.user")))
+            .select("edit_id", F.col("before.edit_id").alias("reverted_edit_id"), "channel", "title", "user",
+                    F.col("before.user").alias("reverted_user"), "event_time", "byte_diff"))

@@ -8,7 +8,7 @@ a DataFrame; nothing is collected to the driver. The flagship,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windtally.operators import counting, logs, requests
@@ -55,6 +55,20 @@ def hits_hourly_rollup(spark: SparkSession, tables_dir: str, path: str = DEFAULT
     return counting.hourly_rollup(hit_counts_per_minute(spark, tables_dir, path, key))
 
 
+def hits_against_last_hour(spark: SparkSession, tables_dir: str, path: str = DEFAULT_PATH,
+                           key: str = DEFAULT_KEY) -> DataFrame:
+    """Each key's hits per minute against its hits in the 60 minutes before."""
+    hits = requests.path_hits(_batches(spark, tables_dir), path, key,
+                              columns=["window_start", "key_value"])
+    minutes = hits.groupBy("window_start", "key_value").agg(F.count(F.lit(1)).alias("hits"))
+    # One row per minute with hits, so the window of a hot key stays small.
+    hour_before = (Window.partitionBy("key_value").orderBy(F.unix_seconds("window_start"))
+                   .rangeBetween(-3600, -1))
+    prior = F.coalesce(F.sum("hits").over(hour_before), F.lit(0)).alias("prior_hour_hits")
+    return minutes.select("window_start", "key_value", "hits", prior).withColumn(
+        "ratio", F.try_divide(F.col("hits") * 60, F.col("prior_hour_hits")))
+
+
 def batch_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetched batches landed once per ``(shard_id, cursor)``."""
     return logs.dedup_batches(_batches(spark, tables_dir))

@@ -176,3 +176,14 @@ HITS_HOURLY_ROLLUP = PREFIX + """
 SELECT date_trunc('hour', window_start) AS hour_start, path, key_value, count(*) AS hits
 FROM hits GROUP BY ALL
 """
+
+HITS_AGAINST_LAST_HOUR = PREFIX + """,
+m AS (SELECT window_start, key_value, count(*) AS hits FROM hits GROUP BY ALL),
+p AS (
+  SELECT *, CAST(coalesce((SELECT sum(o.hits) FROM m o
+    WHERE o.key_value = m.key_value AND o.window_start < m.window_start
+      AND o.window_start >= m.window_start - INTERVAL 60 MINUTE), 0) AS BIGINT) AS prior_hour_hits
+  FROM m
+)
+SELECT *, CASE WHEN prior_hour_hits > 0 THEN hits * 60 / prior_hour_hits END AS ratio FROM p
+"""

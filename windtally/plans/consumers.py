@@ -81,6 +81,50 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
                     (F.col("newest_ts") - F.col("saved_ts")).alias("lag_ms")))
 
 
+def consumer_lag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each group was behind on each shard after every commit.
+
+    Three ordered scans: the newest cursor received by the commit's time, and
+    the running totals up to that cursor and before the committed one.
+    """
+    batches, _, commits = _tables(spark, tables_dir)
+    commits = commits.distinct()
+    stats = stage(logs.batch_log_stats(batches).select(
+        "shard_id", "cursor", "source_ts_ms", "log_count"), "batch-stats")
+    # Batches received at the instant of a commit count, so commits come just after it.
+    received = stats.select("shard_id", (F.col("source_ts_ms") * 2000).alias("at"), F.col("cursor").alias("received"),
+                            F.lit(None).cast("bigint").alias("commit_id"))
+    asked = commits.select("shard_id", (F.unix_micros("committed_at") * 2 + 1).alias("at"),
+                           F.lit(None).cast("bigint"), "commit_id")
+    newest = totals_before(stage(received.union(asked), "receipts"), ["shard_id"], "at",
+                           maxima={"newest_cursor": "received"}).where("commit_id is not null")
+    known = stage(commits.join(newest.select("commit_id", "newest_cursor"), "commit_id"), "commits")
+
+    one, none, no_id = F.lit(1).cast("bigint"), F.lit(0).cast("bigint"), F.lit(None).cast("bigint")
+    steps = stats.select("shard_id", "cursor", one.alias("batches"), F.col("log_count").alias("logs"),
+                         no_id.alias("commit_id"), F.lit(False).alias("upto"))
+    for upto, at in ((False, F.col("cursor")), (True, F.col("newest_cursor") + 1)):
+        steps = steps.union(known.select("shard_id", at, none, none, "commit_id", F.lit(upto)))
+    totals = totals_before(stage(steps.where("cursor is not null"), "positions"), ["shard_id"], "cursor",
+                           {"batches_before": "batches", "logs_before": "logs"}).where("commit_id is not null")
+
+    def between(total: str) -> Column:
+        signed = F.when(F.col("upto"), F.col(total)).otherwise(-F.col(total))
+        return F.greatest(F.coalesce(F.sum(signed), none), none)
+
+    spans = totals.groupBy("commit_id").agg(between("batches_before").alias("batches"),
+                                            between("logs_before").alias("logs"))
+    times = stats.select("shard_id", "cursor", "source_ts_ms")
+    ahead = F.col("newest_cursor") >= F.col("cursor")
+    return (known.join(spans, "commit_id", "left")
+            .join(times.withColumnRenamed("source_ts_ms", "then"), ["shard_id", "cursor"], "left")
+            .join(times.select("shard_id", F.col("cursor").alias("newest_cursor"), F.col("source_ts_ms").alias("now")),
+                  ["shard_id", "newest_cursor"], "left")
+            .select("commit_id", "consumer_group", "shard_id", "cursor", "committed_at", "newest_cursor",
+                    *[F.when(ahead, F.coalesce(t, none)).otherwise(none).alias(f"{t}_behind") for t in ("batches", "logs")],
+                    F.when(ahead, F.col("now") - F.col("then")).alias("lag_ms")))
+
+
 def shard_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every shard seen in the catalog, the batches or the commits, with its range."""
     batches, shard_catalog, commits = _tables(spark, tables_dir)

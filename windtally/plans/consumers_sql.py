@@ -121,3 +121,30 @@ FROM rule_hits GROUP BY ALL
 SEARCH_BULK_FILE = annotated_logs() + """
 SELECT doc_id, '{"index":{"_index":"sls_analysis","_id":"' || doc_id || '"}}' AS action, document
 FROM (""" + DOCUMENTS + ")"
+
+CONSUMER_LAG_HISTORY = """
+WITH b AS (
+  SELECT DISTINCT ON (shard_id, cursor) shard_id, cursor, source_ts_ms,
+    coalesce(list_sum(list_transform(groups, lambda g: len(g.logs))), 0) AS log_count
+  FROM log_batches
+),
+c AS (
+  SELECT DISTINCT ON (commit_id) commit_id, consumer_group, shard_id, cursor,
+    make_timestamp(epoch_us(committed_at)) AS committed_at
+  FROM checkpoint_commits
+),
+n AS (
+  SELECT *, (SELECT max(b.cursor) FROM b WHERE b.shard_id = c.shard_id
+               AND b.source_ts_ms * 1000 <= epoch_us(c.committed_at)) AS newest_cursor
+  FROM c
+)
+SELECT commit_id, consumer_group, shard_id, cursor, committed_at, newest_cursor,
+  (SELECT count(*) FROM b WHERE b.shard_id = n.shard_id
+     AND b.cursor BETWEEN n.cursor AND n.newest_cursor) AS batches_behind,
+  (SELECT CAST(coalesce(sum(log_count), 0) AS BIGINT) FROM b WHERE b.shard_id = n.shard_id
+     AND b.cursor BETWEEN n.cursor AND n.newest_cursor) AS logs_behind,
+  CASE WHEN newest_cursor >= cursor THEN
+    (SELECT source_ts_ms FROM b WHERE b.shard_id = n.shard_id AND b.cursor = n.newest_cursor)
+    - (SELECT source_ts_ms FROM b WHERE b.shard_id = n.shard_id AND b.cursor = n.cursor) END AS lag_ms
+FROM n
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from windtally.functions.timing import HOUR_MS, ts_floor
 from windtally.operators import edits as E
-from windtally.session import ensure_utc
+from windtally.session import ensure_utc, stage
 from windtally.sources.tables import edit_events
 
 
@@ -103,3 +103,9 @@ def redelivered_edits_per_channel_hour(spark: SparkSession, tables_dir: str) ->
         F.sum("copies").cast("bigint").alias("deliveries"),
         F.count(F.when(F.col("copies") > 1, F.lit(1))).alias("redelivered"),
     )
+
+
+def page_reverts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edits that exactly cancel another user's edit just before on the same page."""
+    distinct = E.distinct_edits(_edits(spark, tables_dir), ["channel", "title", "user", "event_time", "byte_diff"])
+    return E.page_reverts(stage(distinct, "edits"))

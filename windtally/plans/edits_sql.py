@@ -109,3 +109,14 @@ FROM (SELECT edit_id, count(*) AS copies, min(channel) AS channel, min(event_tim
       FROM edit_events GROUP BY edit_id)
 GROUP BY ALL
 """
+
+PAGE_REVERTS = DISTINCT_EDITS + """,
+o AS (
+  SELECT *, lag(edit_id) OVER page AS reverted_edit_id, lag("user") OVER page AS reverted_user,
+    lag(byte_diff) OVER page AS reverted_diff
+  FROM e WINDOW page AS (PARTITION BY channel, title ORDER BY event_time, edit_id)
+)
+SELECT edit_id, reverted_edit_id, channel, title, "user", reverted_user, event_time, byte_diff
+FROM o WHERE byte_diff <> 0 AND CAST(byte_diff AS BIGINT) + reverted_diff = 0
+  AND "user" IS DISTINCT FROM reverted_user
+"""

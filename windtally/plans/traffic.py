@@ -15,7 +15,8 @@ from windtally.functions.text import is_server_error, parse_epoch_seconds, parse
 from windtally.functions.timing import HOUR_MS, MINUTE_MS, floor_ms, window_start_ms
 from windtally.operators import logs, requests
 from windtally.operators.requests import DEFAULT_KEY, DEFAULT_PATH
-from windtally.session import ensure_utc
+from windtally.operators.scans import running_max, totals_before
+from windtally.session import ensure_utc, stage
 from windtally.sources.tables import log_batches
 
 TRAFFIC_FIELDS = ("uri", "request_time", "status", "body_bytes_sent", "remote_addr",
@@ -302,3 +303,25 @@ def window_arrival_lag(spark: SparkSession, tables_dir: str, path: str = DEFAULT
         (F.max("source_ts_ms") - F.max(end_ms)).alias("last_receipt_after_end_ms"),
         F.count(F.when(F.col("source_ts_ms") > end_ms, F.lit(1))).alias("hits_after_end"),
     )
+
+
+def client_sessions(spark: SparkSession, tables_dir: str, gap: int = 1800) -> DataFrame:
+    """Each client's requests as visits that more than ``gap`` idle seconds separate.
+
+    Two ordered scans, so that one very busy client is not left to one task:
+    the time of the previous request shows where a visit begins, and the
+    latest beginning so far names the visit of every request.
+    """
+    order = ["event_ms", *logs.LOG_KEY]
+    sent = stage(traffic_logs(_batches(spark, tables_dir), ("uri", "request_time", "remote_addr")).where(
+        F.col("path").isNotNull() & F.col("remote_addr").isNotNull()).select("remote_addr", "path", *order), "requests")
+    timed = totals_before(sent, ["remote_addr"], "event_ms", maxima={"previous": "event_ms"})
+    begins = F.col("previous").isNull() | (F.col("event_ms") - F.col("previous") > gap * 1000)
+    marked = stage(timed.withColumn("begin", F.when(begins, F.col("event_ms"))), "visits")
+    visits = running_max(marked, ["remote_addr"], "event_ms", "begin", "open", "visit")
+    at = F.struct(*order)
+    return visits.groupBy("remote_addr", "visit").agg(
+        F.max("event_ms").alias("last"), F.count(F.lit(1)).alias("requests"),
+        F.min_by("path", at).alias("entry_path"), F.max_by("path", at).alias("exit_path")).select(
+        "remote_addr", F.timestamp_millis("visit").alias("session_start"),
+        F.timestamp_millis("last").alias("session_end"), "requests", "entry_path", "exit_path")
