@@ -31,7 +31,8 @@ def test_shards_are_whole_even_and_gapless(spark):
     assert sorted(sizes) == list(range(5))
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert max(sizes.values()) - min(sizes.values()) < 0.1 * min(sizes.values())
-    assert sum(len(h) > 1 for h in homes.values()) <= 2
+    # Groups are in order, so each of the four borders splits one group at most.
+    assert sum(len(h) > 1 for h in homes.values()) <= 4
 
 
 def test_one_hot_text_is_split(spark):

@@ -149,15 +149,20 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
 
 
-def _routed(vectors: DataFrame, router: Router, share: float) -> DataFrame:
-    """Each row under its most probable partitions, up to ``share`` of the probability."""
+def _routed(vectors: DataFrame, router: Router, share: float, sizes: np.ndarray | None = None,
+            least: int = 0) -> DataFrame:
+    """Each row under its most probable partitions, up to ``share`` of the probability
+    and until they hold ``least`` candidates; ``sizes`` has those of each partition."""
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 chances = router.probabilities(_matrix(batch.column("vector")))
                 order = np.argsort(-chances, axis=1, kind="stable")
-                before = np.cumsum(np.take_along_axis(chances, order, 1), 1) - np.take_along_axis(chances, order, 1)
-                row, rank = np.nonzero(before < share)
+                ranked = np.take_along_axis(chances, order, 1)
+                wanted = np.cumsum(ranked, 1) - ranked < share
+                if sizes is not None:
+                    wanted |= np.cumsum(sizes[order], 1) - sizes[order] < least
+                row, rank = np.nonzero(wanted)
                 yield pa.RecordBatch.from_arrays(
                     [c.take(pa.array(row)) for c in batch.columns] + [pa.array(order[row, rank].astype(np.int32))],
                     batch.schema.names + ["part"])
@@ -183,13 +188,16 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, key: str = "vec_id
                            F.lit(0.0).alias("score")).limit(0)
     router = fit_router(_matrix(sample["vector"]), parts)
 
-    filed = _routed(index.select("vector", "ids", "code"), router, 1e-12)
-    blocks = filed.groupBy("part").count().select(
-        "part", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks"))
-    blocks = F.broadcast(blocks)
+    filed = stage(_routed(index.select("vector", "ids", "code"), router, 1e-12), "filed-vectors")
+    held = filed.groupBy("part").agg(F.count(F.lit(1)).alias("rows"), F.sum(F.size("ids")).alias("ids"))
+    sizes = np.zeros(parts, dtype=np.int64)
+    for row in held.collect():
+        sizes[row["part"]] = row["ids"]
+    # One row per partition.
+    blocks = F.broadcast(held.select("part", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("blocks")))
     filed = filed.join(blocks, "part").withColumn("block", F.pmod("code", "blocks").cast("int")).drop("blocks")
     asked = stage(rows.where("asks").groupBy("vector").agg(F.min("id").alias("question")), "questions")
-    sought = (_routed(asked, router, share).join(blocks, "part")
+    sought = (_routed(asked, router, share, sizes, k + 1).join(blocks, "part")
               .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks"))
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
