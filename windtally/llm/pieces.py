@@ -32,8 +32,8 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_NODES = 1 << 22     # positions of filtered words kept by a task
-DRAWN_WORDS = 1 << 18   # words drawn for at once
+MAX_NODES = 1 << 21     # positions of filtered words kept by a task
+DRAWN_WORDS = 1 << 17   # words drawn for at once
 TOGETHER = 40           # length of words that are filtered in groups
 TINY, RAISE = 1e-200, 1e200
 STEPS = 1 << 28
