@@ -81,6 +81,19 @@ def test_sample_meets_all_targets(spark):
     assert abs(len(kept) / len(rows) - 0.2) < 0.05
 
 
+def test_one_tiny_combination_leaves_the_kept_share(spark):
+    """A stray weighs a billion times as much as nearly all of the corpus."""
+    cells = [("bulk", 10 ** 12, 1e-9), ("more", 10 ** 11, 3e-9), ("stray", 200, 1.0), ("unwanted", 10 ** 10, 0.0)]
+    cells = spark.createDataFrame(cells, "source string, tokens bigint, weight double")
+    for share in (0.1, 0.7, 0.95):
+        found = {r.source: r for r in mixing.with_probability(cells, share).collect()}
+        kept = sum(r.probability * r.tokens for r in found.values())
+        assert abs(kept / sum(r.tokens for r in found.values()) - share) < 1e-4
+        assert found["stray"].probability == 1 and found["unwanted"].probability == 0
+    assert {r.source for r in mixing.with_probability(cells, 1.0).where("probability = 1").collect()} == {
+        "bulk", "more", "stray"}
+
+
 @pytest.mark.parametrize("rows", [[], odd_documents()])
 def test_mixing_odd_rows(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA)

@@ -18,6 +18,7 @@ Repeated rows share their fate; an empty table gives an empty table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +31,7 @@ SWEEPS_PER_ROUND = 4
 MAX_ROUNDS = 10
 BYTES_PER_TOKEN = 4
 SCALES = 64
+FACTOR_PRECISION = 1e-6  # of the common factor's logarithm
 
 # Topics by strings that give them away, in lower case and tried in this order.
 TOPIC_WORDS = {
@@ -93,20 +95,29 @@ def rake(cells: DataFrame, dimensions: Sequence[str], flatten: float,
 
 
 def with_probability(cells: DataFrame, keep_share: float) -> DataFrame:
-    """Turn weights into probabilities that keep about ``keep_share`` of all tokens.
+    """Turn weights into probabilities that keep ``keep_share`` of all tokens.
 
     A combination that is due more tokens than it has is kept whole. The
-    common factor is the one of ``SCALES`` steps that comes closest.
+    common factor lies between the one that would do if none were kept whole
+    and the one that keeps all of them whole; each pass over the combinations
+    narrows this range to one of ``SCALES`` steps, however far weights differ.
     """
-    top = cells.agg(F.max("weight")).first()[0]
-    if not top:
+    weight, tokens = F.col("weight"), F.col("tokens")
+    weighted = cells.where((weight > 0) & (tokens > 0))
+    known = weighted.agg(F.min(weight).alias("least"), F.sum(weight * tokens).alias("due")).first()
+    wanted = keep_share * (cells.agg(F.sum(tokens)).first()[0] or 0)
+    if not known["due"] or not wanted:
         return cells.withColumn("probability", F.lit(0.0))
-    factors = [2 ** (k / 4) / top for k in range(SCALES)]
-    sums = cells.agg(F.sum("tokens").alias("all"), *[
-        F.sum(F.least(F.lit(1.0), F.col("weight") * f) * F.col("tokens")).alias(f"_{k}")
-        for k, f in enumerate(factors)]).first()
-    best = min(range(SCALES), key=lambda k: abs(sums[f"_{k}"] - keep_share * sums["all"]))
-    return cells.withColumn("probability", F.least(F.lit(1.0), F.col("weight") * factors[best]))
+    low, high = math.log(wanted / known["due"]), -math.log(known["least"])
+    while high - low > FACTOR_PRECISION:
+        steps = [low + (high - low) * k / SCALES for k in range(SCALES + 1)]
+        kept = weighted.agg(*[F.sum(F.least(F.lit(1.0), F.exp(F.log(weight) + x)) * tokens)
+                              for x in steps[1:-1]]).first()
+        enough = next((k for k, x in enumerate(kept, 1) if x >= wanted), SCALES)
+        low, high = steps[enough - 1], steps[enough]
+    # Rounding must not take a sliver from a combination that is kept whole.
+    share = F.exp(F.log(weight) + high + FACTOR_PRECISION)
+    return cells.withColumn("probability", F.when(weight > 0, F.least(F.lit(1.0), share)).otherwise(0.0))
 
 
 def mix(docs: DataFrame, dimensions: Mapping[str, Column], tokens: Column, key: str = "doc_id",
