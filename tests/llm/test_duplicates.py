@@ -10,8 +10,9 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from tests.llm.texts import SCHEMA, odd_documents
+from tests.llm.texts import SCHEMA, odd_documents, prose
 from windtally.llm import components, repeats, simhash
 
 
@@ -101,6 +102,38 @@ def test_repeated_passages_equal_brute_force(spark):
     assert sum(e[0] > 0 for e in expected.values()) >= 6
 
 
+def line_documents() -> list[tuple]:
+    """Made-up texts; the last 300 of 2,400 hold one line, each amid its own words."""
+    line = prose(9, 12)[:60]
+    texts = [prose(1_000 + i, 6) for i in range(2_100)]
+    texts += [f"{prose(5_000 + i, 30)} {line} {prose(9_000 + i, 30)}" for i in range(300)]
+    return [(i, t, "en", "a", len(t)) for i, t in enumerate(texts + texts[-3:])]
+
+
+def test_a_line_of_the_last_documents_is_common(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "COMMON_PLACES", 200)
+    docs = spark.createDataFrame(line_documents(), SCHEMA)
+    common = np.unpackbits(repeats._common_strings(docs.select("text"))).astype(bool)
+    line = np.frombuffer(prose(9, 12)[:60].encode(), np.uint8)
+    assert common[(repeats._grams(line) & np.uint64(repeats.COMMON_SLOTS - 1)).astype(np.int64)].all()
+    assert common.sum() < 100
+
+
+def test_no_name_gathers_more_than_a_block(spark, monkeypatch):
+    """With a line not known as common, its name would hold a snippet of each document."""
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 5_000)
+    monkeypatch.setattr(repeats, "COMMON_PLACES", 1 << 40)
+    rows = line_documents() + [(9_000 + r[0], *r[1:]) for r in odd_documents()]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    gathered = repeats._named_snippets(repeats._keyed(docs, "doc_id", "text"), "text").groupBy("name")
+    assert gathered.agg(F.sum(F.length("snippet")).alias("size")).agg(F.max("size")).first()[0] <= 5_000
+    found = repeats.remove_repeats(docs).collect()
+    expected = plain_removal({r[0]: r[1] for r in rows})
+    assert sum(e[0] > 0 for e in expected.values()) >= 9
+    assert {r.doc_id: (r.repeats.n_removed, r.repeats.n_spans, hashlib.sha256(r.repeats.kept).hexdigest())
+            for r in found} == expected
+
+
 def test_cleaned_texts_stay_readable(spark):
     text = {r.doc_id: r.text for r in repeats.without_repeats(spark.createDataFrame(odd_documents(), SCHEMA)).collect()}
     assert text[3] is None and text[1] == "" and "�" not in text[9] and len(text) == len({r[0] for r in odd_documents()})

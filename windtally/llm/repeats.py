@@ -18,7 +18,8 @@ but the earliest of them are repeats.
 Copies of one snippet within a batch are decided before the shuffle, and
 hashes that are common in the corpus name a window only if nothing rarer is
 in it, so a passage or line shared by very many documents does not gather in
-one task.
+one task. Where a name still holds more text than one transform takes, each of
+its windows is named after all of its bytes instead and goes on without text.
 
 A null text is empty. Rows with the same key and text are one document and
 get the same result; rows without a key come before all others.
@@ -30,6 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,8 +41,7 @@ GRAM = 32
 PIECE = 1 << 16          # windows hashed at a time
 POSITION = np.uint64(2 * PIECE - 1)
 BLOCK_BYTES = 3 << 19    # snippet text per Burrows-Wheeler transform
-SAMPLE_DOCS = 2_000      # documents that show which strings are common
-COMMON_SHARE = 0.01
+COMMON_PLACES = 1_000    # places from which a string counts as common
 COMMON_SLOTS = 1 << 22
 START_BITS = 40          # a place is a 23-bit tag of the text and a start in it
 FIRST_KEY = -(1 << 63)
@@ -96,22 +97,27 @@ def window_runs(data: np.ndarray, borders: np.ndarray, common: np.ndarray) -> It
 
 
 def _common_strings(texts: DataFrame) -> np.ndarray:
-    """Which hash slots hold strings found in many of ``SAMPLE_DOCS`` documents.
+    """Which hash slots hold strings found in more than ``COMMON_PLACES`` places.
 
-    Any sample gives right results; it only decides how work is spread. At
-    most 1 / ``COMMON_SHARE`` times the length of a document reaches the driver.
+    Each task counts all strings of its texts and passes on the slots that hold
+    more than chance puts there. Any answer gives right results; it only
+    decides how work is spread.
     """
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = np.zeros(COMMON_SLOTS, dtype=np.int64)
         for batch in batches:
             data, borders = _utf8(batch.column(0))
-            for start, end in zip(borders[:-1], borders[1:]):
-                if end - start >= GRAM:
-                    own = np.unique(_grams(data[start:end]) & np.uint64(COMMON_SLOTS - 1)).astype(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(own)], ["slot"])
-
-    least = max(10, int(SAMPLE_DOCS * COMMON_SHARE))
-    found = (texts.limit(SAMPLE_DOCS).mapInArrow(slots, "slot bigint")
-             .groupBy("slot").count().where(F.col("count") >= least).select("slot").toPandas())
+            for at in range(int(borders[0]), int(borders[-1]) - GRAM + 1, PIECE):
+                hashes = _grams(data[at:min(at + PIECE + GRAM - 1, int(borders[-1]))])
+                np.add.at(places, (hashes & np.uint64(COMMON_SLOTS - 1)).astype(np.int64), 1)
+        places -= 2 * int(places.sum()) // COMMON_SLOTS
+        many = np.flatnonzero(places > 1)
+        for at in range(0, len(many), PIECE):
+            part = many[at:at + PIECE]
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(places[part])], ["slot", "places"])
+
+    found = (texts.mapInArrow(slots, "slot bigint, places bigint").groupBy("slot").agg(F.sum("places").alias("places"))
+             .where(F.col("places") > COMMON_PLACES).select("slot").toPandas())
     common = np.zeros(COMMON_SLOTS, dtype=bool)
     common[found["slot"].to_numpy(dtype=np.int64)] = True
     return np.packbits(common)
@@ -144,19 +150,42 @@ def _later_copies(keys: list[np.ndarray], doc: np.ndarray, place: np.ndarray) ->
     return first, (doc != doc[first]) | (place != place[first])
 
 
+def _single_windows(texts: list[memoryview], doc: np.ndarray, place: np.ndarray,
+                    n: np.ndarray) -> Iterator[tuple[list[np.ndarray], bytes | None]]:
+    """The windows of some runs one by one, named after all of their bytes: columns
+    (name, document, place, windows, digest) of first copies, with an empty snippet,
+    and of later copies, joined where they are neighbours, with none."""
+    total = np.cumsum(n)
+    for runs in np.split(np.arange(len(n)), np.flatnonzero(np.diff(total // (4 * PIECE))) + 1):
+        owner = np.repeat(runs, n[runs])
+        at = place[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(n[runs]) - n[runs], n[runs])
+        hashes = b"".join(xxhash.xxh3_128_digest(texts[r][i:i + MIN_BYTES]) for r in runs.tolist() for i in range(n[r]))
+        name, digest = (np.frombuffer(hashes, np.int64).reshape(-1, 2) & np.int64((1 << 63) - 1)).T
+        of = doc[owner]
+        _, later = _later_copies([digest, name], of, at)
+        yield [c[~later] for c in (name, of, at, np.ones_like(at), digest)], b""
+        copies = np.flatnonzero(later)
+        if len(copies):
+            begins = np.flatnonzero(np.append(True, (np.diff(copies) != 1) | (np.diff(owner[copies]) != 0)))
+            first = copies[begins]
+            yield [~np.abs(of[first]), of[first], at[first], np.diff(begins, append=len(copies)), digest[first]], None
+
+
 def _snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text of each run that may repeat, to be gathered by name.
 
     Later copies of a snippet in the same batch are repeats already; they go
-    on without text, spread by document.
+    on without text, spread by document. Runs of a name with too much text for
+    one task are taken apart.
     """
+    columns = ["name", "_doc", "place", "n", "digest", "snippet"]
     for batch in batches:
         data, borders = _utf8(batch.column(2))
         runs = batch.column(3)
-        name, place, n = (c.to_numpy() for c in runs.flatten().flatten())
+        name, place, n, large = (c.to_numpy(zero_copy_only=False) for c in runs.flatten().flatten())
         text = np.repeat(np.arange(batch.num_rows), np.diff(runs.offsets.to_numpy()))
         mine = place >> START_BITS == batch.column(1).to_numpy()[text]
-        name, place, n, text = name[mine], place[mine], n[mine], text[mine]
+        name, place, n, large, text = name[mine], place[mine], n[mine], large[mine], text[mine]
         if not len(name):
             continue
         starts = borders[text] + (place & ((1 << START_BITS) - 1))
@@ -167,10 +196,15 @@ def _snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc = batch.column(0).to_numpy()[text]
         _, later = _later_copies([digest, name], doc, place)
         spread = np.where(later, ~np.abs(doc), name)
-        snippets = pa.array([None if x else t.tobytes() for t, x in zip(texts, later.tolist())], pa.binary())
+        apart = np.flatnonzero(large & ~later)
+        whole = np.flatnonzero(~large | later)
+        snippets = pa.array([None if later[i] else texts[i].tobytes() for i in whole.tolist()], pa.binary())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c) for c in (spread, doc, place, n, digest)] + [snippets],
-            ["name", "_doc", "place", "n", "digest", "snippet"])
+            [pa.array(c[whole]) for c in (spread, doc, place, n, digest)] + [snippets], columns)
+        if len(apart):
+            for found, snippet in _single_windows([texts[i] for i in apart.tolist()], doc[apart], place[apart], n[apart]):
+                snippets = pa.array([snippet] * len(found[0]), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found] + [snippets], columns)
 
 
 def _sorted_positions(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -283,8 +317,9 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first, later = _later_copies([digest, name], doc, place)
             found.append([doc[later], place[later], n[later]])
             own = np.unique(first)
+            own = own[pc.binary_length(rows["snippet"]).to_numpy()[own] > 0]
             own = own[np.lexsort((place[own], doc[own]))]
-            spans = repeated_windows(rows["snippet"].take(pa.array(own)).to_pylist(), n[own])
+            spans = repeated_windows(rows["snippet"].take(pa.array(own)).to_pylist(), n[own]) if len(own) else []
             if spans:
                 owner, start, length = np.array(spans, dtype=np.int64).T
                 found.append([doc[own[owner]], place[own[owner]] + start, length])
@@ -333,23 +368,34 @@ def _readable(kept: pa.Array) -> pa.Array:
     return pa.array([k.as_py() and k.as_py().decode(errors="ignore") for k in kept], pa.string())
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Add ``repeats``: ``kept`` (the remaining bytes), ``n_removed`` bytes and
-    ``n_spans``, the number of maximal removed runs. ``key`` is an integer column."""
-    keyed = docs.withColumns({
+def _keyed(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The documents with ``_doc``, their key, and ``_tag``, which tells texts of one key apart."""
+    return docs.withColumns({
         "_doc": F.coalesce(F.col(key).cast("bigint"), F.lit(FIRST_KEY)),
         "_tag": F.xxhash64(F.coalesce(text, F.lit(""))).bitwiseAND(F.lit((1 << 23) - 1))})
-    runs = _runs(keyed.select("_doc", "_tag", text), _common_strings(docs.select(text)))
-    several = runs.groupBy("name").agg(F.sum("times").alias("_all")).where("_all > 1").select("name")
+
+
+def _named_snippets(keyed: DataFrame, text: str) -> DataFrame:
+    """The text around every string that may repeat, under the name to gather it by."""
+    runs = _runs(keyed.select("_doc", "_tag", text), _common_strings(keyed.select(text)))
+    size = F.sum(F.col("n") + MIN_BYTES - 1)
+    several = (runs.groupBy("name").agg(F.sum("times").alias("_all"), (size > BLOCK_BYTES).alias("large"))
+               .where("_all > 1").select("name", "large"))
     by_doc = (runs.join(several, "name").groupBy("_doc")
-              .agg(F.collect_list(F.struct("name", "place", "n")).alias("_runs")))
+              .agg(F.collect_list(F.struct("name", "place", "n", "large")).alias("_runs")))
     # All columns pass here, although four are used: both joins with the
     # documents then share one shuffle of them.
-    others = [c for c in docs.columns if c != text]
-    snippets = (keyed.join(by_doc, "_doc", "left").select("_doc", "_tag", text, "_runs", *others)
-                .mapInArrow(_snippets, "name bigint, _doc bigint, place bigint, n bigint, "
-                                       "digest bigint, snippet binary"))
-    repeats = (snippets.repartition("name").sortWithinPartitions("name")
+    others = [c for c in keyed.columns if c not in ("_doc", "_tag", text)]
+    return (keyed.join(by_doc, "_doc", "left").select("_doc", "_tag", text, "_runs", *others)
+            .mapInArrow(_snippets, "name bigint, _doc bigint, place bigint, n bigint, "
+                                   "digest bigint, snippet binary"))
+
+
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Add ``repeats``: ``kept`` (the remaining bytes), ``n_removed`` bytes and
+    ``n_spans``, the number of maximal removed runs. ``key`` is an integer column."""
+    keyed = _keyed(docs, key, text)
+    repeats = (_named_snippets(keyed, text).repartition("name").sortWithinPartitions("name")
                .mapInArrow(_repeats, "_doc bigint, place bigint, n bigint"))
     spans = repeats.groupBy("_doc").agg(F.collect_list(F.struct("place", "n")).alias("_spans"))
     cut = F.arrow_udf(_cut, "kept binary, n_removed bigint, n_spans bigint")
