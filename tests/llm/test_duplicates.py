@@ -47,7 +47,16 @@ def test_groups_equal_brute_force(spark):
     assert Counter((r.doc_id, r.fingerprint % 2 ** 64, r.component_id) for r in found) == Counter(
         (r[0], prints[r[0]], groups[r[0]]) for r in rows)
     kept = [r.doc_id for r in simhash.keep_one_of_each(docs).collect()]
-    assert set(kept) == {k for k, g in groups.items() if k == g} and kept.count(13) == 2
+    assert set(kept) == {k for k, g in groups.items() if k == g} and len(kept) == len(set(kept))
+
+
+def test_one_row_of_each_group_stays_whatever_its_key(spark):
+    copied, own = prose(70, 40), prose(71, 40)
+    rows = [(1, copied), (None, copied), (None, copied), (2, copied), (2, own), (3, own), (None, prose(72, 40))]
+    docs = spark.createDataFrame([(k, t, "en", "a", len(t)) for k, t in rows], SCHEMA)
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([rows[0], rows[4], rows[6]])
 
 
 def test_two_bits_apart_always_share_a_key():

@@ -202,7 +202,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text",
                      shingle_words: int = 3) -> DataFrame:
-    """The documents without near duplicates: each group keeps the one with the
-    smallest key. Rows without a key, or that repeat a kept key, stay."""
-    groups = near_duplicates(docs, key, text, shingle_words)
-    return docs.join(groups.where(F.col(key) != F.col("component_id")).select(key), key, "left_anti")
+    """The documents without near duplicates: each group keeps one row, the one with
+    the smallest key. Rows without a key come last, and of rows with equal keys one stays."""
+    place = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"),
+                     F.monotonically_increasing_id().alias("row"))
+    # Written once, as row numbers may differ when the documents are read again.
+    rows = stage(docs.withColumn("_place", place), "numbered-documents")
+    groups = near_duplicates(rows, "_place", text, shingle_words)
+    others = groups.where("_place.row != component_id.row").select(F.col("_place.row").alias("_row"))
+    return rows.join(others, F.col("_place.row") == F.col("_row"), "left_anti").drop("_place")
