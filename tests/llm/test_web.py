@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -123,6 +124,15 @@ def test_recall_of_nearest_vectors(spark):
     assert hits >= 0.9 * 10 * len(found)
 
 
+def test_ties_among_many_vectors_go_to_the_smallest_ids(spark):
+    """Of 165 vectors at one distance, the smallest ids stand last in the table."""
+    ring = [[1.0] + [float(i in ones) for i in range(11)] for ones in combinations(range(11), 3)]
+    rows = [(0, [1.0] + [0.0] * 11)] + [(1000 - i, v) for i, v in enumerate(ring)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    found = nearest.nearest(table, F.col("vec_id") == 0, k=3, share=2.0).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [836, 837, 838]
+
+
 @pytest.mark.parametrize("ids", [[], [0], [0, 100, 7]])
 def test_few_vectors(spark, ids):
     table = spark.createDataFrame([(i, [1.0, float(i)]) for i in ids], "vec_id bigint, embedding array<float>")

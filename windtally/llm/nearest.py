@@ -205,16 +205,21 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, key: str = "vec_id
         if len(left) and len(right):
             stored = np.stack(right["vector"].to_numpy()).astype(np.float64)
             ids = right["ids"].to_numpy()
+            first_ids = np.array([i[0] for i in ids])
             squares = (stored ** 2).sum(axis=1)
+            take = min(k + 1, len(stored))
             for at in range(0, len(left), QUERY_ROWS):
                 block = left.iloc[at:at + QUERY_ROWS]
                 asked = np.stack(block["vector"].to_numpy()).astype(np.float64)
                 rough = squares - 2 * asked @ stored.T
-                take = min(k + 16, len(stored))  # more than needed, as rough values round differently
-                close = np.argpartition(rough, take - 1, axis=1)[:, :take]
-                exact = np.sqrt(((asked[:, None] - stored[close]) ** 2).sum(axis=2))
-                for question, near, scores in zip(block["question"], close, exact):
-                    hits = sorted((s, i) for j, s in zip(near, scores) for i in ids[j])[:k + 1]
+                # Rough values round differently: all that may be as near as the last one are ranked exactly.
+                rounding = 8 * stored.shape[1] * np.finfo(float).eps * (squares.max() + (asked ** 2).sum(axis=1))
+                reach = np.partition(rough, take - 1, axis=1)[:, take - 1] + rounding
+                for question, vector, distances, limit in zip(block["question"], asked, rough, reach):
+                    near = np.flatnonzero(distances <= limit)
+                    scores = np.sqrt(((vector - stored[near]) ** 2).sum(axis=1))
+                    best = np.lexsort((first_ids[near], scores))[:k + 1]
+                    hits = sorted((s, i) for j, s in zip(near[best], scores[best]) for i in ids[j])[:k + 1]
                     found += [(question, i, s) for s, i in hits]
         return pd.DataFrame(found, columns=["question", "id", "score"])
 
