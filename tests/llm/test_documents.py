@@ -81,6 +81,23 @@ def test_sample_meets_all_targets(spark):
     assert abs(len(kept) / len(rows) - 0.2) < 0.05
 
 
+def test_raking_goes_on_until_targets_are_met(spark):
+    """One stray combination has to vanish, which takes ever smaller steps."""
+    cells = spark.createDataFrame([("a", "en", 1000), ("b", "de", 1000), ("a", "de", 1000)],
+                                  "source string, lang string, tokens bigint")
+    even = {"source": {"a": 0.5, "b": 0.5}, "lang": {"en": 0.5, "de": 0.5}}
+    found = mixing.rake(cells, ["source", "lang"], 0.7, even, tolerance=0.02).collect()
+    held = {s: sum(r.weight * r.tokens for r in found if r.source == s) for s in "ab"}
+    assert max(held.values()) / min(held.values()) <= 1.02
+
+
+def test_targets_that_contradict_each_other_are_reported(spark):
+    cells = spark.createDataFrame([("a", "en", 1000), ("b", "de", 1000)], "source string, lang string, tokens bigint")
+    targets = {"source": {"a": 0.5, "b": 0.5}, "lang": {"en": 0.8, "de": 0.2}}
+    with pytest.warns(UserWarning, match="by up to 300.00%"):
+        mixing.rake(cells, ["source", "lang"], 0.7, targets)
+
+
 def test_one_tiny_combination_leaves_the_kept_share(spark):
     """A stray weighs a billion times as much as nearly all of the corpus."""
     cells = [("bulk", 10 ** 12, 1e-9), ("more", 10 ** 11, 3e-9), ("stray", 200, 1.0), ("unwanted", 10 ** 10, 0.0)]

@@ -19,6 +19,7 @@ Repeated rows share their fate; an empty table gives an empty table.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,7 +29,7 @@ from windtally.llm.text import bind, unit_interval, utf8_bytes
 from windtally.session import stage
 
 SWEEPS_PER_ROUND = 4
-MAX_ROUNDS = 10
+STANDSTILL = 1e-3  # change of the gap in a round, as a share of it, that counts as none
 BYTES_PER_TOKEN = 4
 SCALES = 64
 FACTOR_PRECISION = 1e-6  # of the common factor's logarithm
@@ -66,7 +67,10 @@ def estimated_tokens(text: Column) -> Column:
 def rake(cells: DataFrame, dimensions: Sequence[str], flatten: float,
          targets: Mapping[str, Mapping[str, float]], tolerance: float = 0.005) -> DataFrame:
     """Add ``weight`` to cells with a ``tokens`` column so that every dimension's
-    weighted tokens are in the proportions of its targets, within ``tolerance``."""
+    weighted tokens are in the proportions of its targets, within ``tolerance``.
+
+    Targets that cannot all hold together are met as far as they go, and a
+    warning gives the gap that remains."""
     for d in dimensions:
         total = F.sum("tokens").over(Window.partitionBy(d))
         if d in targets:
@@ -80,7 +84,8 @@ def rake(cells: DataFrame, dimensions: Sequence[str], flatten: float,
     def held(d: str) -> Column:
         return F.sum(F.col("weight") * F.col("tokens")).over(Window.partitionBy(d))
 
-    for _ in range(MAX_ROUNDS):
+    before = math.inf
+    while True:
         for _ in range(SWEEPS_PER_ROUND):
             for d in dimensions:
                 cells = cells.withColumn("weight", F.coalesce(
@@ -88,9 +93,17 @@ def rake(cells: DataFrame, dimensions: Sequence[str], flatten: float,
         cells = stage(cells, "raking")
         # The last dimension holds exactly; the ratios of the others must be alike.
         ratios = cells.select(*[F.try_divide(held(d), F.col(f"_due_{d}")).alias(d) for d in dimensions])
-        spread = ratios.agg(*[(F.max(d) / F.min(d)).alias(d) for d in dimensions]).first()
-        if all(x is None or x <= 1 + tolerance for x in spread):
+        spread = ratios.agg(*[F.try_divide(F.max(d), F.min(F.nullif(d, F.lit(0.0)))).alias(d) for d in dimensions],
+                            *[F.max(F.col(d) == 0).alias(f"_none_{d}") for d in dimensions]).first()
+        gap = max((spread[d] or 1.0) - 1 for d in dimensions)
+        met = gap <= tolerance
+        if met or abs(before - gap) <= STANDSTILL * gap:
+            empty = [d for d in dimensions if spread[f"_none_{d}"]]
+            if not met or empty:
+                warnings.warn(f"targets cannot all hold together: ratios to them differ by up to {gap:.2%}"
+                              + (f"; some values stay empty in {', '.join(empty)}" if empty else ""), stacklevel=2)
             break
+        before = gap
     return cells.drop(*[f"_due_{d}" for d in dimensions])
 
 
