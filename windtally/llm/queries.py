@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windtally.llm import chat, mixing, nearest, pieces, quality, repeats, sharding, simhash, urls
+from windtally.llm import chat, mixing, nearest, packing, pieces, quality, repeats, sharding, simhash, urls, whitening
 
 SHARDS = 24
 VOCABULARY_FILE = "piece_bpe_32k.model"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # Hosts and paths that a crawl leaves out or keeps; the longest fitting rule decides.
 CRAWL_RULES = """
@@ -102,3 +105,29 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = quality.judge_documents(table(spark, tables_dir, "documents").select("doc_id", "text"),
                                      table(spark, tables_dir, "labels"))
     return judged.select("doc_id", "quality.*")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leading uncorrelated components of every embedding, and how well they fit."""
+    rows, fitted = whitening.whiten(table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+    error = whitening.identity_error(rows, "whitened", len(fitted.variances))
+    shares = F.lit([float(v / fitted.total_variance) for v in fitted.variances]).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("_at", "whitened")).select(
+        "vec_id", (F.col("_at") + 1).alias("component"), F.lit(fitted.count).cast("bigint").alias("n"),
+        F.col("deviation").cast("bigint").alias("deviation"), "whitened",
+        F.get(shares, F.col("_at")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def _crc32(ids: pa.Array) -> pa.Array:
+    """CRC-32 of each row's ids as little-endian unsigned 32-bit numbers."""
+    values, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document's tokens lie in training sequences of one length."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    docs = table(spark, tables_dir, "documents").select("doc_id", packing.token_ids(F.col("text"), tokenizer).alias("ids"))
+    pieces = packing.cut(docs).withColumn("ids_crc32", F.arrow_udf(_crc32, "bigint")("ids")).drop("ids")
+    return packing.pack(pieces).select(
+        "doc_id", "start", F.col("length").cast("bigint"), "ids_crc32", "doc_tokens", "sequence_id", "offset")
