@@ -50,7 +50,7 @@ def test_sequences_hold_every_document_once(spark, monkeypatch):
     monkeypatch.setattr(packing, "LOT_WINDOWS", 4)
     rows = [*odd_documents(), *[(None, "no key", "en", "a", 6)] * 3, (90, " ".join(["a  b\n\n c"] * 20_000), "en", "a", 1)]
     docs = spark.createDataFrame(rows, SCHEMA).withColumn("offset", F.lit("clash"))
-    pieces = packing.cut(docs.withColumn("ids", packing.token_ids(F.col("text"), tokenizer_file())))
+    pieces = packing.pieces(docs, "text", tokenizer_file())
     packed = packing.pack(pieces).cache()
     found = {r.sequence_id: r for r in packing.sequences(packed).collect()}
     for s in found.values():
@@ -75,18 +75,18 @@ def test_fast_ids_equal_the_plain_ones():
     assert tokenizer.fast is not None
     # Odd texts made up for the test; the last one is too long for the fast way.
     for text in ("", "a<|endoftext|>b  c\n\n d's", "é𝄞\x00\x1c z\u3000  b", "x" * 5_000, "\n " * 5_000 + "y", " " * 1_000_000 + "x"):
-        assert tokenizer.ids(text) == tokenizer.plain.encode(text, add_special_tokens=False).ids
+        assert tokenizer.ids(text).tolist() == tokenizer.plain.encode(text, add_special_tokens=False).ids
 
 
 def test_little_padding(spark):
     rows = [(i, prose(i, 5 + i * 7 % 900), "en", "a", 1) for i in range(1500)]
     docs = spark.createDataFrame(rows, SCHEMA)
-    pieces = packing.cut(docs.withColumn("ids", packing.token_ids(F.col("text"), tokenizer_file())))
+    pieces = packing.pieces(docs, "text", tokenizer_file())
     filled = packing.pack(pieces.drop("ids")).groupBy("sequence_id").agg(F.sum("length").alias("n"))
     assert filled.agg(F.sum("n") / F.count("n")).first()[0] > 0.99 * packing.WINDOW
 
 
 def test_an_empty_table_has_no_pieces(spark):
     docs = spark.createDataFrame([], SCHEMA)
-    pieces = packing.cut(docs.withColumn("ids", packing.token_ids(F.col("text"), tokenizer_file())))
+    pieces = packing.pieces(docs, "text", tokenizer_file())
     assert packing.pack(pieces).count() == 0

@@ -18,14 +18,15 @@ on their own. An empty table has no pieces.
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 from tokenizers import Tokenizer
 
 from windtally.session import stage
@@ -35,27 +36,12 @@ END_ID = 1
 PAD_ID = 0
 LOT_WINDOWS = 1024       # sequences that the pieces of a lot fill
 LOT_PIECES = 1 << 16
-STRETCH = 1 << 16        # characters of a long text that are tokenised at a time
-
-# A tokeniser that splits words off with the space before them always splits here.
-WORD_START = re.compile(r"(?<=\S) (?=\S)")
+TOGETHER = 1 << 18       # tokens held at a time, or those of one longer document
 
 # How byte-level tokenisers split a text before merging: contractions, words, numbers, signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _stretches(text: str) -> Iterator[str]:
-    """A long text in parts that give the same tokens as the whole."""
-    start = 0
-    while len(text) - start > STRETCH:
-        border = WORD_START.search(text, start + STRETCH)
-        if border is None:
-            break
-        yield text[start:border.start()]
-        start = border.start()
-    yield text[start:]
-
-
 class ByteTokenizer:
     """A byte-level BPE tokeniser from its JSON definition.
 
@@ -80,49 +66,67 @@ class ByteTokenizer:
             ranks = {bytes(letters[c] for c in w): i for w, i in vocabulary.items()}
             self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
-    def ids(self, text: str) -> list[int]:
+    def ids(self, text: str) -> np.ndarray:
         if self.fast is not None:
             try:
-                return self.fast.encode(text, allowed_special="all")
+                return self.fast.encode_to_numpy(text, allowed_special="all").view(np.int32)
             except ValueError:  # white space longer than its pattern can go back over
                 pass
-        return self.plain.encode(text, add_special_tokens=False).ids
+        return np.array(self.plain.encode(text, add_special_tokens=False).ids, np.int32)
 
 
 _loaded: dict[bytes, ByteTokenizer] = {}
 
 
-def token_ids(text: Column, tokenizer_file: str, end_id: int = END_ID) -> Column:
-    """The ids of each text with ``end_id`` behind them.
+def _tokenizer(definition: bytes) -> ByteTokenizer:
+    """The tokeniser of this worker process, which runs many tasks."""
+    if definition not in _loaded:
+        _loaded.clear()
+        _loaded[definition] = ByteTokenizer(definition)
+    return _loaded[definition]
 
-    The file holds a byte-level tokeniser; it is read here and sent to the tasks.
-    """
-    with open(tokenizer_file, "rb") as f:
-        definition = f.read()
 
-    def encode(texts: pa.Array) -> pa.Array:
-        if definition not in _loaded:
-            _loaded.clear()
-            _loaded[definition] = ByteTokenizer(definition)
-        tokenizer, parts, sizes = _loaded[definition], [np.empty(0, np.int32)], []
-        for text in texts:
-            own = [np.array(tokenizer.ids(s), np.int32) for s in _stretches(text.as_py() or "")]
-            parts += [*own, np.array([end_id], np.int32)]
-            sizes.append(sum(map(len, own)) + 1)
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(np.concatenate(parts)))
+def id_lists(ids: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """The ids of each piece."""
+    return pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(ids))
+
 
-    return F.arrow_udf(encode, "array<int>")(text)
+def pieces(docs: DataFrame, text: str, tokenizer_file: str, window: int = WINDOW, end_id: int = END_ID,
+           keep: Callable[[np.ndarray, np.ndarray], pa.Array] = id_lists, kept: str = "ids array<int>") -> DataFrame:
+    """The documents as pieces of at most ``window`` tokens, ``end_id`` behind each document.
 
+    The text gives way to ``start`` and ``length`` of the piece, ``doc_tokens`` of its
+    whole document, and the piece's ``ids``, or what ``keep`` makes of all ids of some
+    documents and the borders between their pieces. The file defines a byte-level
+    tokeniser; it is read here and sent to the tasks.
+    """
+    with open(tokenizer_file, "rb") as f:
+        definition = f.read()
 
-def cut(docs: DataFrame, ids: str = "ids", window: int = WINDOW) -> DataFrame:
-    """Pieces of at most ``window`` tokens: all columns, with ``ids`` cut down to the
-    piece's own, and ``start``, ``length`` and ``doc_tokens``, its document's length."""
-    size = F.size(ids)
-    others = [c for c in docs.columns if c not in (ids, "start", "length", "doc_tokens")]
-    starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(window))
-    parts = docs.where(size > 0).select(*others, ids, size.cast("bigint").alias("doc_tokens"), F.explode(starts).alias("start"))
-    own = F.slice(ids, F.col("start") + 1, window)
-    return parts.select(*others, own.alias(ids), F.col("start").cast("bigint"), F.size(own).alias("length"), "doc_tokens")
+    end = np.array([end_id], np.int32)
+
+    def cut(texts: pa.Array) -> pa.Array:
+        out, at = [], 0
+        while at < len(texts):
+            found, size = [], 0
+            while at < len(texts) and size < TOGETHER:
+                found.append(np.append(_tokenizer(definition).ids(texts[at].as_py() or ""), end))
+                size += len(found[-1])
+                at += 1
+            ids, sizes = np.concatenate(found), np.array([len(f) for f in found])
+            parts = -(-sizes // window)
+            start = window * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+            length = np.minimum(np.repeat(sizes, parts) - start, window)
+            own = pa.StructArray.from_arrays(
+                [pa.array(start), pa.array(length), pa.array(np.repeat(sizes, parts)), keep(ids, np.cumsum(np.append(0, length)))],
+                ["start", "length", "doc_tokens", kept.split()[0]])
+            out.append(pa.ListArray.from_arrays(pa.array(np.cumsum(np.append(0, parts)), pa.int32()), own))
+        return pa.concat_arrays(out) if out else pa.array([], cut_type)
+
+    fields = f"start bigint, length bigint, doc_tokens bigint, {kept}"
+    cut_type = to_arrow_type(ArrayType(StructType.fromDDL(fields)))
+    others = [c for c in docs.columns if c not in (text, "start", "length", "doc_tokens", kept.split()[0])]
+    return docs.select(*others, F.inline(F.arrow_udf(cut, f"array<struct<{fields}>>")(text)))
 
 
 class Rooms:
@@ -181,14 +185,14 @@ def best_fit(lengths: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.
     return sequence, offset
 
 
-def pack(pieces: DataFrame, length: str = "length", window: int = WINDOW) -> DataFrame:
+def pack(cut: DataFrame, length: str = "length", window: int = WINDOW) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, where a piece starts in its sequence.
 
     ``length`` holds 1 to ``window``. The pieces are staged, so pass the columns
     that are needed: lengths for a plan, ids to write the sequences out.
     """
-    columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    staged = stage(pieces.select(F.struct(*columns).alias("_piece"), F.col(length).cast("int").alias("_length"),
+    columns = [c for c in cut.columns if c not in ("sequence_id", "offset")]
+    staged = stage(cut.select(F.struct(*columns).alias("_piece"), F.col(length).cast("int").alias("_length"),
                                  F.monotonically_increasing_id().alias("_row")), "pieces")
     size = staged.agg(F.sum("_length").alias("tokens"), F.count(F.lit(1)).alias("pieces")).first()
     lots = max(1, -(-(size["tokens"] or 0) // (window * LOT_WINDOWS)), -(-size["pieces"] // LOT_PIECES))

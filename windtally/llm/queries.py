@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,16 +119,14 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.get(shares, F.col("_at")).alias("explained"), F.lit(error).alias("identity_error"))
 
 
-def _crc32(ids: pa.Array) -> pa.Array:
-    """CRC-32 of each row's ids as little-endian unsigned 32-bit numbers."""
-    values, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
-    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
+def _crc32(ids: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """CRC-32 of each piece's ids as little-endian unsigned 32-bit numbers."""
+    values = ids.astype("<u4")
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(borders[:-1], borders[1:])], pa.int64())
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document's tokens lie in training sequences of one length."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    docs = table(spark, tables_dir, "documents").select("doc_id", packing.token_ids(F.col("text"), tokenizer).alias("ids"))
-    pieces = packing.cut(docs).withColumn("ids_crc32", F.arrow_udf(_crc32, "bigint")("ids")).drop("ids")
-    return packing.pack(pieces).select(
-        "doc_id", "start", F.col("length").cast("bigint"), "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    cut = packing.pieces(table(spark, tables_dir, "documents").select("doc_id", "text"), "text",
+                         os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), keep=_crc32, kept="ids_crc32 bigint")
+    return packing.pack(cut).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
