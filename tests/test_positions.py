@@ -74,3 +74,27 @@ def test_record_start_positions(spark, small, scratch):
     assert {(r["shard_id"], r["cursor"]) for r in back} == {
         (r["shard_id"], r["start_cursor"]) for r in starts.collect()
         if r["start_cursor"] is not None}
+
+
+def test_recording_the_same_positions_twice_commits_once(spark, scratch):
+    target = f"{scratch}/commits"
+    starts = spark.createDataFrame([(0, 7), (1, 3), (2, None)], "shard_id bigint, start_cursor bigint")
+    first = sorted(map(tuple, P.record_start_positions(starts, "g", target).collect()))
+    again = sorted(map(tuple, P.record_start_positions(starts, "g", target).collect()))
+    assert first == again and len(first) == spark.read.parquet(target).count() == 2
+    moved = P.record_start_positions(starts.where("shard_id = 1").withColumn("start_cursor", starts.start_cursor + 1), "g", target)
+    assert [(r.shard_id, r.cursor) for r in moved.collect()] == [(1, 4)]
+    back = P.record_start_positions(starts.where("shard_id = 1"), "g", target).collect()
+    assert [(r.shard_id, r.cursor) for r in back] == [(1, 3)] and spark.read.parquet(target).count() == 4
+
+
+def test_ordered_scans_keep_null_keys(spark):
+    from windtally.operators.scans import previous_value, running_max
+
+    rows = [(k, i, 10 * i) for k in (None, "a") for i in range(40)]
+    df = spark.createDataFrame(rows, "k string, at bigint, v bigint")
+    for per_block in (8, 1000):
+        found = previous_value(df, ["k"], "at", "v", "v", "before", rows_per_block=per_block).collect()
+        assert {(r.k, r.at): r.before for r in found} == {(k, i): v - 10 if i else None for k, i, v in rows}
+        found = running_max(df, ["k"], "at", "v", "before", "after", rows_per_block=per_block).collect()
+        assert {(r.k, r.at): (r.before, r.after) for r in found} == {(k, i): (v - 10 if i else None, v) for k, i, v in rows}

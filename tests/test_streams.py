@@ -283,3 +283,54 @@ def test_per_shard_lateness_stream_matches_table_rule(spark, small, scratch):
     SL.run_drop_late_stream(spark, f"{two}/landing/*", f"{two}/ck", f"{two}/state",
                             max_files_per_trigger=1)
     assert spark_rows(SL.read_drop_late_documents(spark, f"{two}/state")) == want
+
+
+def test_flagship_stream_outlives_its_folded_state(spark, small, scratch, monkeypatch):
+    """Several folds of the carried state within one run, and a fold after restarts."""
+    from windtally.plans import lateness
+    from windtally.sinks import changelog
+    from windtally.streaming import lateness as SL
+
+    monkeypatch.setattr(changelog, "FOLD_AFTER", 2)
+    batches = log_batches(spark, small)
+    marks = batches.select(F.percentile_approx("cursor", [i / 6 for i in range(1, 6)], 10_000)).first()[0]
+    bounds = [-1, *marks, 1 << 62]
+    for i, (low, high) in enumerate(zip(bounds, bounds[1:])):
+        part = batches.where((F.col("cursor") > low) & (F.col("cursor") <= high))
+        _land(part, f"{scratch}/landing", f"part-{i}")
+        if i >= 3:  # the first four parts in one run, then a run for each
+            SL.run_drop_late_stream(spark, f"{scratch}/landing/*", f"{scratch}/ck", f"{scratch}/state",
+                                    max_files_per_trigger=1)
+    assert spark_rows(SL.read_drop_late_documents(spark, f"{scratch}/state")) == spark_rows(
+        lateness.access_log_hits_drop_late(spark, small))
+
+
+def test_short_runs_fold_too_and_corrections_stay_below_later_changes(spark, scratch, monkeypatch):
+    from windtally.sinks import changelog
+
+    monkeypatch.setattr(changelog, "FOLD_AFTER", 3)
+    target = f"{scratch}/log"
+
+    def run(epoch, rows):
+        changelog.ChangeWriter(target, f"{scratch}/ck", ["k"])(spark.createDataFrame(rows, "k int, v string"), epoch)
+
+    def held():
+        return {r["k"]: r["v"] for r in changelog.read_latest(spark, target, ["k"]).collect()}
+
+    for epoch in range(9):
+        run(epoch, [(1, f"v{epoch}"), (100 + epoch, "once")])
+    assert held() == {1: "v8", **{100 + e: "once" for e in range(9)}}
+    log = changelog.read_log(spark, target, "k int, v string, epoch bigint")
+    assert log.select("epoch").distinct().count() <= 4
+    changelog.amend(spark.createDataFrame([(1, "amended"), (100, "amended")], "k int, v string"), target)
+    assert (held()[1], held()[100]) == ("amended", "amended")
+    run(9, [(1, "v9")])
+    assert (held()[1], held()[100]) == ("v9", "amended")
+
+
+def test_start_positions_are_kept_with_the_checkpoint(spark, scratch):
+    from windtally.session import write_once
+
+    first = write_once(spark.createDataFrame([(0, 5)], "shard_id bigint, start_cursor bigint"), f"{scratch}/starts")
+    later = write_once(spark.createDataFrame([(0, 9)], "shard_id bigint, start_cursor bigint"), f"{scratch}/starts")
+    assert [tuple(r) for r in first.collect()] == [tuple(r) for r in later.collect()] == [(0, 5)]

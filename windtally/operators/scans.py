@@ -28,6 +28,13 @@ def count_at_most(borders: Column, value: Column, most: int) -> Column:
         F.get(borders, at + jump - 1) <= value, at + jump).otherwise(at))
 
 
+def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on equal keys, null being equal to null."""
+    named = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys]
+    return left.join(named, same, how).drop(*[f"_right_{k}" for k in keys])
+
+
 def with_blocks(df: DataFrame, keys: Sequence[str], order: str,
                 rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Add ``_block``: the contiguous range of ``order`` a row falls in, per key.
@@ -38,10 +45,10 @@ def with_blocks(df: DataFrame, keys: Sequence[str], order: str,
     large = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(
         F.col("_n") > rows_per_block).drop("_n")
     shares = [k / BLOCKS for k in range(1, BLOCKS)]
-    borders = df.select(*keys, order).join(large, list(keys)).groupBy(*keys).agg(
+    borders = join_keys(df.select(*keys, order), large, keys).groupBy(*keys).agg(
         F.percentile_approx(order, shares, 2 * BLOCKS).alias("_borders"))
     block = F.coalesce(count_at_most(F.col("_borders"), F.col(order), BLOCKS - 1), F.lit(0))
-    return df.join(borders, list(keys), "left").withColumn("_block", block).drop("_borders")
+    return join_keys(df, borders, keys, "left").withColumn("_block", block).drop("_borders")
 
 
 def totals_before(df: DataFrame, keys: Sequence[str], order: str,
@@ -65,7 +72,7 @@ def totals_before(df: DataFrame, keys: Sequence[str], order: str,
     carried = blocks.select(*keys, "_block", *[
         total(f"_in_{name}").over(earlier_blocks).alias(f"_pre_{name}")
         for name, (total, _) in totals.items()])
-    scanned = blocked.join(carried, [*keys, "_block"])
+    scanned = join_keys(blocked, carried, [*keys, "_block"])
     for name, (total, c) in totals.items():
         before, own = F.col(f"_pre_{name}"), total(c).over(earlier_rows)
         both = F.coalesce(before + own, before, own) if total is F.sum else F.greatest(before, own)
@@ -99,6 +106,6 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: str, tiebreak: str
     carried = last.select(*keys, "_block", F.lag("_last").over(earlier).alias("_carry"))
     in_block = Window.partitionBy(*keys, "_block").orderBy(order, tiebreak)
     first_in_block = F.row_number().over(in_block) == 1
-    scanned = blocked.join(carried, [*keys, "_block"]).withColumn(
+    scanned = join_keys(blocked, carried, [*keys, "_block"]).withColumn(
         out, F.when(first_in_block, F.col("_carry")).otherwise(F.lag(value).over(in_block)))
     return scanned.drop("_carry", "_block")

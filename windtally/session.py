@@ -8,6 +8,7 @@ import warnings
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Settings every job relies on: UTC so that windows are epoch-aligned, AQE so
 # that shuffle partitions shrink or split at run time, and RocksDB for
@@ -82,7 +83,7 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(target)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """A Parquet table, or no rows if nothing has been written to ``path`` yet.
 
     Any other failure to read it is an error: state must not be taken for empty.
@@ -95,6 +96,15 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def write_once(df: DataFrame, target: str) -> DataFrame:
+    """What ``target`` holds; the first time, ``df`` is written there."""
+    spark = df.sparkSession
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/_SUCCESS")
+    if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+        df.write.mode("overwrite").parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller has written in this run and no longer needs."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -12,8 +12,14 @@ checkpoint, such as a replay, therefore gets a run number of its own, kept
 with the checkpoint, and its epochs come after those of all earlier runs: it
 overwrites the rows it recounts and leaves the others alone.
 
-:class:`ChangeWriter` also folds the epochs it has written into one now and
-then, so a long-running job keeps a bounded number of folders.
+Now and then the log is folded: the latest row of every key goes into one
+folder, and from then on only that folder and later ones are read. This counts
+the folders of all runs, so that jobs which run for a few micro-batches at a
+time fold too. A job deletes the folded folders that it has written itself. Those
+of earlier runs are only left unread; a retention rule of the storage may clear them.
+
+:func:`amend` puts corrections after all changes so far and before those of the
+next micro-batch, so a job that goes on afterwards still has the last word.
 """
 
 from __future__ import annotations
@@ -23,10 +29,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StructType
+
 from windtally.session import discard, read_or_empty
 
 EPOCH = "epoch"
-RUN_STEP = 1 << 40  # epochs of one run; even numbers are micro-batches, odd ones folded
+RUN_STEP = 1 << 40  # epochs of one run
+BATCH_STEP = 1 << 10  # from one micro-batch to the next; corrections and folds take the numbers between
 FOLD_AFTER = 64
 
 
@@ -36,12 +45,38 @@ def write_changes(changes: DataFrame, target: str, epoch_id: int) -> None:
 
 
 def read_latest(spark: SparkSession, target: str, key: Sequence[str],
-                schema: str | None = None) -> DataFrame:
+                schema: str | StructType | None = None) -> DataFrame:
     """The current table: per key, the row written by the latest epoch."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return latest(reader.parquet(target), key)
+    return latest(read_log(spark, target, schema or spark.read.parquet(target).schema), key)
+
+
+def _folds(target: str) -> str:
+    return f"{target.rstrip('/')}-folds"
+
+
+def read_log(spark: SparkSession, target: str, schema: str | StructType) -> DataFrame:
+    """All changes that still count: those of the newest fold and later ones."""
+    folded = read_or_empty(spark, _folds(target), f"{EPOCH} bigint").agg(F.max(EPOCH)).first()[0]
+    log = read_or_empty(spark, target, schema)
+    return log if folded is None else log.where(F.col(EPOCH) >= folded)
+
+
+def fold(spark: SparkSession, target: str, key: Sequence[str], before: int,
+         at_least: int | None = None) -> bool:
+    """Fold all changes earlier than epoch ``before`` if there are ``at_least`` so many epochs.
+
+    The fold takes the number below ``before``, a micro-batch's. It is noted once it is
+    complete; if the job stops earlier, the folded epochs are still read.
+    """
+    # The epoch column comes from the folder names, so the files' own schema will do.
+    schema = spark.read.parquet(target).schema
+    log = read_log(spark, target, schema).where(F.col(EPOCH) < before)
+    epochs = log.select(EPOCH).distinct().count()
+    if epochs < (FOLD_AFTER if at_least is None else at_least):
+        return False
+    write_changes(latest(log, key), target, before - 1)
+    spark.range(1).select(F.lit(before - 1).cast("bigint").alias(EPOCH)).write.mode("append").parquet(_folds(target))
+    return True
 
 
 def latest(log: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -53,6 +88,12 @@ def latest(log: DataFrame, key: Sequence[str]) -> DataFrame:
     return log.groupBy(*key).agg(newest).where("v is not null").select(*key, *[F.col("v")[c].alias(c) for c in values])
 
 
+def amend(changes: DataFrame, target: str) -> None:
+    """Correct rows of a table outside its job. The changes may depend on the table."""
+    known = read_or_empty(changes.sparkSession, target, f"{EPOCH} bigint")
+    write_changes(changes, target, (known.agg(F.max(EPOCH)).first()[0] or 0) + 1)
+
+
 def run_number(spark: SparkSession, target: str, checkpoint: str) -> int:
     """The run of a job: that of its checkpoint, or one after all runs in ``target``."""
     note = f"{checkpoint.rstrip('/')}/changelog-run"
@@ -80,31 +121,27 @@ class ChangeWriter:
         self.target, self.checkpoint, self.key = target.rstrip("/"), checkpoint, key
         self.prepare, self.deliver = prepare, deliver
         self.first = 0 if checkpoint is None else None
-        self.written: list[int] = []  # complete epochs of this process
+        self.since_look = FOLD_AFTER  # micro-batches since the log was last looked through
+        self.written: set[int] = set()  # epochs of this process that are not folded
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         if self.first is None:
             self.first = RUN_STEP * run_number(spark, self.target, self.checkpoint)
-        epoch = self.first + 2 * epoch_id
-        if len(self.written) >= FOLD_AFTER:
-            self._fold(spark)
+        epoch = self.first + BATCH_STEP * epoch_id
         write_changes(self.prepare(batch) if self.prepare else batch, self.target, epoch)
         if self.deliver is not None:
             self.deliver(spark.read.parquet(f"{self.target}/{EPOCH}={epoch}"))
-        if epoch not in self.written:
-            self.written.append(epoch)
-
-    def _fold(self, spark: SparkSession) -> None:
-        """Replace the epochs written so far by one that holds their latest rows.
-
-        Spark has committed them once it starts the next micro-batch, so none
-        is written again. If the job stops in between, both are there and agree.
-        """
-        folders = [f"{self.target}/{EPOCH}={e}" for e in self.written]
-        log = spark.read.option("basePath", self.target).parquet(*folders)
-        folded = max(self.written) | 1
-        write_changes(latest(log, self.key), self.target, folded)
-        for folder in folders:
-            discard(spark, folder)
-        self.written = [folded]
+        self.since_look += 1
+        if self.since_look >= FOLD_AFTER:
+            self._fold(spark, epoch)
+        self.written.add(epoch)
+
+    def _fold(self, spark: SparkSession, epoch: int) -> None:
+        """Fold what earlier micro-batches wrote: Spark has committed them and
+        writes none of them again. ``batch`` may read them, so it comes first."""
+        self.since_look = 0
+        if fold(spark, self.target, self.key, epoch):
+            for old in self.written:
+                discard(spark, f"{self.target}/{EPOCH}={old}")
+            self.written = {epoch - 1}

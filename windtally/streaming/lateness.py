@@ -34,7 +34,7 @@ from windtally.operators import counting, requests
 from windtally.operators import watermarks as W
 from windtally.operators.logs import BATCH_KEY
 from windtally.operators.requests import DEFAULT_KEY, DEFAULT_PATH
-from windtally.session import discard, ensure_utc, fresh_dir, read_or_empty
+from windtally.session import discard, ensure_utc, fresh_dir
 from windtally.sinks import changelog
 from windtally.streaming.sources import distinct_narrow_batches, log_batch_stream, table_glob
 
@@ -64,11 +64,11 @@ class ShardLateness:
 
     def __call__(self, micro: DataFrame, epoch: int) -> None:
         spark, work = micro.sparkSession, f"{self.state_dir}/work-{epoch}"
-        before = F.col(changelog.EPOCH) < 2 * epoch
+        before = F.col(changelog.EPOCH) < changelog.BATCH_STEP * epoch
         fresh = _stage(micro, f"{work}/batches")
         hits = _stage(requests.path_hits(fresh, self.path, self.key), f"{work}/hits")
 
-        carried = read_or_empty(spark, self.watermarks.target, WATERMARKS_SCHEMA).where(before)
+        carried = changelog.read_log(spark, self.watermarks.target, WATERMARKS_SCHEMA).where(before)
         carried = _stage(carried.groupBy("shard_id").agg(F.max("watermark_ms").alias("carried_ms")),
                          f"{work}/watermarks")
         scanned = W.shard_watermarks(hits, fresh.select(*BATCH_KEY)).join(carried, "shard_id", "left")
@@ -83,7 +83,7 @@ class ShardLateness:
                        .agg(F.count(F.lit(1)).alias("new_hits"), first.alias("new_first")),
                        f"{work}/changes")
         earliest = delta.select(F.min("window_start")).scalar()
-        log = read_or_empty(spark, self.counts.target, COUNTS_SCHEMA)
+        log = changelog.read_log(spark, self.counts.target, COUNTS_SCHEMA)
         stored = changelog.latest(log.where(before & (F.col("window_start") >= earliest)), counting.COUNT_KEY)
         changed = delta.join(stored.drop("window_end"), counting.COUNT_KEY, "left").select(
             "window_start", "window_end", "path", "key_value",
@@ -100,16 +100,16 @@ class ShardLateness:
     def _fired(self, spark: SparkSession, carried: DataFrame, epoch: int) -> DataFrame:
         """Counts of windows that the lowest watermark has passed since the last
         micro-batch, or that it had passed and that have changed."""
-        known = read_or_empty(spark, self.watermarks.target, WATERMARKS_SCHEMA)
+        known = changelog.read_log(spark, self.watermarks.target, WATERMARKS_SCHEMA)
         low = known.groupBy("shard_id").agg(F.max("watermark_ms").alias("ms")).agg(F.min("ms")).first()[0]
         previous = carried.agg(F.min("carried_ms")).first()[0]
         last_ms = F.unix_millis("window_end") - 1
-        due = F.col(changelog.EPOCH) == 2 * epoch
+        due = F.col(changelog.EPOCH) == changelog.BATCH_STEP * epoch
         if previous is None or low is None:
             due = F.lit(low is not None)
         else:
             due = due | (last_ms > previous)
-        log = read_or_empty(spark, self.counts.target, COUNTS_SCHEMA)
+        log = changelog.read_log(spark, self.counts.target, COUNTS_SCHEMA)
         return with_first(changelog.latest(log.where(due & (last_ms <= F.lit(low))), counting.COUNT_KEY))
 
 
@@ -141,7 +141,7 @@ def run_drop_late_stream(spark: SparkSession, source: str | DataFrame, checkpoin
 
 def read_drop_late_documents(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current counts with first-hit fields, documents and ids."""
-    log = read_or_empty(spark, f"{state_dir}/counts", COUNTS_SCHEMA)
+    log = changelog.read_log(spark, f"{state_dir}/counts", COUNTS_SCHEMA)
     counts = with_first(changelog.latest(log, counting.COUNT_KEY))
     return counts.select(
         *counts.columns,
@@ -150,7 +150,6 @@ def read_drop_late_documents(spark: SparkSession, state_dir: str) -> DataFrame:
         hit_doc_id(F.col("window_start"), F.col("path"), F.col("key_value")).alias("doc_id"))
 
 
-
 def access_log_hits_drop_late_stream(spark: SparkSession, tables_dir: str,
                                      path: str = DEFAULT_PATH,
                                      key: str = DEFAULT_KEY) -> DataFrame:
