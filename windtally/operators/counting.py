@@ -8,7 +8,7 @@ per task, not one row per hit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windtally.functions.formats import hit_doc_id, hit_document
@@ -30,21 +30,23 @@ def count_hits(hits: DataFrame, window_ms: int = MINUTE_MS) -> DataFrame:
         "path", "key_value", "hits")
 
 
-def count_hits_with_first(hits: DataFrame, window_ms: int = MINUTE_MS) -> DataFrame:
+def count_hits_with_first(hits: DataFrame, window_ms: int = MINUTE_MS, **further: Column) -> DataFrame:
     """Hits per window with the request and batch times of the first hit.
 
     "First" is the smallest ``(cursor, shard_id, group_idx, log_idx)``, the
     order in which a single consumer would see the hits, so the result does not
-    depend on how Spark partitions the input.
+    depend on how Spark partitions the input. ``further`` names more aggregates.
     """
     first = F.min(F.struct("cursor", "shard_id", "group_idx", "log_idx",
                            "request_ms", "batch_min_ms"))
-    agg = hits.groupBy(*COUNT_KEY).agg(F.count(F.lit(1)).alias("hits"), first.alias("first"))
+    agg = hits.groupBy(*COUNT_KEY).agg(F.count(F.lit(1)).alias("hits"), first.alias("first"),
+                                      *[c.alias(name) for name, c in further.items()])
     return agg.select(
         "window_start", plus_ms(F.col("window_start"), window_ms).alias("window_end"),
         "path", "key_value", "hits",
         F.col("first")["request_ms"].alias("first_request_ms"),
         F.col("first")["batch_min_ms"].alias("first_batch_min_ms"),
+        *further,
     )
 
 

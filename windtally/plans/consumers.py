@@ -17,8 +17,9 @@ from windtally.functions import uri as U
 from windtally.operators import counting, logs, requests
 from windtally.operators.requests import DEFAULT_KEY, DEFAULT_PATH
 from windtally.operators.scans import totals_before
-from windtally.session import ensure_utc, stage
+from windtally.session import ensure_utc, fresh_dir, stage
 from windtally.sinks.files import bulk_lines
+from windtally.sources import archive
 from windtally.sources import positions as P
 from windtally.sources.tables import checkpoint_commits, log_batches, shards, tracked_paths
 
@@ -198,3 +199,12 @@ def search_bulk_file(spark: SparkSession, tables_dir: str, path: str = DEFAULT_P
                               columns=counting.DOCUMENT_HIT_COLUMNS)
     docs = counting.with_documents(counting.count_hits_with_first(hits))
     return bulk_lines(docs, index)
+
+
+def log_archive_replay(spark: SparkSession, tables_dir: str, t: int = 1772422230000) -> DataFrame:
+    """Archive the log in segments of a shard and hour, and replay it from ``t`` (epoch ms):
+    what each segment holds and how much of it the replay reads."""
+    ensure_utc(spark)
+    folder = fresh_dir(spark, "log-archive")
+    archive.write_archive(log_batches(spark, tables_dir), folder)
+    return archive.replayed_segments(spark, folder, t)

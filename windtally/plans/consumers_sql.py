@@ -148,3 +148,15 @@ SELECT commit_id, consumer_group, shard_id, cursor, committed_at, newest_cursor,
     - (SELECT source_ts_ms FROM b WHERE b.shard_id = n.shard_id AND b.cursor = n.cursor) END AS lag_ms
 FROM n
 """
+
+LOG_ARCHIVE_REPLAY = """
+WITH b AS (SELECT DISTINCT shard_id, cursor, source_ts_ms FROM log_batches),
+starts AS (SELECT shard_id, min(cursor) AS start_cursor FROM b WHERE source_ts_ms >= 1772422230000 GROUP BY 1)
+SELECT shard_id,
+       make_timestamp((source_ts_ms - source_ts_ms % 3600000) * 1000) AS hour_start,
+       min(cursor) AS first_cursor, max(cursor) AS last_cursor,
+       min(source_ts_ms) AS first_ts_ms, max(source_ts_ms) AS last_ts_ms,
+       count(*) AS batches, count(*) FILTER (cursor >= start_cursor) AS replayed
+FROM b LEFT JOIN starts USING (shard_id)
+GROUP BY 1, 2
+"""

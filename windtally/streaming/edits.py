@@ -56,3 +56,21 @@ def live_edit_volume(edits: DataFrame, window: str = "5 seconds") -> DataFrame:
     return totals.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
         "user", "byte_total", edit_message(F.col("user"), F.col("byte_total")).alias("value"), "edits")
+
+
+def recorded_edit_volume(edits: DataFrame, ends: DataFrame, window: str = "5 seconds") -> DataFrame:
+    """Net bytes per user per window of a recording, with ``arrival_time`` as the clock.
+
+    A window is emitted once, when a later edit has moved the recorded time past
+    its end; a row of ``ends`` moves it past all of them. Copies of an edit have
+    equal arrival times, so they are only remembered until the clock has passed.
+    """
+    columns = ["edit_id", "arrival_time", "user", "byte_diff"]
+    timed = edits.select(*columns).union(ends.select(*columns)).withWatermark("arrival_time", "1 millisecond")
+    distinct = timed.dropDuplicates(["edit_id", "arrival_time"])
+    totals = distinct.groupBy(F.window("arrival_time", window), "user").agg(
+        F.sum(F.col("byte_diff").cast("bigint")).alias("byte_total"),
+        F.count("edit_id").alias("edits")).where(F.col("edits") > 0)
+    return totals.select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        "user", "byte_total", edit_message(F.col("user"), F.col("byte_total")).alias("value"))

@@ -121,6 +121,18 @@ def with_first(counts: DataFrame) -> DataFrame:
         F.col("first.batch_min_ms").alias("first_batch_min_ms"))
 
 
+def saved_open_windows(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Windows that a stopped job still holds open, with their counts so far.
+
+    They would be lost with its state. Only the state is read, not the log, and
+    looking changes nothing, so the job can go on from it.
+    """
+    highest = changelog.read_log(spark, f"{state_dir}/watermarks", WATERMARKS_SCHEMA).agg(F.max("watermark_ms")).first()[0]
+    counts = changelog.read_latest(spark, f"{state_dir}/counts", counting.COUNT_KEY, COUNTS_SCHEMA)
+    is_open = F.lit(True) if highest is None else F.unix_millis("window_end") - 1 > highest
+    return counts.where(is_open).select("window_start", "window_end", "path", "key_value", "hits")
+
+
 def run_drop_late_stream(spark: SparkSession, source: str | DataFrame, checkpoint: str,
                          state_dir: str, path: str = DEFAULT_PATH, key: str = DEFAULT_KEY,
                          max_files_per_trigger: int | None = None,
