@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.texts import SCHEMA, odd_documents, prose
 from windtally.llm import mixing, pieces, sharding
 from windtally.llm.queries import VOCABULARY_FILE, vocabulary
+from windtally.llm.text import in_share
 
 
 def sharded(docs, shards):
@@ -117,3 +118,18 @@ def test_mixing_odd_rows(spark, rows):
     kept = mixing.mix(docs, mixing.corpus_dimensions(), mixing.estimated_tokens(F.col("text"))).collect()
     assert bool(kept) == bool(rows) and {r.doc_id for r in kept} <= {r[0] for r in rows}
     assert sum(r.doc_id == 13 for r in kept) in (0, 2)
+
+
+def test_mixing_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame(odd_documents(), SCHEMA).withColumns({c: F.lit(c) for c in ("probability", "mix", "cell", "key")})
+    kept = mixing.mix(docs, mixing.corpus_dimensions(), mixing.estimated_tokens(F.col("text")), out="share", keep_share=1.0)
+    assert kept.columns == [*docs.columns, "share"]
+    assert {(r.probability, r.mix, r.cell, r.key) for r in kept.collect()} == {("probability", "mix", "cell", "key")}
+
+
+def test_samples_do_not_grow_with_partitions(spark):
+    """What arrives to draw 100 rows from is about 200, whatever the table."""
+    for rows, parts in ((20_000, 2), (20_000, 64), (150, 8)):
+        table = spark.range(0, rows, 1, parts)
+        arrived = table.where(in_share(F.xxhash64("id"), 100, rows)).count()
+        assert min(rows, 100) <= arrived <= min(rows, 300)

@@ -133,6 +133,14 @@ def test_ties_among_many_vectors_go_to_the_smallest_ids(spark):
     assert [r.vec_id for r in found] == [836, 837, 838]
 
 
+def test_repeated_rows_leave_room_for_others(spark):
+    """Thirteen equal vectors, each delivered four times, one of another length, and some farther ones."""
+    rows = [(i, [1.0, 2.0]) for i in range(13)] * 4 + [(50 + i, [1.0, 3.0 + i]) for i in range(9)] + [(99, [1.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    found = nearest.nearest(table, F.col("vec_id") == 0, k=14).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [*range(1, 13), 50, 51]
+
+
 @pytest.mark.parametrize("ids", [[], [0], [0, 100, 7]])
 def test_few_vectors(spark, ids):
     table = spark.createDataFrame([(i, [1.0, float(i)]) for i in ids], "vec_id bigint, embedding array<float>")

@@ -135,22 +135,21 @@ def with_probability(cells: DataFrame, keep_share: float) -> DataFrame:
 
 def mix(docs: DataFrame, dimensions: Mapping[str, Column], tokens: Column, key: str = "doc_id",
         flatten: float = 0.7, keep_share: float = 0.7,
-        targets: Mapping[str, Mapping[str, float]] | None = None, seed: int = 0) -> DataFrame:
-    """The sampled documents, with ``mix``: their dimensions, tokens and probability.
+        targets: Mapping[str, Mapping[str, float]] | None = None, seed: int = 0, out: str = "mix") -> DataFrame:
+    """The sampled documents, with the column ``out``: their dimensions, tokens and probability.
 
     ``dimensions`` maps names to columns, and ``targets`` some of those names
     to the share of each value; values without a share are left out.
     """
     names = list(dimensions)
-    described = docs.withColumn("mix", F.struct(
+    described = docs.select(F.struct(*docs.columns).alias("document"), F.col(key).alias("key"), F.struct(
         *[F.coalesce(c.cast("string"), F.lit("")).alias(d) for d, c in dimensions.items()],
-        tokens.cast("bigint").alias("tokens")))
+        tokens.cast("bigint").alias("tokens")).alias("mix"))
     cells = stage(described.groupBy(*[F.col(f"mix.{d}").alias(d) for d in names])
                   .agg(F.sum("mix.tokens").alias("tokens")), "mixture")
     weights = with_probability(rake(cells, names, flatten, targets or {}), keep_share)
-    weights = weights.select(F.struct(*names).alias("_cell"), "probability")
-    return (described.withColumn("_cell", F.struct(*[F.col(f"mix.{d}").alias(d) for d in names]))
-            .join(weights, "_cell")
-            .where(unit_interval(seed, F.col(key)) < F.col("probability"))
-            .withColumn("mix", F.col("mix").withField("probability", F.col("probability")))
-            .drop("_cell", "probability"))
+    weights = weights.select(F.struct(*names).alias("cell"), "probability")
+    kept = (described.withColumn("cell", F.struct(*[F.col(f"mix.{d}").alias(d) for d in names])).join(weights, "cell")
+            .where(unit_interval(seed, F.col("key")) < F.col("probability")))
+    return kept.select(*[F.col("document")[c].alias(c) for c in docs.columns if c != out],
+                       F.col("mix").withField("probability", F.col("probability")).alias(out))

@@ -14,7 +14,7 @@ share of the table is searched and compared once. Partitions are compared in
 blocks of bounded size.
 
 Vectors that are null, all zero, or hold null or non-finite components take no
-part. Ties go to the smaller id. With fewer than ``k`` candidates all are returned.
+part, nor do those of another length than most have. Repeated rows count once. Ties go to the smaller id. With fewer than ``k`` candidates all are returned.
 """
 
 from __future__ import annotations
@@ -28,11 +28,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from windtally.llm.text import in_share
 from windtally.session import stage
 
 SAMPLE_ROWS = 6_000       # bound of what the classifier is fitted on
 GRAPH_NEIGHBOURS = 10
-PARTITIONS = 16
+PARTITIONS = 16           # at least; a larger table gets one for every PARTITION_ROWS vectors
+PARTITION_ROWS = 100_000
+MOST_PARTITIONS = 128     # that the sample can teach to tell apart
 PROBE_SHARE = 0.97
 BLOCK_ROWS = 8_192        # vectors compared with a block of queries at a time
 QUERY_ROWS = 1_024
@@ -172,17 +175,22 @@ def _routed(vectors: DataFrame, router: Router, share: float, sizes: np.ndarray
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 10, key: str = "vec_id", vector: str = "embedding",
-            parts: int = PARTITIONS, share: float = PROBE_SHARE) -> DataFrame:
+            parts: int | None = None, share: float = PROBE_SHARE) -> DataFrame:
     """The ``k`` nearest other rows found for every row that ``queries`` selects:
     ``query_id``, ``rank`` from 1, the neighbour's key and its Euclidean ``score``."""
     rows = vectors.select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("vector"),
                           queries.alias("asks")).where(_usable(F.col("vector")) & F.col("id").isNotNull())
     # The k + 1 smallest ids of a vector: one of them may be the query itself.
+    lengths = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
+    rows = rows.where(F.size("vector") == F.lit(lengths and lengths["size"]))
     same = Window.partitionBy("vector").orderBy("id")
-    near_ids = (rows.withColumn("_n", F.row_number().over(same)).where(F.col("_n") <= k + 1)
+    near_ids = (rows.select("id", "vector").distinct().withColumn("_n", F.row_number().over(same)).where(F.col("_n") <= k + 1)
                 .groupBy("vector").agg(F.sort_array(F.collect_set("id")).alias("ids")))
     index = stage(near_ids.withColumn("code", F.xxhash64("vector")), "vectors")
-    sample = index.orderBy("code").limit(SAMPLE_ROWS).select("vector").toArrow()
+    known = index.count()
+    parts = parts or min(MOST_PARTITIONS, max(PARTITIONS, known // PARTITION_ROWS))
+    sample = (index.where(in_share(F.col("code"), SAMPLE_ROWS, known)).orderBy("code").limit(SAMPLE_ROWS)
+              .select("vector").toArrow())
     if not sample.num_rows:
         return rows.select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), F.col("id").alias(key),
                            F.lit(0.0).alias("score")).limit(0)

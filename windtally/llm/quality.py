@@ -21,7 +21,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windtally.llm.text import bind, words
+from windtally.llm.text import bind, in_share, words
 
 WINDOW = 5
 MIN_WORDS = 10
@@ -120,7 +120,8 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int,
     The sample is drawn by a hash of the key, so a rerun learns the same
     rules. Its bound also bounds the broadcast and what reaches the driver.
     """
-    sample = (labels.where(F.col("quality").isNotNull() & F.col(key).isNotNull())
+    usable = labels.where(F.col("quality").isNotNull() & F.col(key).isNotNull())
+    sample = (usable.where(in_share(F.xxhash64(key), max_examples, usable.count()))
               .select(F.col(key).alias("_key"), (F.col("quality") == 0).alias("_low"))
               .orderBy(F.xxhash64("_key"), "_low").limit(max_examples))
     measured = (docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))

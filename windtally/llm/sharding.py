@@ -8,7 +8,7 @@ the whole order of sizes, and equal parts of that order become the shards.
 
 The shards' sizes differ by little more than one record. Records are ordered by
 group, so records of one group (copies of a text) go to the same shard, unless
-the group is larger than ``SPLIT_SHARE`` of a shard: then it is split like any
+the group is larger than a given share of a shard: then it is split like any
 other stretch, and no task ever needs a whole group.
 
 Null groups and keys are values of their own. Fully equal rows are told apart
@@ -27,7 +27,7 @@ RANGES_PER_SHARD = 16
 SAMPLES_PER_RANGE = 24
 OVERFULL = 3
 SPLIT_INTO = 6
-SPLIT_SHARE = 0.005
+SPLIT_SHARE = 0.005      # of a shard
 
 Splitter = tuple[int, int]
 
@@ -54,7 +54,10 @@ def _splitters(rows: DataFrame, ranges: int) -> list[Splitter]:
 
     A range is overfull by what it holds beside its largest record.
     """
-    drawn = rows.select("_group", "_row", _draw(0).alias("_draw")).orderBy("_draw").limit(ranges * SAMPLES_PER_RANGE)
+    # About twice as many records as wanted have so small a number, however many partitions there are.
+    wanted, total = ranges * SAMPLES_PER_RANGE, rows.agg(F.sum(F.greatest("_size", F.lit(1)))).first()[0] or 1
+    drawn = (rows.select("_group", "_row", _draw(0).alias("_draw")).where(F.col("_draw") <= 2 * wanted / total)
+             .orderBy("_draw").limit(wanted))
     chosen = sorted((r["_group"], r["_row"]) for r in drawn.collect())[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
     seed = 0
     while True:
@@ -71,9 +74,12 @@ def _splitters(rows: DataFrame, ranges: int) -> list[Splitter]:
         chosen = sorted({*chosen, *((r["_group"], r["_row"]) for r in more.select("_group", "_row").collect())})
 
 
-def assign_shards(records: DataFrame, shards: int, size: Column, group: Column) -> DataFrame:
+def assign_shards(records: DataFrame, shards: int, size: Column, group: Column,
+                  split_share: float = SPLIT_SHARE) -> DataFrame:
     """Add ``shard`` (from 0) and ``slot``, the record's gapless number in its shard.
 
+    Groups of more than ``split_share`` of a shard may be split, smaller ones stay together.
+
     The records are staged and sorted within ranges, so pass the columns that
     are needed: keys and sizes for a plan, whole records to write them out.
     """
@@ -101,7 +107,7 @@ def assign_shards(records: DataFrame, shards: int, size: Column, group: Column)
               .withColumns({"_start": F.min("_offset").over(in_group), "_held": F.sum("_size").over(in_group)})
               .join(F.broadcast(bases), "_range"))
     share = F.greatest(F.col("_all"), F.lit(1)) / shards
-    at = F.col("_base") + F.when(F.col("_held") <= SPLIT_SHARE * share, F.col("_start")).otherwise(F.col("_offset"))
+    at = F.col("_base") + F.when(F.col("_held") <= split_share * share, F.col("_start")).otherwise(F.col("_offset"))
     placed = stage(placed.select(
         "_record", "_range", "_group", "_row",
         F.least(F.floor(at / share), F.lit(shards - 1)).cast("int").alias("shard")), "shard-places")

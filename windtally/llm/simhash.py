@@ -207,7 +207,7 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text",
     place = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"),
                      F.monotonically_increasing_id().alias("row"))
     # Written once, as row numbers may differ when the documents are read again.
-    rows = stage(docs.withColumn("_place", place), "numbered-documents")
-    groups = near_duplicates(rows, "_place", text, shingle_words)
-    others = groups.where("_place.row != component_id.row").select(F.col("_place.row").alias("_row"))
-    return rows.join(others, F.col("_place.row") == F.col("_row"), "left_anti").drop("_place")
+    rows = stage(docs.select(F.struct(*docs.columns).alias("document"), place.alias("place")), "numbered-documents")
+    groups = near_duplicates(rows.select("place", F.col(f"document.{text}").alias("text")), "place", "text", shingle_words)
+    others = groups.where("place.row != component_id.row").select(F.col("place.row").alias("row"))
+    return rows.join(others, F.col("place.row") == F.col("row"), "left_anti").select("document.*")

@@ -26,6 +26,16 @@ def utf8_bytes(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint")
 
 
+def in_share(code: Column, wanted: int, among: int) -> Column:
+    """True for about ``2 * wanted`` of ``among`` rows: those with the smallest 64-bit hash ``code``.
+
+    Filtered this way first, what arrives to draw ``wanted`` rows from does not
+    grow with the number of partitions.
+    """
+    share = min(1.0, 2 * wanted / max(among, 1))
+    return code <= F.lit(min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63)))
+
+
 def unit_interval(seed: int, *keys: Column) -> Column:
     """A repeatable pseudo-random number in [0, 1) from ``seed`` and the keys' values."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11)
