@@ -9,7 +9,8 @@ gives the same pieces however the rows are spread over tasks.
 
 Pieces hold spaces only at their start, so no piece crosses from one word into
 the next, and the lattice falls apart into one small lattice per word. Each
-task filters a word once and draws for all its occurrences together.
+task draws for all occurrences of a word together, and remembers the lattices of
+words that it meets again.
 
 The vocabulary file is read where the query is built and sent to the tasks.
 Merge-based vocabularies carry ranks and not probabilities; a piece of rank r
@@ -23,7 +24,9 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import compress
 from math import ceil
 
 import numpy as np
@@ -32,7 +35,8 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_NODES = 1 << 21     # positions of filtered words kept by a task
+MAX_NODES = 1 << 22     # positions of filtered words kept by a task
+MET_SLOTS = 1 << 23     # marks of words met, by their hash
 DRAWN_WORDS = 1 << 17   # words drawn for at once
 TOGETHER = 40           # length of words that are filtered in groups
 TINY, RAISE = 1e-200, 1e200
@@ -107,6 +111,7 @@ class Lattices(dict):
         breaks = not any("\n" in p for p in vocabulary.pieces)
         self.words = re.compile(r"\n| *[^ \n]+| +" if breaks else r" *[^ ]+| +")
         self.plain = re.compile("[" + re.escape("".join(p for p in vocabulary.pieces if len(p) == 1)) + "]+")
+        self.met = np.zeros(MET_SLOTS, bool)
         self.forget()
 
     @staticmethod
@@ -133,8 +138,28 @@ class Lattices(dict):
         self.first = array("i")
         self.share, self.piece, self.before = array("d"), array("i"), array("i")
 
-    def learn(self, words: set[str]) -> None:
-        """Filter words that are not known yet: those of one length together."""
+    def prepare(self, words: set[str]) -> None:
+        """Filter all ``words`` that are not known. Those met for the first time, mostly
+        rare ones, are only known until :meth:`leave_passing`."""
+        new = list(words.difference(self))
+        places = np.fromiter(map(hash, new), np.int64, len(new)) & (MET_SLOTS - 1)
+        again = self.met[places].tolist()
+        self.met[places] = True
+        self._learn(compress(new, again))
+        self.passing, self.passing_edges = self.nodes, len(self.share)
+        self.passing_words = [w for w, known in zip(new, again) if not known]
+        self._learn(self.passing_words)
+
+    def leave_passing(self) -> None:
+        for word in self.passing_words:
+            del self[word]
+        self.nodes = self.passing
+        del self.first[self.nodes:]
+        for edges in (self.share, self.piece, self.before):
+            del edges[self.passing_edges:]
+
+    def _learn(self, words: Iterable[str]) -> None:
+        """Filter words: those of one length together."""
         by_length: dict[int, list[str]] = {}
         for word in words:
             if len(word) <= TOGETHER and self.plain.fullmatch(word):
@@ -256,7 +281,7 @@ def encode(text: Column, key: Column, vocabulary: Vocabulary, seed: int = 0) ->
         def flush() -> None:
             if lattices.nodes > MAX_NODES:
                 lattices.forget()
-            lattices.learn(set(words).difference(lattices))
+            lattices.prepare(set(words))
             last = np.fromiter(map(lattices.__getitem__, words), np.int64, len(words))
             row, n = np.array(rows, dtype=np.int64).reshape(-1, 2).T
             place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
@@ -266,6 +291,7 @@ def encode(text: Column, key: Column, vocabulary: Vocabulary, seed: int = 0) ->
             pieces.append(ids)
             ends = np.append(0, np.cumsum(counts))[np.cumsum(n)]
             lengths[row] = np.diff(ends, prepend=0)
+            lattices.leave_passing()
             words.clear()
             rows.clear()
 
