@@ -143,6 +143,33 @@ def test_no_name_gathers_more_than_a_block(spark, monkeypatch):
             for r in found} == expected
 
 
+def test_documents_without_a_key_are_told_apart(spark):
+    """Many of them, each with a passage of its own twice, which one order or another cuts once."""
+    passages = [prose(70_000 + i, 25) for i in range(400)]
+    rows = [(None, f"{p}\n{prose(80_000 + i, 5)} {p}", "en", "a", 1) for i, p in enumerate(passages)]
+    docs = spark.createDataFrame([*rows, (1, passages[0], "en", "a", 1)], SCHEMA).withColumn("repeats", F.lit("clash"))
+    cleaned = {r.text for r in repeats.without_repeats(docs).collect()}
+    expected = {f"{p}\n{prose(80_000 + i, 5)}" for i, p in enumerate(passages)} | {""}
+    assert {t.rstrip() for t in cleaned} == expected
+    found = repeats.remove_repeats(docs.drop("repeats")).collect()
+    assert all(r.repeats.n_spans == 1 for r in found)
+
+
+def test_texts_are_shuffled_once(spark):
+    docs = spark.createDataFrame(odd_documents(), SCHEMA)
+    for cleaned in (repeats.remove_repeats(docs), repeats.without_repeats(docs)):
+        cleaned.collect()
+        plan = cleaned._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert plan.count("ReusedExchange") == 1
+
+
+def test_one_of_each_keeps_all_columns(spark):
+    clash = {c: F.lit(c) for c in ("_row", "place", "document", "component_id")}
+    docs = spark.createDataFrame(odd_documents(), SCHEMA).withColumns(clash)
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns and kept.where("_row = '_row' and place = 'place'").count() == kept.count() > 20
+
+
 def test_cleaned_texts_stay_readable(spark):
     text = {r.doc_id: r.text for r in repeats.without_repeats(spark.createDataFrame(odd_documents(), SCHEMA)).collect()}
     assert text[3] is None and text[1] == "" and "�" not in text[9] and len(text) == len({r[0] for r in odd_documents()})

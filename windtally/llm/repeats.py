@@ -22,7 +22,8 @@ one task. Where a name still holds more text than one transform takes, each of
 its windows is named after all of its bytes instead and goes on without text.
 
 A null text is empty. Rows with the same key and text are one document and
-get the same result; rows without a key come before all others.
+get the same result; rows without a key come before all others, in an order
+given by their texts.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MIN_BYTES = 100
@@ -44,7 +45,7 @@ BLOCK_BYTES = 3 << 19    # snippet text per Burrows-Wheeler transform
 COMMON_PLACES = 1_000    # places from which a string counts as common
 COMMON_SLOTS = 1 << 22
 START_BITS = 40          # a place is a 23-bit tag of the text and a start in it
-FIRST_KEY = -(1 << 63)
+FIRST_KEY = -(1 << 63)   # rows without a key are numbered from here
 
 _MULTIPLIERS = [pow(1099511628211, 1 << i, 1 << 64) for i in range(5)]
 
@@ -369,45 +370,63 @@ def _readable(kept: pa.Array) -> pa.Array:
 
 
 def _keyed(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """The documents with ``_doc``, their key, and ``_tag``, which tells texts of one key apart."""
+    """The documents with ``_doc``, their key, and ``_tag``, which tells texts of one key apart.
+
+    Documents without a key are told apart by 62 bits of their text's hash.
+    """
+    code = F.xxhash64(F.coalesce(text, F.lit("")))
     return docs.withColumns({
-        "_doc": F.coalesce(F.col(key).cast("bigint"), F.lit(FIRST_KEY)),
-        "_tag": F.xxhash64(F.coalesce(text, F.lit(""))).bitwiseAND(F.lit((1 << 23) - 1))})
+        "_doc": F.coalesce(F.col(key).cast("bigint"), F.lit(FIRST_KEY) + F.shiftrightunsigned(code, 2)),
+        "_tag": code.bitwiseAND(F.lit((1 << 23) - 1))})
+
+
+def _several(runs: DataFrame) -> DataFrame:
+    """The runs whose name occurs more than once, marked as ``large`` where all of them
+    together hold too much text for one task."""
+    same = Window.partitionBy("name")
+    counted = runs.select("*", F.sum("times").over(same).alias("_all"),
+                          (F.sum(F.col("n") + MIN_BYTES - 1).over(same) > BLOCK_BYTES).alias("large"))
+    return counted.where("_all > 1").select("name", "_doc", "place", "n", "large")
+
+
+def _by_document(found: DataFrame, *columns: str) -> DataFrame:
+    """What was found, gathered by document: its key and the tag of its text."""
+    return found.groupBy("_doc", F.shiftright("place", START_BITS).alias("_tag")).agg(
+        F.collect_list(F.struct(*columns)).alias("_found"))
 
 
 def _named_snippets(keyed: DataFrame, text: str) -> DataFrame:
     """The text around every string that may repeat, under the name to gather it by."""
     runs = _runs(keyed.select("_doc", "_tag", text), _common_strings(keyed.select(text)))
-    size = F.sum(F.col("n") + MIN_BYTES - 1)
-    several = (runs.groupBy("name").agg(F.sum("times").alias("_all"), (size > BLOCK_BYTES).alias("large"))
-               .where("_all > 1").select("name", "large"))
-    by_doc = (runs.join(several, "name").groupBy("_doc")
-              .agg(F.collect_list(F.struct("name", "place", "n", "large")).alias("_runs")))
     # All columns pass here, although four are used: both joins with the
     # documents then share one shuffle of them.
     others = [c for c in keyed.columns if c not in ("_doc", "_tag", text)]
-    return (keyed.join(by_doc, "_doc", "left").select("_doc", "_tag", text, "_runs", *others)
+    return (keyed.join(_by_document(_several(runs), "name", "place", "n", "large"), ["_doc", "_tag"], "left")
+            .select("_doc", "_tag", text, "_found", *others)
             .mapInArrow(_snippets, "name bigint, _doc bigint, place bigint, n bigint, "
                                    "digest bigint, snippet binary"))
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Add ``repeats``: ``kept`` (the remaining bytes), ``n_removed`` bytes and
-    ``n_spans``, the number of maximal removed runs. ``key`` is an integer column."""
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", out: str = "repeats") -> DataFrame:
+    """Add the column ``out``: ``kept`` (the remaining bytes), ``n_removed`` bytes and
+    ``n_spans``, the number of maximal removed runs. ``key`` is an integer column.
+
+    Texts are shuffled once if all columns of ``docs`` are used afterwards: leave
+    out beforehand what is not.
+    """
     keyed = _keyed(docs, key, text)
     repeats = (_named_snippets(keyed, text).repartition("name").sortWithinPartitions("name")
                .mapInArrow(_repeats, "_doc bigint, place bigint, n bigint"))
-    spans = repeats.groupBy("_doc").agg(F.collect_list(F.struct("place", "n")).alias("_spans"))
     cut = F.arrow_udf(_cut, "kept binary, n_removed bigint, n_spans bigint")
-    return (keyed.join(spans, "_doc", "left")
-            .withColumn("repeats", cut(text, "_tag", "_spans"))
-            .drop("_doc", "_tag", "_spans"))
+    return (keyed.join(_by_document(repeats, "place", "n"), ["_doc", "_tag"], "left")
+            .withColumn(out, cut(text, "_tag", "_found"))
+            .drop("_doc", "_tag", "_found"))
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with repeated passages cut from their texts, all other columns
     unchanged. A character that a cut would split goes as a whole; a null text stays null."""
     readable = F.arrow_udf(_readable, "string")
-    cleaned = remove_repeats(docs, key, text)
+    cleaned = remove_repeats(docs, key, text, "_repeats")
     return cleaned.withColumn(text, F.when(F.col(text).isNotNull(), F.when(
-        F.col("repeats.n_removed") > 0, readable("repeats.kept")).otherwise(F.col(text)))).drop("repeats")
+        F.col("_repeats.n_removed") > 0, readable("_repeats.kept")).otherwise(F.col(text)))).select(docs.columns)
