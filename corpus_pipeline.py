@@ -28,13 +28,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that occur in an earlier document or earlier in the same one."""
-    cut = repeats.without_repeats(docs)
+    # Their length changes with the cut. Dropped before, it does not keep texts from being shuffled once.
+    cut = repeats.without_repeats(docs.drop("n_chars"))
     return cut.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics have balanced token shares."""
-    return mixing.mix(docs, mixing.corpus_dimensions(), mixing.estimated_tokens(F.col("text"))).select(docs.columns)
+    return mixing.mix(docs, mixing.corpus_dimensions(), mixing.estimated_tokens(F.col("text")), out="_mix").drop("_mix")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
