@@ -15,7 +15,8 @@ of 0 bytes, then 1, 2 and so on, and stops at the minimum length. Suffixes
 without a boundary between them then agree in at least that many bytes; all
 but the earliest of them are repeats.
 
-Copies of one snippet within a batch are decided before the shuffle, and
+A text of which an earlier document is an exact copy goes as a whole, without a
+search. Copies of one snippet within a batch are decided before the shuffle, and
 hashes that are common in the corpus name a window only if nothing rarer is
 in it, so a passage or line shared by very many documents does not gather in
 one task. Where a name still holds more text than one transform takes, each of
@@ -37,6 +38,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from windtally.session import stage
+
 MIN_BYTES = 100
 GRAM = 32
 PIECE = 1 << 16          # windows hashed at a time
@@ -395,12 +398,24 @@ def _by_document(found: DataFrame, *columns: str) -> DataFrame:
         F.collect_list(F.struct(*columns)).alias("_found"))
 
 
-def _named_snippets(keyed: DataFrame, text: str) -> DataFrame:
+def _copies(keyed: DataFrame, text: str) -> DataFrame:
+    """Documents whose text equals that of an earlier one, found by 128 bits of its hash,
+    with ``n``, the number of windows in it."""
+    windows = F.octet_length(text) - MIN_BYTES + 1
+    codes = keyed.where(windows > 0).select(
+        "_doc", "_tag", windows.cast("bigint").alias("n"), F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+    first = codes.groupBy("a", "b").agg(F.min("_doc").alias("first"), F.max("_doc").alias("last")).where("last > first")
+    return codes.join(first, ["a", "b"]).where("_doc > first").select("_doc", "_tag", "n").distinct()
+
+
+def _named_snippets(keyed: DataFrame, text: str, copies: DataFrame | None = None) -> DataFrame:
     """The text around every string that may repeat, under the name to gather it by."""
-    runs = _runs(keyed.select("_doc", "_tag", text), _common_strings(keyed.select(text)))
-    # All columns pass here, although four are used: both joins with the
+    # All columns pass the joins, although few are used: the joins with the
     # documents then share one shuffle of them.
     others = [c for c in keyed.columns if c not in ("_doc", "_tag", text)]
+    first = keyed if copies is None else keyed.join(copies, ["_doc", "_tag"], "left").where("_copied is null")
+    first = first.select("_doc", "_tag", text, *others)
+    runs = _runs(first, _common_strings(keyed.select(text)))
     return (keyed.join(_by_document(_several(runs), "name", "place", "n", "large"), ["_doc", "_tag"], "left")
             .select("_doc", "_tag", text, "_found", *others)
             .mapInArrow(_snippets, "name bigint, _doc bigint, place bigint, n bigint, "
@@ -415,8 +430,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", out
     out beforehand what is not.
     """
     keyed = _keyed(docs, key, text)
-    repeats = (_named_snippets(keyed, text).repartition("name").sortWithinPartitions("name")
-               .mapInArrow(_repeats, "_doc bigint, place bigint, n bigint"))
+    copies = stage(_copies(keyed, text), "copies")
+    whole = copies.select("_doc", F.shiftleft("_tag", START_BITS).alias("place"), "n")
+    repeats = (_named_snippets(keyed, text, copies.withColumnRenamed("n", "_copied")).repartition("name")
+               .sortWithinPartitions("name").mapInArrow(_repeats, "_doc bigint, place bigint, n bigint").union(whole))
     cut = F.arrow_udf(_cut, "kept binary, n_removed bigint, n_spans bigint")
     return (keyed.join(_by_document(repeats, "place", "n"), ["_doc", "_tag"], "left")
             .withColumn(out, cut(text, "_tag", "_found"))
