@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windtally.functions.text import parse_epoch_seconds, seconds_to_millis
+from windtally.functions.text import is_decimal_integer, parse_epoch_seconds, seconds_to_millis
 
 BATCH_KEY = ["shard_id", "cursor"]
 LOG_KEY = ["shard_id", "cursor", "group_idx", "log_idx"]
@@ -180,3 +180,30 @@ def out_of_order_groups(batches: DataFrame) -> DataFrame:
             .select("shard_id", "cursor", "group_idx", "head_time",
                     F.array_min("times").alias("min_time"))
             .dropDuplicates(["shard_id", "cursor", "group_idx"]))
+
+
+def value_kind(value: Column) -> Column:
+    """``null``, ``empty``, ``integer``, ``decimal`` or ``text``, by the exact characters."""
+    return (F.when(value.isNull(), F.lit("null"))
+            .when(value == "", F.lit("empty"))
+            .when(is_decimal_integer(value), F.lit("integer"))
+            .when(value.rlike(r"^[+-]?[0-9]+[.][0-9]+\z"), F.lit("decimal"))
+            .otherwise(F.lit("text")))
+
+
+def field_catalog(batches: DataFrame) -> DataFrame:
+    """Per field of the logs and kind of value: logs, their share of all logs, and distinct values.
+
+    Equal values are counted in the map tasks first, so frequent ones cost one
+    row per task; the shuffle grows with the number of different values.
+    """
+    contents = F.transform("groups", lambda g: F.transform(g["logs"], lambda log: log["contents"]))
+    entries = (dedup_batches(batches.select(*BATCH_KEY, contents.alias("contents")))
+               .select(F.explode("contents").alias("contents")).select(F.explode("contents").alias("contents"))
+               .select(F.explode("contents").alias("field", "value")))
+    values = entries.groupBy("field", "value").agg(F.count(F.lit(1)).alias("logs"))
+    total = (dedup_batches(batches.select(*BATCH_KEY, batch_log_count(F.col("groups")).alias("logs")))
+             .select(F.sum("logs")).scalar())
+    return values.groupBy("field", value_kind(F.col("value")).alias("kind")).agg(
+        F.sum("logs").alias("logs"), F.count("value").alias("distinct_values")).select(
+        "field", "kind", "logs", (F.col("logs") / total).alias("share"), "distinct_values")

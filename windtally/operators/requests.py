@@ -50,12 +50,13 @@ def event_millis(request_ms: Column, source_ts_ms: Column) -> Column:
 
 
 def annotate(logs: DataFrame, path: str | Column = DEFAULT_PATH,
-             key: str | Column = DEFAULT_KEY) -> DataFrame:
+             key: str | Column = DEFAULT_KEY, trim_key: bool = False) -> DataFrame:
     """Add ``decoded_path``, ``key_value``, ``reject_reason`` and ``is_hit``.
 
     Expects ``uri``, ``request_time`` and ``log_idx`` columns. ``path`` and
     ``key`` may be literals or columns (one rule per row). The query string
     is split and its names decoded only for logs on the watched path, once.
+    ``trim_key`` ignores spaces around the key's value.
     """
     uri = F.col("uri")
     request_time = F.col("request_time")
@@ -67,7 +68,8 @@ def annotate(logs: DataFrame, path: str | Column = DEFAULT_PATH,
                   F.lower(F.col("decoded_path")) == F.lower(_lit(path)), F.lit(False)))
               .withColumn("key_pieces", F.when(F.col("path_ok"), U.matching_pieces(uri, key))))
     candidate = F.coalesce(F.size("key_pieces") > 0, F.lit(False))
-    key_value = parse_int32(U.piece_value(F.get(F.col("key_pieces"), 0)))
+    key_text = U.piece_value(F.get(F.col("key_pieces"), 0))
+    key_value = parse_int32(F.trim(key_text) if trim_key else key_text)
     time_bad = request_time.isNotNull() & parse_epoch_seconds(request_time).isNull()
     staged = (staged.withColumn("candidate", candidate)
               .withColumn("key_parsed", F.when(F.col("candidate"), key_value)))
@@ -140,13 +142,28 @@ def path_hits(batches: DataFrame, path: str = DEFAULT_PATH, key: str = DEFAULT_K
     return distinct_logs(hits if columns is None else hits.select(*LOG_KEY, *columns))
 
 
+def rule_hits(batches: DataFrame, rules: DataFrame) -> DataFrame:
+    """Distinct hits of every path rule, each with its own parameter and window length.
+
+    Logs meet the rules through an equi-join on the lower-cased decoded path,
+    so each log is paired only with the rules for its own path.
+    """
+    rules = rules.select("rule_id", F.col("path").alias("rule_path"), "param_name", "window_seconds",
+                         F.lower("path").alias("path_lower"))
+    logs = explode_logs(batches, ("uri", "request_time"), with_batch_min=True,
+                        group_columns=(), with_log_time=False)
+    paired = logs.withColumn("path_lower", F.lower(U.decode_path(F.col("uri")))).join(rules, "path_lower")
+    window_ms = F.col("window_seconds").cast("bigint") * F.lit(1000)
+    return distinct_logs(to_hits(annotate(paired, F.col("rule_path"), F.col("param_name")), window_ms, extra=["rule_id"]))
+
+
 def malformed_logs(batches: DataFrame, path: str = DEFAULT_PATH,
-                   key: str = DEFAULT_KEY) -> DataFrame:
+                   key: str = DEFAULT_KEY, carry=()) -> DataFrame:
     """Logs a strict parser fails on, with the first reason that applies."""
     logs = explode_logs(batches, ("uri", "request_time"), group_columns=(),
                         with_log_time=False)
     rejects = annotate(logs, path, key).where(F.col("reject_reason").isNotNull())
-    return distinct_logs(rejects.select(*REJECT_COLUMNS))
+    return distinct_logs(rejects.select(*REJECT_COLUMNS, *carry))
 
 
 def first_reject(batches: DataFrame, path: str = DEFAULT_PATH,

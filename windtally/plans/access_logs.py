@@ -94,6 +94,11 @@ def flatten_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.flatten_logs(_batches(spark, tables_dir))
 
 
+def log_field_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields the logs carry, how often, and what kinds of values they hold."""
+    return logs.field_catalog(_batches(spark, tables_dir))
+
+
 def decode_uris(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each log's URI split into decoded path and ordered decoded parameters."""
     flat = logs.distinct_logs(logs.explode_logs(

@@ -187,3 +187,56 @@ p AS (
 )
 SELECT *, CASE WHEN prior_hour_hits > 0 THEN hits * 60 / prior_hour_hits END AS ratio FROM p
 """
+
+LOG_FIELD_CATALOG = PREFIX + r""",
+entries AS (SELECT unnest(map_entries(l.contents)) AS e FROM lg),
+kinds AS (
+  SELECT e.key AS field, e.value AS value,
+    CASE WHEN e.value IS NULL THEN 'null' WHEN e.value = '' THEN 'empty'
+         WHEN regexp_full_match(e.value, '[+-]?[0-9]+') THEN 'integer'
+         WHEN regexp_full_match(e.value, '[+-]?[0-9]+[.][0-9]+') THEN 'decimal' ELSE 'text' END AS kind
+  FROM entries
+)
+SELECT field, kind, count(*) AS logs, count(*) / (SELECT count(*) FROM lg) AS share,
+  count(DISTINCT value) AS distinct_values
+FROM kinds GROUP BY field, kind
+"""
+
+# Rejects that pass once spaces around the key's value and the request time are ignored.
+QUARANTINE_RELEASE = PREFIX + r""",
+trimmed AS (
+  SELECT *, trim(key_text, ' ') AS k, trim(request_time, ' ') AS rt
+  FROM annotated WHERE reject_reason IN ('bad_key', 'bad_time') AND candidate
+),
+released AS (
+  SELECT decoded_path AS path, CAST(k AS INTEGER) AS key_value,
+    CASE WHEN coalesce(CAST(rt AS BIGINT), 0) > 0 THEN CAST(rt AS BIGINT) * 1000 ELSE source_ts_ms END AS ms
+  FROM trimmed
+  WHERE regexp_full_match(k, '[+-]?[0-9]+') AND TRY_CAST(k AS INTEGER) IS NOT NULL
+    AND (rt IS NULL OR regexp_full_match(rt, '[+-]?[0-9]+')
+         AND TRY_CAST(rt AS BIGINT) BETWEEN -62135596800 AND 253402300799)
+),
+parts AS (
+  SELECT window_start, path, key_value, 0 AS released FROM hits
+  UNION ALL SELECT epoch_ms(ms - ((ms % 60000) + 60000) % 60000), path, key_value, 1 FROM released
+)
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, path, key_value, count(*) AS hits,
+  CAST(sum(released) AS BIGINT) AS released_hits
+FROM parts GROUP BY ALL
+"""
+
+CLIENT_ERASURE = PREFIX + r""",
+client AS (
+  SELECT remote_addr FROM logs WHERE remote_addr IS NOT NULL
+  GROUP BY remote_addr ORDER BY count(*) DESC, remote_addr LIMIT 1
+),
+counted AS (
+  SELECT h.window_start, h.path, h.key_value, count(*) AS hits_before,
+    count(*) FILTER (l.remote_addr IS NULL OR l.remote_addr NOT IN (SELECT remote_addr FROM client)) AS hits_after
+  FROM hits h JOIN logs l USING (shard_id, cursor, group_idx, log_idx) GROUP BY ALL
+)
+SELECT window_start, path, key_value,
+  sha256('{"w":' || epoch_ms(window_start) || ',"p":"' || path || '","k":' || key_value || '}') AS doc_id,
+  hits_before, hits_after
+FROM counted WHERE hits_after < hits_before
+"""

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windtally.functions.formats import DEFAULT_INDEX
-from windtally.functions import uri as U
 from windtally.operators import counting, logs, requests
 from windtally.operators.requests import DEFAULT_KEY, DEFAULT_PATH
 from windtally.operators.scans import totals_before
@@ -171,22 +170,9 @@ def log_replay_from_time(spark: SparkSession, tables_dir: str, t: int | Column |
 
 
 def tracked_path_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hit counts for every enabled path rule, each with its parameter and window.
-
-    Logs meet the rules through an equi-join on the lower-cased decoded path,
-    so each log is paired only with the rules for its own path.
-    """
+    """Hit counts for every enabled path rule, each with its parameter and window."""
     batches, _, _ = _tables(spark, tables_dir)
-    rules = tracked_paths(spark, tables_dir).where(F.col("enabled")).select(
-        "rule_id", F.col("path").alias("rule_path"), "param_name", "window_seconds",
-        F.lower("path").alias("path_lower"))
-    flat = logs.explode_logs(batches, ("uri", "request_time"), with_batch_min=True,
-                             group_columns=(), with_log_time=False)
-    flat = flat.withColumn("path_lower", F.lower(U.decode_path(F.col("uri"))))
-    paired = flat.join(rules, "path_lower")
-    annotated = requests.annotate(paired, F.col("rule_path"), F.col("param_name"))
-    window_ms = F.col("window_seconds").cast("bigint") * F.lit(1000)
-    hits = requests.to_hits(annotated, window_ms, extra=["rule_id"]).distinct()
+    hits = requests.rule_hits(batches, tracked_paths(spark, tables_dir).where("enabled"))
     return hits.groupBy("rule_id", "window_start", "window_end", "path", "key_value").agg(
         F.count(F.lit(1)).alias("hits"))
 

@@ -160,3 +160,11 @@ SELECT shard_id,
 FROM b LEFT JOIN starts USING (shard_id)
 GROUP BY 1, 2
 """
+
+
+# Rules that are switched off, counted over the batches before and after the handover time.
+TRACKED_PATH_BACKFILL = (
+    TRACKED_PATH_HITS.replace("WHERE enabled", "WHERE NOT enabled")
+    .replace("SELECT rule_id, raw_decoded_path", "SELECT source_ts_ms < 1772422230000 AS past, rule_id, raw_decoded_path")
+    .replace("count(*) AS hits", "count(*) AS hits, count(*) FILTER (past) AS backfilled_hits, "
+             "count(*) FILTER (NOT past) AS live_hits"))

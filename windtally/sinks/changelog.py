@@ -25,6 +25,8 @@ next micro-batch, so a job that goes on afterwards still has the last word.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,12 +82,16 @@ def fold(spark: SparkSession, target: str, key: Sequence[str], before: int,
 
 
 def latest(log: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key, the values of the latest epoch in a change log."""
+    """Per key, the values of the latest epoch in a change log.
+
+    A change without any value deletes its key.
+    """
     values = [c for c in log.columns if c not in (*key, EPOCH)]
     if not values:
         return log.select(*key).distinct()
     newest = F.max_by(F.struct(*values), F.col(EPOCH)).alias("v")
-    return log.groupBy(*key).agg(newest).where("v is not null").select(*key, *[F.col("v")[c].alias(c) for c in values])
+    kept = reduce(or_, [F.col("v")[c].isNotNull() for c in values])
+    return log.groupBy(*key).agg(newest).where(kept).select(*key, *[F.col("v")[c].alias(c) for c in values])
 
 
 def amend(changes: DataFrame, target: str) -> None:
