@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
-from windtally.plans import access_logs, edits, lateness, repair, summaries
+from windtally.operators.logs import once_each
+from windtally.plans import access_logs, edits, incremental, lateness, repair, summaries
 from windtally.sinks import changelog, delivery
 from windtally.sources import archive
 from windtally.sources.tables import edit_events, log_batches, shards
@@ -161,3 +162,36 @@ def test_open_windows_from_the_checkpoint(spark, small, scratch):
     batches.limit(5).write.parquet(f"{scratch}/landing/part-1")  # copies: the job goes on and adds nothing
     jobs.run_access_log_hits_stream(spark, f"{scratch}/landing/*", f"{scratch}/ck", f"{scratch}/index")
     assert spark_rows(jobs.open_windows(spark, f"{scratch}/ck")) == want
+
+
+def _received(spark, n, distinct):
+    """Batches that were read by four tasks; the first ones come again in another task."""
+    return spark.range(0, n, 1, 4).select(
+        F.lit(1).cast("bigint").alias("shard_id"), (F.col("id") % distinct).alias("cursor"),
+        F.spark_partition_id().alias("task"))
+
+
+def test_batches_delivered_once_stay_where_they_are_read(spark):
+    kept = once_each(_received(spark, 40, 37)).withColumn("now", F.spark_partition_id()).collect()
+    assert sorted(r.cursor for r in kept) == [*range(37)]
+    assert all(r.now == r.task for r in kept if r.cursor > 2)
+
+
+def test_a_batch_without_a_position_is_kept_once(spark):
+    rows = spark.createDataFrame([(1, None), (1, None), (None, 2), (None, 2), (1, 2)], "shard_id bigint, cursor bigint")
+    assert sorted(map(str, once_each(rows).collect())) == sorted(map(str, rows.distinct().collect()))
+
+
+def test_new_batches_stay_where_they_are_read(spark, scratch):
+    """Whatever the number of batches counted before."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counted = spark.range(5, 10).select(F.lit(1).cast("bigint").alias("shard_id"), F.col("id").alias("cursor"))
+        changelog.write_changes(counted, f"{scratch}/counted_batches", incremental.epoch_of(1))
+        fresh = incremental.uncounted_batches(spark, scratch, _received(spark, 40, 40), 2)
+        files = fresh.select("cursor", "task", F.input_file_name().alias("file")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(r.cursor for r in files) == [*range(5), *range(10, 40)]
+    assert len({r.file for r in files}) == len({(r.file, r.task) for r in files}) == 4
