@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from windtally.functions.timing import HOUR_MS, floor_ms
-from windtally.operators.logs import dedup_batches
+from windtally.operators.logs import once_each
 from windtally.sources.tables import LOG_BATCHES
 
 SEGMENT = ["shard_id", "hour_ms"]
@@ -22,10 +22,10 @@ SEGMENT = ["shard_id", "hour_ms"]
 def write_archive(batches: DataFrame, folder: str) -> None:
     """Write the distinct batches in segments, and the position index beside them.
 
-    Segments are written by rebalanced tasks, so a busy shard's hour gets several files.
+    Batches are shuffled once, to their segments. Segments are written by rebalanced tasks, so a busy shard's hour gets several files.
     """
     spark = batches.sparkSession
-    placed = dedup_batches(batches).withColumn("hour_ms", floor_ms(F.col("source_ts_ms"), HOUR_MS))
+    placed = once_each(batches).withColumn("hour_ms", floor_ms(F.col("source_ts_ms"), HOUR_MS))
     placed.hint("rebalance", *SEGMENT).write.partitionBy(*SEGMENT).parquet(f"{folder}/segments")
     segments = _segments(spark, folder)
     segments.groupBy(*SEGMENT).agg(
