@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from windtally.functions.timing import MINUTE_MS, plus_ms
 from windtally.operators import counting, requests
-from windtally.operators.logs import BATCH_KEY, LOG_KEY, dedup_batches, distinct_logs, explode_logs
+from windtally.operators.logs import BATCH_KEY, LOG_KEY, distinct_logs, explode_logs, once_each, without_batches
 from windtally.operators.requests import DEFAULT_KEY, DEFAULT_PATH
 from windtally.plans import access_logs
 from windtally.session import ensure_utc, fresh_dir, stage
@@ -66,7 +66,7 @@ def erase_clients(batches: DataFrame, clients: Sequence[str], target: str, index
     nothing to correct.
     """
     wrong = stage(corrected_documents(batches, clients, path, key), "erasure")
-    without_clients(dedup_batches(batches), clients).write.parquet(target)
+    without_clients(once_each(batches), clients).write.parquet(target)
     if not wrong.isEmpty():
         left = F.col("hits") > 0
         values = [F.when(left, F.col(c)).alias(c) for c in counting.DOCUMENT_COLUMNS if c != "doc_id"]
@@ -79,7 +79,8 @@ def erase_clients(batches: DataFrame, clients: Sequence[str], target: str, index
 def land_batches(new: DataFrame, stored: str) -> None:
     """Add fetched batches to the stored ones, but none that was stored before."""
     known = new.sparkSession.read.schema(new.schema).parquet(stored).select(*BATCH_KEY)
-    stage(dedup_batches(new).join(known, BATCH_KEY, "left_anti").select(*new.columns), "landing") \
+    stored_again = new.select(*BATCH_KEY).join(known, BATCH_KEY, "left_semi")
+    stage(once_each(without_batches(new, stored_again)).select(*new.columns), "landing") \
         .write.mode("append").parquet(stored)
 
 
