@@ -190,8 +190,9 @@ def test_new_batches_stay_where_they_are_read(spark, scratch):
         counted = spark.range(5, 10).select(F.lit(1).cast("bigint").alias("shard_id"), F.col("id").alias("cursor"))
         changelog.write_changes(counted, f"{scratch}/counted_batches", incremental.epoch_of(1))
         fresh = incremental.uncounted_batches(spark, scratch, _received(spark, 40, 40), 2)
-        files = fresh.select("cursor", "task", F.input_file_name().alias("file")).collect()
+        found = sorted(r.cursor for r in fresh.collect())
+        files = spark.read.parquet(f"{scratch}/fresh").select("task", F.input_file_name().alias("file")).distinct().collect()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-    assert sorted(r.cursor for r in files) == [*range(5), *range(10, 40)]
-    assert len({r.file for r in files}) == len({(r.file, r.task) for r in files}) == 4
+    assert found == [*range(5), *range(10, 40)]
+    assert len({r.file for r in files}) == len(files) == 4

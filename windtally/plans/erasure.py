@@ -79,9 +79,9 @@ def erase_clients(batches: DataFrame, clients: Sequence[str], target: str, index
 def land_batches(new: DataFrame, stored: str) -> None:
     """Add fetched batches to the stored ones, but none that was stored before."""
     known = new.sparkSession.read.schema(new.schema).parquet(stored).select(*BATCH_KEY)
-    stored_again = new.select(*BATCH_KEY).join(known, BATCH_KEY, "left_semi")
-    stage(once_each(without_batches(new, stored_again)).select(*new.columns), "landing") \
-        .write.mode("append").parquet(stored)
+    landed = stage(new, "landing")
+    again = landed.select(*BATCH_KEY).join(known, BATCH_KEY, "left_semi")
+    once_each(without_batches(landed, again)).select(*new.columns).write.mode("append").parquet(stored)
 
 
 def busiest_client(batches: DataFrame) -> list[str]:
