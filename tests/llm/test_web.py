@@ -101,6 +101,19 @@ def test_revisits_take_the_latest_earlier_page(spark):
     assert revisits.resolve_revisits(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_original_pages_are_shuffled_once(spark):
+    """Pages are by far the largest part of an archive."""
+    schema = "record_id bigint, url string, captured_at timestamp, status int, headers string, payload string, payload_digest string"
+    found = revisits.resolve_revisits(spark.createDataFrame([record(1, "http://a.com/", 1, 200, "", "page")], schema))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = found.select("payload")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning(_key#") == 1
+
+
 def plain_nearest(vectors: dict[int, np.ndarray], query: int, k: int) -> list[tuple]:
     scores = sorted((float(np.sqrt(((v - vectors[query]) ** 2).sum())), i) for i, v in vectors.items() if i != query)
     return scores[:k]

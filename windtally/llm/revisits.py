@@ -86,15 +86,15 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
               .select("record_id", F.col("earlier.record_id").alias("original_id")).distinct())
 
     originals = records.where(full).select(
-        F.col("record_id").alias("_key"), F.lit(True).alias("_known"), F.col("payload").alias("original_payload"),
+        F.col("record_id").alias("_key"), F.col("payload").alias("original_payload"),
         F.col("fields").alias("original_fields"), F.col("payload_digest").alias("original_digest"))
     originals = originals.dropDuplicates(["_key"])
     revisits = records.where(F.col("status") == 304).drop("payload").dropDuplicates(["record_id"])
     # Revisits without an original keep apart by their own id, or all would meet in one task.
     joined = (revisits.join(latest, "record_id", "left")
-              .withColumn("_key", F.coalesce("original_id", "record_id"))
-              .withColumn("_known", F.col("original_id").isNotNull())
-              .join(originals, ["_key", "_known"], "left")
+              .withColumn("_wanted", F.coalesce("original_id", "record_id")))
+    # Joined on the key by which originals are already distinct, so payloads are shuffled once.
+    joined = (joined.join(originals, (F.col("_wanted") == F.col("_key")) & F.col("original_id").isNotNull(), "left")
               .withColumn("now", _validator(F.col("fields"), F.col("payload_digest")))
               .withColumn("then", _validator(F.col("original_fields"), F.col("original_digest"))))
     agrees = F.coalesce(*[F.col(f"now.{v}") == F.col(f"then.{v}") for v in ("tag", "date", "digest")])
