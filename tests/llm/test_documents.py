@@ -59,6 +59,19 @@ def test_pieces_decode_to_the_text_and_repeat(spark):
     assert all(model.decode(r.pieces) == r.text for r in read if r.text and "▁" not in r.text)
 
 
+def test_a_task_keeps_few_words_in_memory():
+    """Words that all come again, more than a task keeps: it holds a bounded number of them at any time."""
+    words = pieces.Lattices(vocabulary())
+    for lot in range(40):
+        if words.nodes > pieces.MAX_NODES:
+            words.forget()
+        for _ in range(2):
+            words.prepare({f" word{n}" for n in range(lot * 4000, lot * 4000 + 4000)})
+            words.leave_passing()
+    held = sum(a.itemsize * len(a) for a in (words.first, words.share, words.piece, words.before))
+    assert held < 64 << 20
+
+
 def test_segmentations_are_drawn_by_weight(spark):
     """The word "ab" as one piece of weight 3 or as two with weights 1 and 2."""
     known = {" ": (0, 1.0), "a": (1, 1.0), "b": (2, 2.0), "ab": (3, 3.0)}

@@ -35,10 +35,11 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_NODES = 1 << 22     # positions of filtered words kept by a task
+MAX_NODES = 1 << 19     # positions of filtered words kept by a task
 MET_SLOTS = 1 << 23     # marks of words met, by their hash
 DRAWN_WORDS = 1 << 17   # words drawn for at once
 TOGETHER = 40           # length of words that are filtered in groups
+GROUP = 1 << 10         # words in a group
 TINY, RAISE = 1e-200, 1e200
 STEPS = 1 << 28
 SLOT_BITS = 20
@@ -112,6 +113,7 @@ class Lattices(dict):
         self.words = re.compile(r"\n| *[^ \n]+| +" if breaks else r" *[^ ]+| +")
         self.plain = re.compile("[" + re.escape("".join(p for p in vocabulary.pieces if len(p) == 1)) + "]+")
         self.met = np.zeros(MET_SLOTS, bool)
+        self.spans: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         self.forget()
 
     @staticmethod
@@ -125,12 +127,17 @@ class Lattices(dict):
     def _slot(hashes: np.ndarray) -> np.ndarray:
         return (hashes * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - SLOT_BITS)
 
-    def _find(self, hashes: np.ndarray) -> np.ndarray:
-        """Positions of the pieces with these hashes; the last one, of weight 0, for none."""
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``hashes`` there are pieces, and the positions of those pieces."""
         at = self.slots[self._slot(hashes)]
+        # Most slots are empty, and so only few hashes need a closer look.
+        places = np.flatnonzero(at < len(self.hashes) - 1)
+        at, wanted = at[places], hashes[places]
         for _ in range(self.most_in_slot - 1):
-            at += (self.hashes[at] != hashes) & (at < len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at, len(self.hashes) - 1)
+            at += (self.hashes[at] != wanted) & (at < len(self.hashes) - 1)
+        found = self.hashes[at] == wanted
+        found &= at < len(self.hashes) - 1
+        return places[found], at[found]
 
     def forget(self) -> None:
         self.clear()
@@ -162,34 +169,61 @@ class Lattices(dict):
         """Filter words: those of one length together."""
         by_length: dict[int, list[str]] = {}
         for word in words:
-            if len(word) <= TOGETHER and self.plain.fullmatch(word):
-                by_length.setdefault(len(word), []).append(word)
-            else:
-                self[word] = self._filter(word)
+            by_length.setdefault(len(word), []).append(word)
         for length, group in by_length.items():
-            self._filter_group(group, length)
+            if length > TOGETHER:
+                plain = []
+            elif self.plain.fullmatch("".join(group)):
+                plain = group
+            else:
+                plain = [*filter(self.plain.fullmatch, group)]
+            if len(plain) < len(group):
+                alone = set(group).difference(plain)
+                self.update((word, self._filter(word)) for word in group if word in alone)
+            for k in range(0, len(plain), GROUP):
+                self._filter_group(plain[k:k + GROUP], length)
+
+    def _spans(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and hash factor of all substrings that may be pieces, by end."""
+        if length not in self.spans:
+            start, end = np.array([(i, j) for j in range(1, length + 1)
+                                   for i in range(max(0, j - self.longest), j)]).T
+            factors = np.array([pow(HASH_BASE, k, 1 << 64) for k in range(length + 1)], np.uint64)
+            self.spans[length] = start, end, factors[end - start][:, None]
+        return self.spans[length]
 
     def _filter_group(self, group: list[str], length: int) -> None:
-        """Forward filtering of words of one length, position by position."""
+        """Forward filtering of words of one length: all their pieces at once, then position by position."""
         n, first = len(group), self.nodes
-        letters = np.array(group).view(np.uint32).reshape(n, length).astype(np.uint64) + np.uint64(1)
-        weight = np.ones((n, length + 1))
-        running = np.zeros((n, length), np.uint64)  # hash of what starts at each position so far
-        for end in range(1, length + 1):
-            low = max(0, end - self.longest)
-            running[:, low:end] = running[:, low:end] * np.uint64(HASH_BASE) + letters[:, end - 1:end]
-            at = self._find(running[:, low:end])
-            ways = self.weights[at] * weight[:, low:end]
-            total = np.cumsum(ways, axis=1)
-            weight[:, end] = total[:, -1]
-            word, start = np.nonzero(ways)
-            share = np.ceil(total[word, start] / total[word, -1] * STEPS) / STEPS
-            edges = np.bincount(word, minlength=n)
-            self.first.frombytes((len(self.share) + np.cumsum(edges) - edges).astype(np.int32).tobytes())
-            self.share.frombytes((first + (end - 1) * n + word + share).tobytes())
-            self.piece.frombytes(self.ids[at[word, start]].tobytes())
-            before = np.where(start + low > 0, first + (start + low - 1) * n + word, -1)
-            self.before.frombytes(before.astype(np.int32).tobytes())
+        letters = np.array(group).view(np.uint32).reshape(n, length).T.astype(np.uint64) + np.uint64(1)
+        begun = np.zeros((length + 1, n), np.uint64)  # hash of each word up to a position
+        for i in range(length):
+            begun[i + 1] = begun[i] * np.uint64(HASH_BASE) + letters[i]
+        start, end, factor = self._spans(length)
+        places, at = self._find((begun[end] - begun[start] * factor).ravel())
+        span, word = np.divmod(places, n)
+        node = (end[span] - 1) * n + word
+        order = np.argsort(node, kind="stable")
+        at, node, word, start = at[order], node[order], word[order], start[span[order]]
+        before = start * n + word
+        edges = np.bincount(node, minlength=n * length)
+        borders = np.append(0, np.cumsum(edges.reshape(length, n).sum(axis=1))).tolist()
+        # Edges of a node are added up from left to right, in a row of their own.
+        ends = np.cumsum(edges)
+        column = np.arange(len(node)) - (ends - edges)[node]
+        own, so_far, total = self.weights[at], np.empty(len(node)), np.empty(len(node))
+        weight = np.ones((length + 1) * n)
+        for i, (a, b) in enumerate(zip(borders[:-1], borders[1:])):
+            ways = np.zeros((n, int(column[a:b].max()) + 1))
+            ways[word[a:b], column[a:b]] = own[a:b] * weight[before[a:b]]
+            sums = np.cumsum(ways, axis=1)
+            weight[(i + 1) * n:(i + 2) * n] = sums[:, -1]
+            so_far[a:b] = sums[word[a:b], column[a:b]]
+            total[a:b] = sums[word[a:b], -1]
+        self.first.frombytes((len(self.share) + ends - edges).astype(np.int32).tobytes())
+        self.share.frombytes((first + node + np.ceil(so_far / total * STEPS) / STEPS).tobytes())
+        self.piece.frombytes(self.ids[at].tobytes())
+        self.before.frombytes(np.where(start > 0, first + before - n, -1).astype(np.int32).tobytes())
         self.nodes += n * length
         self.update(zip(group, range(self.nodes - n, self.nodes)))
 
@@ -274,7 +308,7 @@ def encode(text: Column, key: Column, vocabulary: Vocabulary, seed: int = 0) ->
     """One sampled segmentation of each text as piece ids; ``key`` seeds the row."""
     def sample(texts: pa.Array, keys: pa.Array) -> pa.Array:
         lattices = _lattices(vocabulary)
-        pieces, lengths = [np.empty(0, np.int32)], np.zeros(len(texts), dtype=np.int64)
+        pieces, lengths = array("i"), np.zeros(len(texts), dtype=np.int64)
         words: list[str] = []
         rows: list[tuple[int, int]] = []
 
@@ -288,7 +322,7 @@ def encode(text: Column, key: Column, vocabulary: Vocabulary, seed: int = 0) ->
             seeds = keys.to_numpy()[row].view(np.uint64)
             ids, counts = _draw(lattices, last, np.repeat(seeds, n)
                                 + place.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
-            pieces.append(ids)
+            pieces.frombytes(ids.tobytes())
             ends = np.append(0, np.cumsum(counts))[np.cumsum(n)]
             lengths[row] = np.diff(ends, prepend=0)
             lattices.leave_passing()
@@ -305,7 +339,7 @@ def encode(text: Column, key: Column, vocabulary: Vocabulary, seed: int = 0) ->
         flush()
         offsets = pa.array(np.append(0, np.cumsum(lengths)), pa.int32(),
                            mask=np.append(np.asarray(texts.is_null()), False))
-        return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(pieces)))
+        return pa.ListArray.from_arrays(offsets, pa.Array.from_buffers(pa.int32(), len(pieces), [None, pa.py_buffer(pieces)]))
 
     return F.arrow_udf(sample, "array<int>")(text, F.xxhash64(F.lit(seed), key))
 
