@@ -61,15 +61,15 @@ def test_pieces_decode_to_the_text_and_repeat(spark):
 
 def test_a_task_keeps_few_words_in_memory():
     """Words that all come again, more than a task keeps: it holds a bounded number of them at any time."""
-    words = pieces.Lattices(vocabulary())
+    words, most = pieces.Lattices(vocabulary()), 0
     for lot in range(40):
         if words.nodes > pieces.MAX_NODES:
             words.forget()
         for _ in range(2):
             words.prepare({f" word{n}" for n in range(lot * 4000, lot * 4000 + 4000)})
             words.leave_passing()
-    held = sum(a.itemsize * len(a) for a in (words.first, words.share, words.piece, words.before))
-    assert held < 64 << 20
+        most = max(most, sum(a.itemsize * len(a) for a in (words.first, words.share, words.piece, words.before)))
+    assert most < 32 << 20
 
 
 def test_segmentations_are_drawn_by_weight(spark):
