@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -59,6 +61,15 @@ def test_pieces_decode_to_the_text_and_repeat(spark):
     assert all(model.decode(r.pieces) == r.text for r in read if r.text and "▁" not in r.text)
 
 
+@pytest.mark.parametrize("breaks, word", [(True, r"\n| *[^ \n]+| +"), (False, r" *[^ ]+| +")])
+def test_words_begin_at_spaces_and_line_breaks(breaks, word):
+    texts = ["a  bc d", " ", "\n", "x \n\n  y\n", "  \u00e4\u20ac \U0001f600z ", "a\tb\r\nc", "same same", "   \n "]
+    words, counts = pieces._words(pa.array(texts), breaks)
+    expected = [re.findall(word, " " + text) for text in texts]
+    assert words.to_pylist() == [w for own in expected for w in own]
+    assert counts.tolist() == [*map(len, expected)]
+
+
 def test_a_task_keeps_few_words_in_memory():
     """Words that all come again, more than a task keeps: it holds a bounded number of them at any time."""
     words, most = pieces.Lattices(vocabulary()), 0

@@ -24,20 +24,21 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from itertools import compress
+from itertools import compress, groupby
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAX_NODES = 1 << 19     # positions of filtered words kept by a task
 MET_SLOTS = 1 << 23     # marks of words met, by their hash
-DRAWN_WORDS = 1 << 17   # words drawn for at once
+DRAWN_BYTES = 1 << 20   # text drawn for at once
 TOGETHER = 40           # length of words that are filtered in groups
 GROUP = 1 << 10         # words in a group
 TINY, RAISE = 1e-200, 1e200
@@ -109,8 +110,7 @@ class Lattices(dict):
         self.slots = np.full(1 << SLOT_BITS, len(slots), np.int32)
         self.slots[slots[::-1]] = np.arange(len(slots), dtype=np.int32)[::-1]
         self.most_in_slot = int(np.unique(slots, return_counts=True)[1].max())
-        breaks = not any("\n" in p for p in vocabulary.pieces)
-        self.words = re.compile(r"\n| *[^ \n]+| +" if breaks else r" *[^ ]+| +")
+        self.breaks = not any("\n" in p for p in vocabulary.pieces)  # no piece crosses a line break
         self.plain = re.compile("[" + re.escape("".join(p for p in vocabulary.pieces if len(p) == 1)) + "]+")
         self.met = np.zeros(MET_SLOTS, bool)
         self.spans: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
@@ -145,10 +145,10 @@ class Lattices(dict):
         self.first = array("i")
         self.share, self.piece, self.before = array("d"), array("i"), array("i")
 
-    def prepare(self, words: set[str]) -> None:
-        """Filter all ``words`` that are not known. Those met for the first time, mostly
+    def prepare(self, words: Collection[str]) -> None:
+        """Filter all ``words``, each given once, that are not known. Those met for the first time, mostly
         rare ones, are only known until :meth:`leave_passing`."""
-        new = list(words.difference(self))
+        new = [word for word in words if word not in self]
         places = np.fromiter(map(hash, new), np.int64, len(new)) & (MET_SLOTS - 1)
         again = self.met[places].tolist()
         self.met[places] = True
@@ -167,10 +167,8 @@ class Lattices(dict):
 
     def _learn(self, words: Iterable[str]) -> None:
         """Filter words: those of one length together."""
-        by_length: dict[int, list[str]] = {}
-        for word in words:
-            by_length.setdefault(len(word), []).append(word)
-        for length, group in by_length.items():
+        for length, alike in groupby(sorted(words, key=len), len):
+            group = list(alike)
             if length > TOGETHER:
                 plain = []
             elif self.plain.fullmatch("".join(group)):
@@ -304,39 +302,50 @@ def _draw(lattices: Lattices, last: np.ndarray, keys: np.ndarray) -> tuple[np.nd
     return pieces, counts
 
 
+def _words(texts: pa.Array, breaks: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts in a row, and how many each text has. No text is null.
+
+    A word begins where spaces begin; with ``breaks`` a line break is a word of its own.
+    """
+    spaced = pc.binary_join_element_wise(" ", texts.cast(pa.string()), "")
+    _, ends, data = spaced.buffers()
+    ends = np.frombuffer(ends, np.int32, len(spaced) + 1)
+    letters = np.frombuffer(data, np.uint8, ends[-1])
+    space = letters == ord(" ")
+    begins = space.copy()
+    begins[1:] &= ~space[:-1]
+    if breaks:
+        line = letters == ord("\n")
+        begins |= line
+        begins[1:] |= line[:-1]
+    begins[ends[:-1]] = True
+    starts = np.append(np.flatnonzero(begins), len(letters)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.string(), len(starts) - 1, [None, pa.py_buffer(starts), data])
+    return words.dictionary_encode(), np.diff(np.searchsorted(starts, ends))
+
+
 def encode(text: Column, key: Column, vocabulary: Vocabulary, seed: int = 0) -> Column:
     """One sampled segmentation of each text as piece ids; ``key`` seeds the row."""
     def sample(texts: pa.Array, keys: pa.Array) -> pa.Array:
         lattices = _lattices(vocabulary)
         pieces, lengths = array("i"), np.zeros(len(texts), dtype=np.int64)
-        words: list[str] = []
-        rows: list[tuple[int, int]] = []
-
-        def flush() -> None:
+        sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+        filled = np.flatnonzero(sizes)
+        lots = np.cumsum(sizes[filled], dtype=np.int64) // DRAWN_BYTES
+        for row in np.split(filled, np.flatnonzero(np.diff(lots)) + 1) if len(filled) else ():
             if lattices.nodes > MAX_NODES:
                 lattices.forget()
-            lattices.prepare(set(words))
-            last = np.fromiter(map(lattices.__getitem__, words), np.int64, len(words))
-            row, n = np.array(rows, dtype=np.int64).reshape(-1, 2).T
+            words, n = _words(texts.take(pa.array(row)), lattices.breaks)
+            distinct = words.dictionary.to_pylist()
+            lattices.prepare(distinct)
+            last = np.fromiter(map(lattices.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
             place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             seeds = keys.to_numpy()[row].view(np.uint64)
             ids, counts = _draw(lattices, last, np.repeat(seeds, n)
                                 + place.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
             pieces.frombytes(ids.tobytes())
-            ends = np.append(0, np.cumsum(counts))[np.cumsum(n)]
-            lengths[row] = np.diff(ends, prepend=0)
+            lengths[row] = np.diff(np.append(0, np.cumsum(counts))[np.cumsum(n)], prepend=0)
             lattices.leave_passing()
-            words.clear()
-            rows.clear()
-
-        for row, text in enumerate(texts):
-            if text.as_py():
-                own = lattices.words.findall(" " + text.as_py())
-                words += own
-                rows.append((row, len(own)))
-                if len(words) >= DRAWN_WORDS:
-                    flush()
-        flush()
         offsets = pa.array(np.append(0, np.cumsum(lengths)), pa.int32(),
                            mask=np.append(np.asarray(texts.is_null()), False))
         return pa.ListArray.from_arrays(offsets, pa.Array.from_buffers(pa.int32(), len(pieces), [None, pa.py_buffer(pieces)]))
@@ -346,12 +355,11 @@ def encode(text: Column, key: Column, vocabulary: Vocabulary, seed: int = 0) ->
 
 def decode(pieces: Column, vocabulary: Vocabulary) -> Column:
     """The text that piece ids stand for."""
-    spellings = vocabulary.spellings
+    spellings = pa.array(vocabulary.spellings, pa.binary())
 
     def spell(rows: pa.Array) -> pa.Array:
-        ids, ends = rows.values.to_numpy(), rows.offsets.to_numpy()
-        texts = [b"".join(map(spellings.__getitem__, ids[a:b].tolist()))[1:].decode()
-                 for a, b in zip(ends[:-1], ends[1:])]
-        return pa.array(texts, pa.string(), mask=np.asarray(rows.is_null()))
+        spelled = pa.ListArray.from_arrays(rows.offsets, spellings.take(rows.values))
+        texts = pc.binary_replace_slice(pc.binary_join(spelled, b""), 0, 1, b"").cast(pa.string())
+        return pc.if_else(rows.is_valid(), texts, None)
 
     return F.arrow_udf(spell, "string")(pieces)
