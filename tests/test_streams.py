@@ -334,3 +334,23 @@ def test_start_positions_are_kept_with_the_checkpoint(spark, scratch):
     first = write_once(spark.createDataFrame([(0, 5)], "shard_id bigint, start_cursor bigint"), f"{scratch}/starts")
     later = write_once(spark.createDataFrame([(0, 9)], "shard_id bigint, start_cursor bigint"), f"{scratch}/starts")
     assert [tuple(r) for r in first.collect()] == [tuple(r) for r in later.collect()] == [(0, 5)]
+
+
+def test_a_backlog_is_counted_in_parts(spark, small, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "READ_AT_ONCE", 1)
+    spark.read.parquet(f"{small}/log_batches.parquet").repartition(3).write.parquet(f"{scratch}/landing")
+    jobs.run_access_log_hits_upsert(spark, f"{scratch}/landing", f"{scratch}/ck", f"{scratch}/index")
+    assert spark.read.parquet(f"{scratch}/index").select("epoch").distinct().count() == 3
+    assert spark_rows(jobs.read_index(spark, f"{scratch}/index")) == spark_rows(access_logs.access_log_hits(spark, small))
+
+
+def test_tasks_that_read_a_table_do_not_grow_with_it(spark, scratch, monkeypatch):
+    from windtally.sinks import changelog
+
+    target = f"{scratch}/log"
+    changelog.write_changes(spark.range(1000).selectExpr("id AS k", "'old' AS v"), target, 1)
+    changelog.write_changes(spark.range(500).selectExpr("id AS k", "'new' AS v"), target, 2)
+    monkeypatch.setattr(changelog, "SORTED_AT_ONCE", 100)
+    read = changelog.read_latest(spark, target, ["k"])
+    assert read.rdd.getNumPartitions() > 20
+    assert {r["v"]: r["count"] for r in read.groupBy("v").count().collect()} == {"new": 500, "old": 500}
