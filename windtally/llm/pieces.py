@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 MAX_NODES = 1 << 19     # positions of filtered words kept by a task
 MET_SLOTS = 1 << 23     # marks of words met, by their hash
-DRAWN_BYTES = 1 << 20   # text drawn for at once
+DRAWN_BYTES = 1 << 22   # text drawn for at once
 TOGETHER = 40           # length of words that are filtered in groups
 GROUP = 1 << 10         # words in a group
 TINY, RAISE = 1e-200, 1e200
@@ -109,6 +109,7 @@ class Lattices(dict):
         slots = slots[order]
         self.slots = np.full(1 << SLOT_BITS, len(slots), np.int32)
         self.slots[slots[::-1]] = np.arange(len(slots), dtype=np.int32)[::-1]
+        self.taken = self.slots < len(slots)
         self.most_in_slot = int(np.unique(slots, return_counts=True)[1].max())
         self.breaks = not any("\n" in p for p in vocabulary.pieces)  # no piece crosses a line break
         self.plain = re.compile("[" + re.escape("".join(p for p in vocabulary.pieces if len(p) == 1)) + "]+")
@@ -129,10 +130,10 @@ class Lattices(dict):
 
     def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where in ``hashes`` there are pieces, and the positions of those pieces."""
-        at = self.slots[self._slot(hashes)]
+        slots = self._slot(hashes)
         # Most slots are empty, and so only few hashes need a closer look.
-        places = np.flatnonzero(at < len(self.hashes) - 1)
-        at, wanted = at[places], hashes[places]
+        places = np.flatnonzero(self.taken[slots])
+        at, wanted = self.slots[slots[places]], hashes[places]
         for _ in range(self.most_in_slot - 1):
             at += (self.hashes[at] != wanted) & (at < len(self.hashes) - 1)
         found = self.hashes[at] == wanted
@@ -336,7 +337,7 @@ def encode(text: Column, key: Column, vocabulary: Vocabulary, seed: int = 0) ->
             if lattices.nodes > MAX_NODES:
                 lattices.forget()
             words, n = _words(texts.take(pa.array(row)), lattices.breaks)
-            distinct = words.dictionary.to_pylist()
+            distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
             lattices.prepare(distinct)
             last = np.fromiter(map(lattices.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
             place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
