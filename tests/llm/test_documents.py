@@ -83,6 +83,23 @@ def test_a_task_keeps_few_words_in_memory():
     assert most < 32 << 20
 
 
+def test_a_text_of_many_words_is_filtered_in_lots(spark, monkeypatch):
+    """All its words are encoded, though the lattices of only some are in memory at any time."""
+    held, draw = [], pieces._draw
+
+    def watched(words, *drawn_for):
+        held.append(sum(a.itemsize * len(a) for a in (words.first, words.share, words.piece, words.before)))
+        return draw(words, *drawn_for)
+
+    monkeypatch.setattr(pieces, "_draw", watched)
+    monkeypatch.setattr(pieces.F, "arrow_udf", lambda function, kind: lambda *columns: function)
+    words, text = vocabulary(), " ".join(f"word{n}" for n in range(150_000))
+    coded = pieces.encode(F.lit(text), F.lit(1), words)(pa.array([text, None, ""]), pa.array([1, 2, 3]))
+    read = pieces.decode(F.lit(None), words)(coded)
+    assert read.to_pylist() == [text, None, ""]
+    assert max(held) < 16 << 20
+
+
 def test_segmentations_are_drawn_by_weight(spark):
     """The word "ab" as one piece of weight 3 or as two with weights 1 and 2."""
     known = {" ": (0, 1.0), "a": (1, 1.0), "b": (2, 2.0), "ab": (3, 3.0)}

@@ -10,7 +10,8 @@ gives the same pieces however the rows are spread over tasks.
 Pieces hold spaces only at their start, so no piece crosses from one word into
 the next, and the lattice falls apart into one small lattice per word. Each
 task draws for all occurrences of a word together, and remembers the lattices of
-words that it meets again.
+words that it meets again. It filters the words of a text lot by lot and draws for
+each lot at once, so only the lattices of one lot and of remembered words take memory.
 
 The vocabulary file is read where the query is built and sent to the tasks.
 Merge-based vocabularies carry ranks and not probabilities; a piece of rank r
@@ -36,9 +37,14 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_NODES = 1 << 19     # positions of filtered words kept by a task
+from windtally.llm.workers import release_memory
+
+MAX_NODES = 1 << 17     # positions of filtered words kept by a task
+LOT_LETTERS = 1 << 18   # letters of words that are filtered before drawing for them
+LOT_WORDS = 1 << 18     # occurrences of words drawn for at once
 MET_SLOTS = 1 << 23     # marks of words met, by their hash
-DRAWN_BYTES = 1 << 22   # text drawn for at once
+TEXT_BYTES = 1 << 23    # text whose equal words are drawn for together
+CUT_BYTES = 1 << 20     # text cut into words at once
 TOGETHER = 40           # length of words that are filtered in groups
 GROUP = 1 << 10         # words in a group
 TINY, RAISE = 1e-200, 1e200
@@ -87,9 +93,8 @@ class Lattices(dict):
     """The filtered lattice of every word met so far: word -> its last node.
 
     A node is a position in a word. Its edges are the pieces that end there;
-    ``share`` holds the node's number plus the running share of their weights,
+    ``share`` holds the running share of their weights in steps of 1 / ``STEPS``,
     so the edge for a random number is the first of the node with a larger share.
-    Shares are multiples of 1 / ``STEPS``, so node numbers do not round them.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -144,7 +149,7 @@ class Lattices(dict):
         self.clear()
         self.nodes = 0
         self.first = array("i")
-        self.share, self.piece, self.before = array("d"), array("i"), array("i")
+        self.share, self.piece, self.before = array("i"), array("i"), array("i")
 
     def prepare(self, words: Collection[str]) -> None:
         """Filter all ``words``, each given once, that are not known. Those met for the first time, mostly
@@ -220,7 +225,7 @@ class Lattices(dict):
             so_far[a:b] = sums[word[a:b], column[a:b]]
             total[a:b] = sums[word[a:b], -1]
         self.first.frombytes((len(self.share) + ends - edges).astype(np.int32).tobytes())
-        self.share.frombytes((first + node + np.ceil(so_far / total * STEPS) / STEPS).tobytes())
+        self.share.frombytes(np.ceil(so_far / total * STEPS).astype(np.int32).tobytes())
         self.piece.frombytes(self.ids[at].tobytes())
         self.before.frombytes(np.where(start > 0, first + before - n, -1).astype(np.int32).tobytes())
         self.nodes += n * length
@@ -231,10 +236,10 @@ class Lattices(dict):
         self.first.append(len(self.share))
         for weight, piece, before in edges:
             so_far += weight
-            self.share.append(self.nodes + min(1.0, ceil(so_far / total * STEPS) / STEPS))
+            self.share.append(min(STEPS, ceil(so_far / total * STEPS)))
             self.piece.append(piece)
             self.before.append(before)
-        self.share[-1] = self.nodes + 1.0
+        self.share[-1] = STEPS
         self.nodes += 1
         return self.nodes - 1
 
@@ -272,11 +277,11 @@ def _lattices(vocabulary: Vocabulary) -> Lattices:
 
 
 def _random(keys: np.ndarray, step: int) -> np.ndarray:
-    """Numbers in [0, 1) with 28 bits, a function of key and step."""
+    """Numbers from 0 to below ``STEPS``, a function of key and step."""
     x = keys + np.uint64(step * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return ((x ^ (x >> np.uint64(31))) >> np.uint64(36)) / float(STEPS)
+    return ((x ^ (x >> np.uint64(31))) >> np.uint64(36)).astype(np.int32)
 
 
 def _draw(lattices: Lattices, last: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -286,7 +291,7 @@ def _draw(lattices: Lattices, last: np.ndarray, keys: np.ndarray) -> tuple[np.nd
     counts = np.zeros(len(last), dtype=np.int64)
     word, node, drawn = np.arange(len(last)), last, []
     while len(word):
-        point = node + _random(keys[word], len(drawn) + 1)
+        point = _random(keys[word], len(drawn) + 1)
         edge = first[node]
         behind = np.flatnonzero(share[edge] <= point)
         while len(behind):
@@ -325,31 +330,65 @@ def _words(texts: pa.Array, breaks: bool) -> tuple[pa.DictionaryArray, np.ndarra
     return words.dictionary_encode(), np.diff(np.searchsorted(starts, ends))
 
 
+def _lots(sizes: np.ndarray, most: int) -> list[np.ndarray]:
+    """Positions of ``sizes`` in a row, cut wherever they add up to another ``most``."""
+    return np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // most)) + 1)
+
+
+def _segment(lattices: Lattices, texts: list[pa.Array], keys: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """Put the pieces of all texts in a row into ``room``; how many each text has. No text is null or empty."""
+    cut = [_words(part, lattices.breaks) for part in texts]
+    words = pa.chunked_array([part for part, _ in cut]).unify_dictionaries()
+    indices = np.concatenate([part.indices.to_numpy() for part in words.chunks])
+    ends = np.cumsum(np.concatenate([n for _, n in cut]))
+    starts, known = np.append(0, ends[:-1]), words.chunk(0).dictionary
+    del cut, words
+    # Distinct words go into lots by length, as words of one length are filtered together.
+    letters = pc.utf8_length(known).to_numpy()
+    order = np.argsort(letters, kind="stable")
+    lots = [order[lot] for lot in _lots(letters[order], LOT_LETTERS)]
+    lot_of = np.empty(len(order), np.uint16)
+    lot_of[order] = np.repeat(np.arange(len(lots)), [*map(len, lots)])
+    lot_of = lot_of[indices]
+    places = np.argsort(lot_of, kind="stable").astype(np.int32)
+    borders = np.cumsum(np.bincount(lot_of))[:-1]
+    last, counts, drawn = np.empty(len(order), np.int32), np.empty(len(indices), np.int32), []
+    for lot, at in zip(lots, np.split(places, borders)):
+        if lattices.nodes > MAX_NODES:
+            lattices.forget()
+        distinct = known.take(pa.array(lot)).to_pylist()
+        lattices.prepare(distinct)
+        last[lot] = np.fromiter(map(lattices.__getitem__, distinct), np.int32, len(distinct))
+        for k in range(0, len(at), LOT_WORDS):
+            some = at[k:k + LOT_WORDS]
+            text = np.searchsorted(ends, some, "right")
+            seeds = keys[text] + (some - starts[text]).astype(np.uint64) * np.uint64(0xD1342543DE82EF95)
+            ids, counts[some] = _draw(lattices, last[indices[some]], seeds)
+            drawn.append((some, ids))
+        lattices.leave_passing()
+    behind = np.cumsum(counts, dtype=np.int64)
+    for some, ids in drawn:
+        own = counts[some]
+        room[np.repeat(behind[some] - np.cumsum(own), own) + np.arange(len(ids))] = ids
+    return np.diff(behind[ends - 1], prepend=0)
+
+
 def encode(text: Column, key: Column, vocabulary: Vocabulary, seed: int = 0) -> Column:
     """One sampled segmentation of each text as piece ids; ``key`` seeds the row."""
     def sample(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        lattices = _lattices(vocabulary)
-        pieces, lengths = array("i"), np.zeros(len(texts), dtype=np.int64)
-        sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+        lattices, seeds = _lattices(vocabulary), keys.to_numpy().view(np.uint64)
+        sizes, lengths, end = pc.binary_length(texts).fill_null(0).to_numpy(), np.zeros(len(texts), np.int64), 0
+        # A piece stands for a byte at least, or for the space before the text. Room that is not used takes no memory.
+        pieces = np.empty(sizes.sum(dtype=np.int64) + len(texts), np.int32)
         filled = np.flatnonzero(sizes)
-        lots = np.cumsum(sizes[filled], dtype=np.int64) // DRAWN_BYTES
-        for row in np.split(filled, np.flatnonzero(np.diff(lots)) + 1) if len(filled) else ():
-            if lattices.nodes > MAX_NODES:
-                lattices.forget()
-            words, n = _words(texts.take(pa.array(row)), lattices.breaks)
-            distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-            lattices.prepare(distinct)
-            last = np.fromiter(map(lattices.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
-            place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            seeds = keys.to_numpy()[row].view(np.uint64)
-            ids, counts = _draw(lattices, last, np.repeat(seeds, n)
-                                + place.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
-            pieces.frombytes(ids.tobytes())
-            lengths[row] = np.diff(np.append(0, np.cumsum(counts))[np.cumsum(n)], prepend=0)
-            lattices.leave_passing()
+        for rows in (filled[lot] for lot in _lots(sizes[filled], TEXT_BYTES) if len(lot)):
+            parts = [texts.take(pa.array(rows[part])) for part in _lots(sizes[rows], CUT_BYTES)]
+            lengths[rows] = _segment(lattices, parts, seeds[rows], pieces[end:])
+            end += lengths[rows].sum()
+            release_memory()
         offsets = pa.array(np.append(0, np.cumsum(lengths)), pa.int32(),
                            mask=np.append(np.asarray(texts.is_null()), False))
-        return pa.ListArray.from_arrays(offsets, pa.Array.from_buffers(pa.int32(), len(pieces), [None, pa.py_buffer(pieces)]))
+        return pa.ListArray.from_arrays(offsets, pa.array(pieces[:end]))
 
     return F.arrow_udf(sample, "array<int>")(text, F.xxhash64(F.lit(seed), key))
 

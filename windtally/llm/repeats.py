@@ -38,6 +38,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from windtally.llm.workers import release_memory
 from windtally.session import stage
 
 MIN_BYTES = 100
@@ -364,12 +365,17 @@ def _cut(text: pa.Array, tag: pa.Array, spans: pa.Array) -> pa.Array:
         removed = np.cumsum(edges)[:-1] > 0
         out.append({"kept": mine[~removed].tobytes(), "n_removed": int(removed.sum()),
                     "n_spans": int(np.count_nonzero(np.diff(removed.astype(np.int8), prepend=0) == 1))})
-    return pa.array(out, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
+    cut = pa.array(out, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
+    out.clear()
+    release_memory()
+    return cut
 
 
 def _readable(kept: pa.Array) -> pa.Array:
     """Bytes as text, without characters that a cut has split."""
-    return pa.array([k.as_py() and k.as_py().decode(errors="ignore") for k in kept], pa.string())
+    texts = pa.array([k.as_py() and k.as_py().decode(errors="ignore") for k in kept], pa.string())
+    release_memory()
+    return texts
 
 
 def _keyed(docs: DataFrame, key: str, text: str) -> DataFrame:
